@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics.deliveries import tally_by_order
 from mealmart.analytics.menus import spice_levels
-from mealmart.functions.documents import member_flag, member_length, member_text, with_document
+from mealmart.functions.documents import (
+    member_flag,
+    member_length,
+    member_text,
+    with_document,
+    with_member_text,
+)
 from mealmart.functions.numbers import flag, mean, or_zero, percent, share
 from mealmart.functions.text import declared_spelling, fold, is_one_of
 from mealmart.functions.times import days_since, is_recent
@@ -41,7 +47,7 @@ def known_customers(tables: Tables) -> DataFrame:
     return tables["customers"].join(accounts, "customer_id")
 
 
-def order_history(orders: DataFrame) -> DataFrame:
+def order_history(orders: DataFrame, *further_measures: Column) -> DataFrame:
     """Order counts, spend and the latest order time of each customer who has ordered."""
     return orders.groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
@@ -49,6 +55,7 @@ def order_history(orders: DataFrame) -> DataFrame:
         F.count_if(is_one_of("status", "delivered")).alias("delivered_orders"),
         F.count_if(is_one_of("status", "cancelled")).alias("cancelled_orders"),
         F.max("order_time").alias("last_order_time"),
+        *further_measures,
     )
 
 
@@ -81,13 +88,12 @@ def _activity_class(without_orders: str) -> Column:
 
 def _payment_methods(payments: DataFrame) -> DataFrame:
     """Each payment once, with the method that its transaction record names."""
-    method = member_text("transaction", "method").alias("method")
-    parsed = with_document(payments, "transaction_json", "transaction")
-    return parsed.select("payment_id", "order_id", method).distinct()
+    named = with_member_text(payments.drop("method"), "transaction_json", "method", "method")
+    return named.select("payment_id", "order_id", "method").distinct()
 
 
-def _fulfilment(tables: Tables) -> DataFrame:
-    """Payment and delivery counts per customer.
+def _full_history(tables: Tables) -> DataFrame:
+    """The order history with counts of each customer's payments and deliveries.
 
     Both are first reduced to one row per order, so the orders are joined once and cannot fan
     out. Spark drops whichever of the two joins a caller reads no column of.
@@ -101,13 +107,12 @@ def _fulfilment(tables: Tables) -> DataFrame:
         )
     )
     counts = ["payments_count", *MIX_METHODS, "deliveries", "with_tracking"]
-    return (
+    orders = (
         tables["food_orders"]
         .join(paid, "order_id", "left")
         .join(tally_by_order(tables), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(*[F.sum(name).alias(name) for name in counts])
     )
+    return order_history(orders, *[F.sum(name).alias(name) for name in counts])
 
 
 def _method_shares() -> list[Column]:
@@ -119,13 +124,13 @@ def _method_shares() -> list[Column]:
 
 def payment_mix(tables: Tables) -> DataFrame:
     """Card, wallet and cash as shares of all of each paying customer's payments."""
-    paying = _fulfilment(tables).where(F.col("payments_count").isNotNull())
+    paying = _full_history(tables).where(F.col("payments_count").isNotNull())
     return paying.select("customer_id", "payments_count", *_method_shares())
 
 
 def tracking_share(tables: Tables) -> DataFrame:
     """The percentage of each customer's deliveries, of any status, that could be tracked."""
-    served = _fulfilment(tables).where(F.col("deliveries").isNotNull())
+    served = _full_history(tables).where(F.col("deliveries").isNotNull())
     tracked = percent("with_tracking", "deliveries").alias("tracking_share_pct")
     return served.select("customer_id", "deliveries", "with_tracking", tracked)
 
@@ -166,8 +171,8 @@ def retention_dataset(
         .agg(mean(F.sum("rating"), F.count("rating")).alias("avg_feedback_rating"))
     )
     customers = (
-        _with_history(tables)
-        .join(_fulfilment(tables), "customer_id", "left")
+        known_customers(tables)
+        .join(_full_history(tables), "customer_id", "left")
         .join(feedback, "customer_id", "left")
     )
     dataset = with_document(customers, "preferences_json", "preferences").select(
@@ -274,7 +279,7 @@ def city_spend_ranking(tables: Tables, limit: int = 100) -> DataFrame:
     shown = materialize(fill_numeric_nulls(residents).orderBy(*report_order).limit(limit))
 
     orders = materialize(
-        tables["food_orders"].select("order_id", "customer_id").join(shown, "customer_id", "semi")
+        tables["food_orders"].drop("special_instructions").join(shown, "customer_id", "semi")
     )
     theirs = {
         "food_orders": orders,

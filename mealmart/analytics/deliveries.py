@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ BASELINE_COLUMNS = [
     "courier_avg_minutes_30d",
     "courier_fail_rate_30d",
 ]
+_BASELINE_PREFIXES = {"restaurant_id": "rest", "courier_id": "courier"}
 TIME_SLOT_COLUMNS = ["order_hour", "order_dow", "is_weekend", "is_peak"]
 TARGET_COLUMNS = ["minutes_to_deliver", "failed_flag"]
 DATASET_COLUMNS = [
@@ -80,28 +82,30 @@ def report_minutes() -> Column:
 
 def _with_orders(tables: Tables) -> DataFrame:
     orders = tables["food_orders"].select("order_id", "restaurant_id", "order_time")
-    return lookup(outcomes(tables["deliveries"]), orders, "order_id", spread_by=["delivery_id"])
+    rows = lookup(outcomes(tables["deliveries"]), orders, "order_id", spread_by=["delivery_id"])
+    return rows.withColumn("prep_minutes", minutes_between("order_time", "pickup_time"))
 
 
-def _describe(tables: Tables, restaurants: DataFrame, couriers: DataFrame) -> DataFrame:
-    rows = _with_orders(tables)
+def _describe(
+    tables: Tables, rows: DataFrame, baselines: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Keep the deliveries of known restaurants and couriers, and add their features.
+
+    Baselines are joined to their entity first, so they cost the deliveries no further join.
+    """
     for entities, key, origin in (
-        (restaurants, "restaurant_id", "food_orders"),
-        (couriers, "courier_id", "deliveries"),
+        (tables["restaurants"].select("restaurant_id"), "restaurant_id", "food_orders"),
+        (tables["couriers"].select("courier_id", "vehicle_type"), "courier_id", "deliveries"),
     ):
+        if baselines:
+            entities = entities.join(baselines[key], key, "left")
         rows = lookup(rows, entities, key, spread_by=["delivery_id"], sample_from=tables[origin])
-    prep_minutes = minutes_between("order_time", "pickup_time")
-    return rows.withColumns({**time_slot("order_time"), "prep_minutes": prep_minutes})
-
-
-def _entities(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    restaurants = tables["restaurants"].select("restaurant_id")
-    return restaurants, tables["couriers"].select("courier_id", "vehicle_type")
+    return rows.withColumns(time_slot("order_time"))
 
 
 def known_deliveries(tables: Tables) -> DataFrame:
     """The rows of the performance dataset, without the cost of its baselines."""
-    return _describe(tables, *_entities(tables))
+    return _describe(tables, _with_orders(tables))
 
 
 def _baseline(prefix: str) -> list[Column]:
@@ -118,51 +122,66 @@ def performance_dataset(tables: Tables, as_of: date, *extra_columns: str) -> Dat
     A recent delivery is part of its own baseline; ``rolling_baselines`` has ones that are safe
     for prediction. ``extra_columns`` may ask for ``order_time``.
     """
-    recent = _with_orders(tables).where(is_recent("order_time", as_of, RECENT_DAYS))
+    ordered = _with_orders(tables)
+    recent = ordered.where(is_recent("order_time", as_of, RECENT_DAYS))
     # With both keys filtered alike, the two roll-ups below share one join and one shuffle.
     attributed = recent.where(F.col("restaurant_id").isNotNull() & F.col("courier_id").isNotNull())
     pairs = tally(attributed, "restaurant_id", "courier_id")
-
-    def with_baseline(entities: DataFrame, key: str, prefix: str) -> DataFrame:
-        baseline = pairs.groupBy(key).agg(*summed_tallies()).select(key, *_baseline(prefix))
-        return entities.join(baseline, key, "left")
-
-    restaurants, couriers = _entities(tables)
-    rows = _describe(
-        tables,
-        with_baseline(restaurants, "restaurant_id", "rest"),
-        with_baseline(couriers, "courier_id", "courier"),
-    )
+    baselines = {
+        key: pairs.groupBy(key).agg(*summed_tallies()).select(key, *_baseline(prefix))
+        for key, prefix in _BASELINE_PREFIXES.items()
+    }
+    rows = _describe(tables, ordered, baselines)
     return fill_numeric_nulls(rows.select(*DATASET_COLUMNS, *extra_columns), BASELINE_COLUMNS)
 
 
-def rolling_baselines(tables: Tables) -> DataFrame:
-    """Each delivery's baselines from the thirty days before the day of its own order.
-
-    The window slides over one tally per entity and day, so the busiest restaurant puts no more
-    rows into it than the calendar has days.
-    """
-    dated = _with_orders(tables).withColumn("order_date", F.col("order_time").cast("date"))
+def _with_rolling_baselines(tables: Tables) -> DataFrame:
     history = materialize(
-        dated.select("delivery_id", "order_date", "restaurant_id", "courier_id", *TARGET_COLUMNS)
+        _with_orders(tables).select(
+            "delivery_id",
+            *_BASELINE_PREFIXES,
+            "order_time",
+            F.col("order_time").cast("date").alias("order_date"),
+            *TARGET_COLUMNS,
+            "has_tracking",
+        )
     )
     rows = history
-    for key, prefix in (("restaurant_id", "rest"), ("courier_id", "courier")):
-        earlier_days = (
-            Window.partitionBy(key).orderBy(F.unix_date("order_date")).rangeBetween(-RECENT_DAYS, -1)
-        )
+    for key, prefix in _BASELINE_PREFIXES.items():
+        by_day = Window.partitionBy(key).orderBy(F.unix_date("order_date"))
+        earlier_days = by_day.rangeBetween(-RECENT_DAYS, -1)
         daily = (
-            tally(history.withColumn("has_tracking", F.lit(0)), key, "order_date")
+            tally(history, key, "order_date")
             .withColumns({name: F.sum(name).over(earlier_days) for name in TALLY_COLUMNS})
             .select(key, "order_date", *_baseline(prefix))
         )
         rows = lookup(
             rows, daily, [key, "order_date"], spread_by=["delivery_id"], sample_from=history
         )
-    rows = rows.select("delivery_id", "order_date", *BASELINE_COLUMNS)
     return fill_numeric_nulls(rows, BASELINE_COLUMNS)
 
 
+def rolling_baselines(tables: Tables) -> DataFrame:
+    """Each delivery's baselines from the thirty days before the day of its own order.
+
+    The window slides over one tally per entity and day, so the busiest restaurant puts no more
+    rows into it than the calendar has days.
+    """
+    return _with_rolling_baselines(tables).select("delivery_id", "order_date", *BASELINE_COLUMNS)
+
+
+def forecast_dataset(tables: Tables) -> DataFrame:
+    """The performance dataset's deliveries with only what was known when each was ordered."""
+    return _describe(tables, _with_rolling_baselines(tables)).select(
+        "delivery_id",
+        "order_time",
+        "minutes_to_deliver",
+        *TIME_SLOT_COLUMNS,
+        "vehicle_type",
+        *BASELINE_COLUMNS,
+    )
+
+
 def completed(deliveries: DataFrame) -> DataFrame:
     """Outcomes of the deliveries that were dropped off. Minutes are null without a pickup time."""
     return outcomes(deliveries).where(F.col("is_delivered") & F.col("dropoff_time").isNotNull())

@@ -30,12 +30,9 @@ def term_index(menu_items: DataFrame) -> DataFrame:
 
 
 def store_term_index(tx: Transaction, menu_items: DataFrame) -> DataFrame:
-    """Store the index in term order, so that a search reads only the row groups of its terms.
-
-    The item id is part of the order, which splits a common term over as many files as it needs.
-    """
+    """Store the index with each file in term order, so that a search skips most of its pages."""
     key = ["term", "item_id"]
-    return tx.replace(INDEX_TABLE, term_index(menu_items).orderBy(*key), key)
+    return tx.replace(INDEX_TABLE, term_index(menu_items).sortWithinPartitions(*key), key)
 
 
 def search(index: DataFrame, menu_items: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -1,3 +1,7 @@
-SELECT DISTINCT ON (customer_id) customer_id, address_id, city
+SELECT customer_id, address_id, city
 FROM addresses
-ORDER BY customer_id, is_default DESC NULLS LAST, address_id DESC
+WHERE address_id IN (
+    SELECT first(address_id ORDER BY is_default DESC NULLS LAST, address_id DESC)
+    FROM addresses
+    GROUP BY customer_id
+)

@@ -12,8 +12,8 @@ from pathlib import Path
 _STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def statement_names(package: str) -> list[str]:
-    return [name for name, path in _STATEMENTS.items() if path.parents[1].name == package]
+def has_equivalent(name: str) -> bool:
+    return name in _STATEMENTS
 
 
 def equivalent_sql(name: str) -> str:

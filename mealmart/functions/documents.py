@@ -7,6 +7,7 @@ missing key. Text that is not exactly one JSON value is a null document.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +18,46 @@ from mealmart.functions import ColumnOrName, as_column
 # therefore parsed as the array [document, marker] and counts only if the marker comes second.
 _END_MARKER = "mealmart:end"
 
+# Most records are compact objects of plain strings, such as {"method":"card","ref":"R1"}. A pattern
+# recognises these at a tenth of the parser's cost, and leaves every other text to the parser.
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_PLAIN_MEMBER = f'"{_PLAIN}":"{_PLAIN}"'
 
-def _parse_with_marker(text: ColumnOrName) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
+def _object_of(member_pattern: str) -> str:
+    return rf'\A\{{(?:(?:{member_pattern})(?:,(?=")|(?=\}})))++\}}\z'
 
-def _ends_at_marker(parsed: ColumnOrName) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARKER)
 
+def _parse_sql(column: str) -> str:
+    return f"""try_parse_json(concat('[', `{column}`, ',"{_END_MARKER}"]'))"""
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is one valid JSON value of any shape; false for null."""
-    return _ends_at_marker(_parse_with_marker(text))
 
+def _ends_at_marker_sql(parsed: str) -> str:
+    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARKER}')"
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
+
+def is_json_sql(column: str) -> str:
+    """A SQL predicate for text that is one valid JSON value of any shape; false for null."""
+    is_plain = f"ifnull(`{column}` RLIKE r'{_object_of(_PLAIN_MEMBER)}', false)"
+    return f"({is_plain} OR {_ends_at_marker_sql(_parse_sql(column))})"
+
+
+def with_document(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the variant column ``name``. Each row is parsed once, however many members are read."""
-    parsed = rows.withColumn(name, _parse_with_marker(text))
+    parsed = rows.withColumn(name, F.expr(_parse_sql(column)))
     document = F.try_variant_get(name, "$[0]", "variant")
-    return parsed.withColumn(name, F.when(_ends_at_marker(name), document))
+    return parsed.withColumn(name, F.when(F.expr(_ends_at_marker_sql(f"`{name}`")), document))
+
+
+def with_member_text(rows: DataFrame, column: str, key: str, name: str) -> DataFrame:
+    """Add ``member_text`` of one key as ``name``, parsing only the documents that need it."""
+    own_key = f'"{re.escape(key)}"'
+    pattern = _object_of(f'{own_key}:"({_PLAIN})"|(?!{own_key}){_PLAIN_MEMBER}')
+    matched = rows.withColumn(name, F.regexp_extract(column, pattern, 1))
+    is_open = F.col(name) == ""
+    unread = matched.withColumn("_unread", F.when(is_open, F.col(column)))
+    text = F.when(is_open, member_text("_unread", key)).otherwise(F.col(name))
+    return with_document(unread, "_unread", "_unread").withColumn(name, text).drop("_unread")
 
 
 def member(document: ColumnOrName, key: str) -> Column:

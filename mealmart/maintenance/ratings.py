@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics.restaurants import rating_tallies
 from mealmart.functions.numbers import mean
-from mealmart.quality.checks import out_of_range
+from mealmart.quality.checks import in_range
 from mealmart.schema import RESTAURANTS, REVIEWS
 from mealmart.session import materialize
 from mealmart.sources.warehouse import Transaction
@@ -21,7 +21,7 @@ TALLIES_TABLE = "rating_tallies"
 
 def acceptable(reviews: DataFrame) -> DataFrame:
     """The reviews whose rating is on the scale. Others are refused and count nowhere."""
-    return reviews.where(~out_of_range(REVIEWS.field("rating")))
+    return reviews.where(in_range(REVIEWS.field("rating")))
 
 
 def _tallies_of_stored(reviews: DataFrame) -> DataFrame:

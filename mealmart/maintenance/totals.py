@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.numbers import order_amounts
+from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup
-from mealmart.quality.checks import out_of_range
+from mealmart.quality.checks import in_range
 from mealmart.schema import MONEY, ORDER_ITEMS, ORDERS
 from mealmart.session import materialize, run_together
 from mealmart.sources.warehouse import Transaction
@@ -24,14 +25,14 @@ CHANGES_TABLE = "latest_line_changes"
 LINE_CHANGE_SCHEMA = ORDER_ITEMS.schema.add("operation", "string").add("sequence", "long")
 
 
-def _reprice(tx: Transaction, changed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Reset the orders of the ``changed`` lines from the current ``lines``; return their ids."""
-    current = near(lines.select(*ORDER_ITEMS.key, "line_total"), changed, "order_id").distinct()
-    # A changed line adds a zero to its order's sum, so that an emptied order has a sum as well.
-    markers = changed.select("order_id", F.lit(0).cast(MONEY), F.lit(True))
+def _reprice(tx: Transaction, changed: DataFrame, others: DataFrame) -> DataFrame:
+    """Reset each order with a ``changed`` line to the sum of its lines in both frames."""
+    marked = [
+        lines.select("order_id", "line_total", F.lit(lines is changed).alias("touched"))
+        for lines in (changed, others)
+    ]
     sums = materialize(
-        current.select("order_id", "line_total", F.lit(False).alias("touched"))
-        .union(markers)
+        union_all(marked)
         .groupBy("order_id")
         .agg(F.sum("line_total").alias("line_sum"), F.max("touched").alias("touched"))
         .where("touched")
@@ -41,10 +42,20 @@ def _reprice(tx: Transaction, changed: DataFrame, lines: DataFrame) -> DataFrame
     return sums.select("order_id")
 
 
+def _at_no_charge(lines: DataFrame) -> DataFrame:
+    """Lines that mark their order as changed and add nothing, so an emptied order sums to 0."""
+    return lines.withColumn("line_total", F.lit(0).cast(MONEY))
+
+
+def _stored_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return near(stored.select(*ORDER_ITEMS.key, "line_total"), batch, "order_id")
+
+
 def insert_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """Store the lines that are not stored yet; return the ids of the orders they belong to."""
+    earlier = tx[ORDER_ITEMS.name]
     inserted = tx.append(ORDER_ITEMS.name, tx.unseen(ORDER_ITEMS.name, lines))
-    return _reprice(tx, inserted, tx[ORDER_ITEMS.name])
+    return _reprice(tx, inserted, _stored_near(earlier, inserted).distinct())
 
 
 def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
@@ -56,7 +67,8 @@ def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
     matches = lookup(stored, keys.distinct(), keys.columns, "semi", spread_by=ORDER_ITEMS.key)
     deleted = materialize(matches.select(*ORDER_ITEMS.key).distinct())
     tx.delete(ORDER_ITEMS.name, deleted)
-    return _reprice(tx, deleted, tx[ORDER_ITEMS.name])
+    remaining = _stored_near(tx[ORDER_ITEMS.name], deleted).distinct()
+    return _reprice(tx, _at_no_charge(deleted), remaining)
 
 
 def _latest_changes(changes: DataFrame) -> DataFrame:
@@ -73,13 +85,14 @@ def apply_line_changes(tx: Transaction, changes: DataFrame) -> DataFrame:
     """
     if CHANGES_TABLE not in tx:
         tx.create(CHANGES_TABLE, LINE_CHANGE_SCHEMA, ORDER_ITEMS.key)
-    batch = materialize(_latest_changes(changes))
+    batch = materialize(changes)
     tx.rewrite(
         CHANGES_TABLE,
         batch.select(*ORDER_ITEMS.key),
         lambda stored: _latest_changes(stored.unionByName(batch)),
     )
-    return _reprice(tx, batch, tx[CHANGES_TABLE].where(F.col("operation") == "insert"))
+    surviving = tx[CHANGES_TABLE].where(F.col("operation") == "insert")
+    return _reprice(tx, _at_no_charge(batch), _stored_near(surviving, batch))
 
 
 def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
@@ -99,7 +112,7 @@ def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("known_order_id").isNull(), "unknown_order")
         .when(F.col("known_item_id").isNull(), "unknown_item")
-        .when(~out_of_range(ORDER_ITEMS.field("quantity")), "accepted")
+        .when(in_range(ORDER_ITEMS.field("quantity")), "accepted")
         .otherwise("bad_quantity")
     )
     judged = materialize(judged.select(*ORDER_ITEMS.columns, outcome.alias("outcome")))

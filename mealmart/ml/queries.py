@@ -142,7 +142,7 @@ def score_new_deliveries(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Fit the forecaster before the cutoff, save it as the new folder ``target``, score the rest."""
-    examples = materialize(delivery.forecast_examples(open_tables(spark, data_dir)))
+    examples = materialize(deliveries.forecast_dataset(open_tables(spark, data_dir)))
     is_new = on_or_after("order_time", cutoff)
     model_dir = target or work_folder(spark, "forecaster")
     delivery.fit_forecaster(examples.where(~is_new)).save(model_dir)

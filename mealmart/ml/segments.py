@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ FIGURES = [
 SEGMENTS = 3
 MAX_ITERATIONS = 300
 MAX_STARTS = 10
+# One far outlier uses up a whole seeding pass, so the usual two may find too few centres.
+SEEDING_PASSES = 5
 
 
 def _figures(kpis: DataFrame) -> DataFrame:
@@ -40,12 +42,15 @@ def scaled_figures(kpis: DataFrame) -> DataFrame:
     return scaled.select("restaurant_id", *[f"x_{name}" for name in FIGURES])
 
 
-def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Run k-means, from another start if a cluster ends up empty although it need not."""
+def _cluster(points: DataFrame, segments: int, seed: int) -> Transformer:
+    """As many clusters as there are distinct points for, from another start if one ends empty."""
+    k = points.select("features").distinct().limit(segments).count()
+    if k == 1:
+        return SQLTransformer(statement="SELECT *, 0 AS prediction FROM __THIS__")
     for start in range(MAX_STARTS):
-        model = KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=seed + start).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments or filled == points.select("features").distinct().count():
+        kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, initSteps=SEEDING_PASSES, seed=seed + start)
+        model = kmeans.fit(points)
+        if all(model.summary.clusterSizes):
             break
     return model
 

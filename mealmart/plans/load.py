@@ -14,17 +14,11 @@ from mealmart.operators.frames import MissingInputError, union_all
 from mealmart.operators.merge import update_rows
 from mealmart.quality import checks
 from mealmart.quality.gate import IntegrityError
-from mealmart.schema import (
-    EXTRACT_TABLES,
-    MENU_COLUMNS_ON_DISH,
-    MONEY_SUM,
-    NORMALIZED_TABLES,
-    Table,
-    stored_schema,
-)
+from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table, stored_schema
 from mealmart.session import is_small, materialize, run_together
 from mealmart.sources import files
 from mealmart.sources.csv_files import MALFORMED, parse_csv
+from mealmart.sources.tables import menus_of
 from mealmart.sources.warehouse import Snapshot, Transaction, Warehouse
 
 QUARANTINE_TABLE = "quarantine"
@@ -71,7 +65,9 @@ def _judge(records: DataFrame, table: Table, loaded: Frames) -> DataFrame:
         .groupBy(*table.key)
         .agg(F.collect_set(F.concat_ws(":", "check_name", "column_name")).alias("faults"))
     )
-    own_faults = [F.when(r.broken, f"{r.check}:{r.column}") for r in checks.row_rules(table)]
+    own_faults = [
+        F.when(F.expr(rule.broken), f"{rule.check}:{rule.column}") for rule in checks.row_rules(table)
+    ]
     faults = F.concat_ws(" ", *own_faults, F.sort_array("faults"))
     reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(faults)
     judged = records.join(by_key, table.key, "left")
@@ -98,12 +94,6 @@ def _judge_parents_first(
     return judged, loaded
 
 
-def _menus_of(dishes: DataFrame) -> DataFrame:
-    """One row per menu. Should its dishes disagree about it, the choice is at least repeatable."""
-    menu = F.struct(*[F.col(name).alias(own) for own, name in MENU_COLUMNS_ON_DISH.items()])
-    return dishes.groupBy("menu_id").agg(F.max(menu).alias("menu")).select("menu_id", "menu.*")
-
-
 def _final_tables(loaded: Frames) -> Frames:
     """Reset totals and ratings wherever lines and reviews were loaded, and split out the menus."""
     line_sums = loaded["order_items"].groupBy("order_id").agg(F.sum("line_total").alias("line_sum"))
@@ -114,7 +104,7 @@ def _final_tables(loaded: Frames) -> Frames:
         **loaded,
         "food_orders": update_rows(loaded["food_orders"], line_sums, ["order_id"], amounts),
         "restaurants": update_rows(loaded["restaurants"], tallies, ["restaurant_id"], rating),
-        "menus": loaded["menus"] if "menus" in loaded else _menus_of(loaded["menu_items"]),
+        "menus": loaded["menus"] if "menus" in loaded else menus_of(loaded["menu_items"]),
     }
 
 
@@ -123,7 +113,7 @@ def _quarantine(judged: Frames, layout: dict[str, Table]) -> DataFrame:
     return union_all(
         rows.where(~_is_accepted()).select(
             F.lit(name).alias("table_name"),
-            checks.row_key(layout[name]),
+            F.expr(checks.row_key_sql(layout[name])).alias("row_key"),
             "reason",
             "copies",
             F.coalesce(MALFORMED, F.to_json(F.struct(*layout[name].columns))).alias("record"),

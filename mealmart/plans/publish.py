@@ -13,7 +13,7 @@ from mealmart.analytics import customers, deliveries, restaurants
 from mealmart.operators.frames import union_all
 from mealmart.schema import EXTRACT_TABLES
 from mealmart.session import run_together
-from mealmart.sources.tables import Tables, open_tables
+from mealmart.sources.tables import Tables, menus_of, open_tables
 from mealmart.sources.warehouse import Warehouse
 
 Outputs = dict[str, Callable[[], DataFrame]]
@@ -38,6 +38,13 @@ def reports(tables: Tables) -> Outputs:
     }
 
 
+def create_table_views(tables: Tables) -> None:
+    """Create or replace a temporary view for each of the twelve tables."""
+    for name in EXTRACT_TABLES:
+        tables[name].createOrReplaceTempView(name)
+    menus_of(tables["menu_items"]).createOrReplaceTempView("menus")
+
+
 def create_views(tables: Tables, as_of: date) -> None:
     """Create or replace a temporary view for each dataset, so that SQL can query it by name."""
     for name, build in datasets(tables, as_of).items():

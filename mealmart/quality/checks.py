@@ -1,23 +1,21 @@
 """The seven integrity checks, driven by the declarations in ``mealmart.schema``.
 
-Every check gives violations of one shape: the offending row's key columns, ``check_name``,
-``column_name`` and a ``detail`` that says what was found. Checks that look at one row at a time
-share a single scan of their table.
+Every check gives violations of one shape: the offending row's key columns, then the
+``VIOLATION_COLUMNS``, whose ``detail`` says what was found. Checks that look at one row at a time
+are SQL predicates and share a single scan of their table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from mealmart.functions.documents import is_json
-from mealmart.functions.text import fold, is_one_of
+from mealmart.functions.documents import is_json_sql
+from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
 from mealmart.operators.skew import lookup
 from mealmart.schema import EXTRACT_TABLES, Field, Table
@@ -32,6 +30,8 @@ ENUMS = "check_enums"
 TYPES = "check_types"
 ALL_CHECKS = (NOT_NULL, PRIMARY_KEYS, UNIQUE, FOREIGN_KEYS, RANGES, ENUMS, TYPES)
 
+VIOLATION_COLUMNS = ["table_name", "check_name", "column_name", "row_key", "detail"]
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -39,88 +39,98 @@ class RowRule:
 
     check: str
     column: str
-    broken: Column
-    detail: Column
+    broken: str
+    detail: str
+
+
+def _range_sql(field: Field) -> str:
+    upper = "" if field.maximum is None else f" AND {field.name} <= {field.maximum}"
+    return f"({field.name} >= {field.minimum}{upper})"
 
 
-def out_of_range(field: Field) -> Column:
-    value = F.col(field.name)
-    too_low = value < field.minimum
-    return too_low if field.maximum is None else too_low | (value > field.maximum)
+def in_range(field: Field) -> Column:
+    return F.expr(_range_sql(field))
 
 
-def row_rules(table: Table, checks: Collection[str] = ALL_CHECKS) -> Iterator[RowRule]:
+def row_rules(table: Table) -> Iterator[RowRule]:
     for field in table.fields:
-        name, value = field.name, F.col(field.name)
-        if NOT_NULL in checks and field.required:
-            yield RowRule(NOT_NULL, name, value.isNull(), F.lit(None))
-        if RANGES in checks and field.minimum is not None:
-            yield RowRule(RANGES, name, out_of_range(field), value)
-        if ENUMS in checks and field.values:
-            yield RowRule(ENUMS, name, ~is_one_of(value, *field.values), value)
-        if TYPES in checks and field.max_chars:
-            yield RowRule(TYPES, name, F.length(value) > field.max_chars, F.lit("too_long"))
-        if TYPES in checks and field.max_bytes:
-            yield RowRule(TYPES, name, F.octet_length(value) > field.max_bytes, F.lit("too_long"))
-        if TYPES in checks and field.is_json:
-            yield RowRule(TYPES, name, value.isNotNull() & ~is_json(value), F.lit("bad_json"))
-
-
-def _finding(check: str, column: str, detail: Column) -> list[Column]:
-    return [
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        detail.cast("string").alias("detail"),
-    ]
+        name = field.name
+        if field.required:
+            yield RowRule(NOT_NULL, name, f"{name} IS NULL", "NULL")
+        if field.minimum is not None:
+            yield RowRule(RANGES, name, f"NOT {_range_sql(field)}", name)
+        if field.values:
+            allowed = ", ".join(f"'{value.lower()}'" for value in field.values)
+            yield RowRule(ENUMS, name, f"lower({name}) NOT IN ({allowed})", name)
+        if field.max_chars:
+            yield RowRule(TYPES, name, f"length({name}) > {field.max_chars}", "'too_long'")
+        if field.max_bytes:
+            yield RowRule(TYPES, name, f"octet_length({name}) > {field.max_bytes}", "'too_long'")
+        if field.is_json:
+            broken = f"{name} IS NOT NULL AND NOT {is_json_sql(name)}"
+            yield RowRule(TYPES, name, broken, "'bad_json'")
+
+
+def row_key_sql(table: Table) -> str:
+    """A row's primary key as text, with a colon between its parts."""
+    return f"concat_ws(':', {', '.join(table.key)})"
+
+
+def _finding(check: str, column: str, detail: str) -> list[str]:
+    return [f"'{check}' AS check_name", f"'{column}' AS column_name", f"string({detail}) AS detail"]
+
+
+def _listed(offenders: DataFrame, table: Table, finding: list[str]) -> DataFrame:
+    place = [f"'{table.name}' AS table_name", f"{row_key_sql(table)} AS row_key"]
+    return offenders.selectExpr(*table.key, *place, *finding)
 
 
 def _broken_rules(rows: DataFrame, table: Table, rules: list[RowRule]) -> DataFrame:
-    findings = [
-        F.when(rule.broken, F.struct(*_finding(rule.check, rule.column, rule.detail)))
+    findings = ", ".join(
+        f"IF({rule.broken}, struct({', '.join(_finding(rule.check, rule.column, rule.detail))}), NULL)"
         for rule in rules
-    ]
-    faulty = rows.where(reduce(or_, (rule.broken for rule in rules)))
-    listed = faulty.select(*table.key, F.inline(F.array(*findings)))
-    return listed.where(F.col("check_name").isNotNull())
+    )
+    faulty = rows.where(" OR ".join(rule.broken for rule in rules))
+    return _listed(faulty, table, [f"inline(array({findings}))"]).where("check_name IS NOT NULL")
 
 
 def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The detail is the number of rows that hold the key."""
-    repeated = rows.groupBy(*table.key).count().where(F.col("count") > 1)
-    return repeated.select(*table.key, *_finding(PRIMARY_KEYS, ",".join(table.key), F.col("count")))
+    repeated = rows.groupBy(*table.key).count().where("count > 1")
+    return _listed(repeated, table, _finding(PRIMARY_KEYS, ",".join(table.key), "count"))
 
 
 def _clashes(rows: DataFrame, table: Table, field: Field) -> DataFrame:
     """Rows whose unique value a row with a lower key holds too. The detail is the lowest key."""
     (key,) = table.key
     value = fold(field.name) if isinstance(field.type, StringType) else F.col(field.name)
-    holders = rows.where(F.col(field.name).isNotNull()).select(key, value.alias("value"))
+    holders = rows.where(f"{field.name} IS NOT NULL").select(key, value.alias("value"))
     shared = (
         holders.groupBy("value")
-        .agg(F.min(key).alias("first"), F.max(key).alias("last"))
-        .where(F.col("first") < F.col("last"))
+        .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
+        .where("lowest < highest")
     )
-    later = lookup(holders, shared, "value", spread_by=[key]).where(F.col(key) > F.col("first"))
-    return later.select(key, *_finding(UNIQUE, field.name, F.col("first")))
+    later = lookup(holders, shared, "value", spread_by=[key]).where(f"{key} > lowest")
+    return _listed(later, table, _finding(UNIQUE, field.name, "lowest"))
 
 
 def _orphans(rows: DataFrame, table: Table, field: Field, parent: DataFrame) -> DataFrame:
     """Rows that point to an id missing from the parent's first column. The detail is that id."""
-    pointers = rows.select(*table.key, F.col(field.name).alias("parent_id"))
+    pointers = rows.selectExpr(*table.key, f"{field.name} AS parent_id")
     orphans = lookup(
-        pointers.where(F.col("parent_id").isNotNull()),
-        parent.select(F.col(parent.columns[0]).alias("parent_id")),
+        pointers.where("parent_id IS NOT NULL"),
+        parent.selectExpr(f"{parent.columns[0]} AS parent_id"),
         "parent_id",
         "anti",
         spread_by=table.key,
     )
-    return orphans.select(*table.key, *_finding(FOREIGN_KEYS, field.name, F.col("parent_id")))
+    return _listed(orphans, table, _finding(FOREIGN_KEYS, field.name, "parent_id"))
 
 
 def table_violations(tables: Tables, table: Table, checks: Collection[str]) -> list[DataFrame]:
     """One table's violations, a frame per scan. Copies of a row may be listed more than once."""
     found = []
-    if rules := list(row_rules(table, checks)):
+    if rules := [rule for rule in row_rules(table) if rule.check in checks]:
         found.append(_broken_rules(tables[table.name], table, rules))
     if PRIMARY_KEYS in checks:
         found.append(_repeated_keys(tables[table.name], table))
@@ -132,21 +142,10 @@ def table_violations(tables: Tables, table: Table, checks: Collection[str]) -> l
     return found
 
 
-def row_key(table: Table) -> Column:
-    """A row's primary key as text, with a colon between its parts."""
-    return F.concat_ws(":", *table.key).alias("row_key")
-
-
 def violations(tables: Tables, checks: Collection[str] = ALL_CHECKS) -> DataFrame:
     """The violations of ``checks`` in all tables, each once. No check sees another's verdict."""
     return union_all(
-        found.select(
-            F.lit(table.name).alias("table_name"),
-            "check_name",
-            "column_name",
-            row_key(table),
-            "detail",
-        )
+        found.selectExpr(*VIOLATION_COLUMNS)
         for table in EXTRACT_TABLES.values()
         for found in table_violations(tables, table, checks)
     ).distinct()

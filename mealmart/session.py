@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -22,12 +22,14 @@ SQL_DEFAULTS = {
     # A JSON object that repeats a key is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Recording a Python call site for every column expression triples the time to build a plan.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 MAX_CONCURRENT_JOBS = 8
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName("mealmart").config(map=dict(conf or {}))
+    builder = SparkSession.builder.appName("mealmart").config(map=STARTUP_SETTINGS | dict(conf or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -56,7 +58,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a cache, the copy outlives any executor, and Spark learns its true size for planning
@@ -64,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     filesystem, path = files.resolve(spark, folder)
     filesystem.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

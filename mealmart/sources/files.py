@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path."""
     filesystem, path = resolve(spark, location)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealmart.operators.frames import MissingInputError, conform, require_columns
 from mealmart.operators.skew import lookup
@@ -46,6 +47,12 @@ def read_extract_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return conform(rows, table.schema)
 
 
+def menus_of(dishes: DataFrame) -> DataFrame:
+    """One row per menu. Should its dishes disagree about it, the choice is at least repeatable."""
+    menu = F.struct(*[F.col(name).alias(own) for own, name in MENU_COLUMNS_ON_DISH.items()])
+    return dishes.groupBy("menu_id").agg(F.max(menu).alias("menu")).select("menu_id", "menu.*")
+
+
 def with_menus_joined(normalized: Tables) -> Tables:
     """Present normalized tables as the reports expect them, with each dish's menu beside it."""
 

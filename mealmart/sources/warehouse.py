@@ -25,6 +25,7 @@ from mealmart.operators.merge import add_tallies, near, update_rows
 from mealmart.session import apply_defaults, is_small
 from mealmart.sources import files
 
+MAX_FOLDERS = 64
 _FILE_NAME = "_metadata.file_name"
 
 
@@ -68,10 +69,13 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
-        if not table.folders:
-            return empty(self.spark, table.schema)
-        rows = self._read(table.schema, *table.folders)
-        rewritten = [file for names in table.folders.values() for file in names]
+        return self._current(table.schema, table.folders)
+
+    def _current(self, schema: StructType, folders: dict[str, list[str]]) -> DataFrame:
+        if not folders:
+            return empty(self.spark, schema)
+        rows = self._read(schema, *folders)
+        rewritten = [file for names in folders.values() for file in names]
         return rows.where(~F.col(_FILE_NAME).isin(rewritten)) if rewritten else rows
 
     def _table(self, name: str) -> StoredTable:
@@ -165,26 +169,38 @@ class Transaction(Snapshot):
         that the next batch again touches few of them. A small table is rewritten whole.
         """
         table, rows = self._table(name), self[name]
-        if is_small(rows):
+        if table.folders and not is_small(rows):
+            touched = self._files_holding(rows, keys)
+            self._retire(table, touched)
+            edited = edit(rows.where(F.col(_FILE_NAME).isin(list(touched.values()))))
+        else:
             table.folders = {}
-            self.append(name, edit(rows))
-            return
-
-        touched = self._files_holding(rows, keys)
-        touched_rows = rows.where(F.col(_FILE_NAME).isin(list(touched.values())))
+            edited = edit(rows)
+        stays_small = is_small(rows) and is_small(keys)
+        self.append(name, edited if stays_small else edited.repartitionByRange(*table.key))
+
+    def compact(self) -> None:
+        """Merge the smaller half of the folders of each table that has too many to list quickly."""
+        for name, table in self._tables.items():
+            if len(table.folders) > MAX_FOLDERS:
+                by_size = sorted(table.folders, key=lambda f: files.size(self.spark, self._location(f)))
+                merged = {folder: table.folders.pop(folder) for folder in by_size[: MAX_FOLDERS // 2]}
+                self.append(name, self._current(table.schema, merged).repartitionByRange(*table.key))
+
+    def _retire(self, table: StoredTable, touched: dict[str, str]) -> None:
+        """Take files out of a table, and with them any folder that has no other files left."""
         for folder, rewritten in list(table.folders.items()):
-            prefix = f"/{folder.rpartition('/')[2]}/"
-            names = [file for path, file in touched.items() if prefix in f"{unquote(path)}/"]
+            segment = f"/{folder.rpartition('/')[2]}/"
+            names = [file for path, file in touched.items() if segment in f"{unquote(path)}/"]
             rewritten.extend(names)
             if names and len(rewritten) == len(self._read(table.schema, folder).inputFiles()):
                 del table.folders[folder]
-        self.append(name, edit(touched_rows).repartitionByRange(*table.key))
 
     @staticmethod
     def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
         """Path and name of each file with a match. Only the key columns are read."""
         located = rows.select(*keys.columns, "_metadata.file_path", _FILE_NAME)
-        matches = near(located, keys, keys.columns[0]).join(keys, keys.columns, "semi")
+        matches = near(located, keys, keys.columns[0]).join(keys.distinct(), keys.columns, "semi")
         return dict(matches.select("file_path", "file_name").distinct().collect())
 
 
@@ -216,6 +232,7 @@ class Warehouse:
         transaction = Transaction(self.spark, self.root, version, self._record(version))
         yield transaction
         if transaction.to_record() != self._record(version):
+            transaction.compact()
             self._log.commit(version + 1, transaction.to_record())
 
     def _record(self, version: int) -> dict:
