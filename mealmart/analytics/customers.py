@@ -24,7 +24,7 @@ from mealmart.operators.skew import lookup
 from mealmart.policy import ACTIVE_DAYS, HIGH_ACTIVITY_ORDERS, MEDIUM_ACTIVITY_ORDERS
 from mealmart.schema import CUSTOMERS, MONEY_SUM
 from mealmart.session import materialize
-from mealmart.sources.tables import Tables, once
+from mealmart.sources.tables import Tables, once, rows_for
 
 SUMMARY_COLUMNS = [
     "customer_id",
@@ -65,10 +65,9 @@ def _with_history(tables: Tables) -> DataFrame:
 
 def order_summary(tables: Tables) -> DataFrame:
     """Every customer's orders and spend. Without orders the counts are 0, the amounts null."""
-    summary = _with_history(tables).withColumn(
-        "avg_order_value", mean("total_spent", "total_orders", places=6)
-    )
-    return fill_numeric_nulls(summary.select(*SUMMARY_COLUMNS), ["total_orders", "delivered_orders"])
+    average = mean("total_spent", "total_orders", places=6)
+    summary = _with_history(tables).withColumn("avg_order_value", average).select(*SUMMARY_COLUMNS)
+    return fill_numeric_nulls(summary, ["total_orders", "delivered_orders"])
 
 
 def top_by_spend(tables: Tables, limit: int = 10) -> DataFrame:
@@ -278,14 +277,10 @@ def city_spend_ranking(tables: Tables, limit: int = 100) -> DataFrame:
     )
     shown = materialize(fill_numeric_nulls(residents).orderBy(*report_order).limit(limit))
 
-    orders = materialize(
-        tables["food_orders"].drop("special_instructions").join(shown, "customer_id", "semi")
-    )
-    theirs = {
-        "food_orders": orders,
-        "payments": tables["payments"].join(orders, "order_id", "semi"),
-        "deliveries": tables["deliveries"].join(orders, "order_id", "semi"),
-    }
+    their_orders = rows_for(tables, "food_orders", shown, "customer_id")
+    theirs = {"food_orders": materialize(their_orders.drop("special_instructions"))}
+    for name in ("payments", "deliveries"):
+        theirs[name] = rows_for(tables, name, theirs["food_orders"], "order_id")
     return (
         shown.withColumn("city_spend_rank", _city_spend_rank().cast("long"))
         .join(top_payment_method(theirs), "customer_id", "left")

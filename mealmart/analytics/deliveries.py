@@ -214,7 +214,7 @@ def courier_performance(tables: Tables, min_deliveries: int = 5) -> DataFrame:
             F.sum(completed_minutes).alias("minutes"),
         )
     )
-    names = tables["couriers"].join(tables["users"], "user_id")
+    names = lookup(tables["couriers"], tables["users"], "user_id", spread_by=["courier_id"])
     return (
         per_courier.where(F.col("deliveries") >= min_deliveries)
         .join(names, "courier_id")
@@ -270,16 +270,13 @@ def failure_rate_by_vehicle(dataset: DataFrame) -> DataFrame:
 
 def vehicle_failure_summary(dataset: DataFrame) -> DataFrame:
     """Failure rates per cleaned vehicle type, worst first. Each label is cleaned only once."""
+    halves_to_even = F.bround(quotient(F.col("failures") * 100, "n"), 2)
     return (
         failure_rate_by_vehicle(dataset)
         .groupBy(clean_label("vehicle_type").alias("vehicle_type"))
         .agg(F.sum("n").alias("n"), F.sum("failures").alias("failures"))
-        .withColumns(
-            {
-                "rate": F.col("failures") / F.col("n"),
-                "rate_pct": F.bround(quotient(F.col("failures") * 100, "n"), 2).cast("decimal(5,2)"),
-            }
-        )
+        .withColumn("rate", F.col("failures") / F.col("n"))
+        .withColumn("rate_pct", halves_to_even.cast("decimal(5,2)"))
         .orderBy(F.desc("rate"), "vehicle_type")
     )
 

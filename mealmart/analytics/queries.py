@@ -174,7 +174,7 @@ def delivery_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_rate_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rates per vehicle label as entered, lowest first; couriers without one are left out."""
+    """Failure rates per vehicle label as entered, lowest first, leaving out missing labels."""
     known = deliveries.known_deliveries(open_tables(spark, data_dir))
     labelled = known.where(F.col("vehicle_type").isNotNull())
     return deliveries.failure_rate_by_vehicle(labelled).orderBy("rate", "vehicle_type")

@@ -15,7 +15,7 @@ from mealmart.operators.ranking import with_rank
 from mealmart.policy import RECENT_DAYS
 from mealmart.schema import MONEY_SUM
 from mealmart.session import materialize
-from mealmart.sources.tables import Tables, once
+from mealmart.sources.tables import Tables, once, rows_for
 
 # A sketch of 2^13 registers counts distinct customers with a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -34,6 +34,11 @@ def rating_tallies(reviews: DataFrame) -> DataFrame:
     )
 
 
+def stored_rating() -> Column:
+    """The mean of a rating tally as the restaurants table holds it."""
+    return mean("rating_sum", "review_count", places=2, digits=3)
+
+
 def _rated(tables: Tables) -> DataFrame:
     names = tables["restaurants"].select("restaurant_id", F.col("name").alias("restaurant_name"))
     ratings = rating_tallies(once(tables, "reviews", "restaurant_id", "rating"))
@@ -166,7 +171,7 @@ def scorecard(tables: Tables, limit: int = 20) -> DataFrame:
     best_first = [F.desc("revenue"), F.desc("avg_rating"), "restaurant_id"]
     trading = _trading(tables)
     leaders = materialize(trading.orderBy(*best_first).limit(limit))
-    their_orders = tables["food_orders"].join(leaders, "restaurant_id", "semi")
+    their_orders = rows_for(tables, "food_orders", leaders, "restaurant_id")
     return (
         _with_ranks(leaders, trading)
         .join(_delivery_record(tables, their_orders), "restaurant_id", "left")

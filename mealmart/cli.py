@@ -20,7 +20,7 @@ from mealmart.quality.gate import IntegrityError, run_gate
 from mealmart.schema import DELIVERIES, INPUT_TABLES, ORDER_ITEMS, ORDER_REQUESTS, ORDERS, REVIEWS
 from mealmart.session import get_session
 from mealmart.sources.database import Database, read_database
-from mealmart.sources.tables import extract_location, open_tables
+from mealmart.sources.tables import create_tables, extract_location, open_tables
 from mealmart.sources.warehouse import Warehouse
 from mealmart.streaming.feeds import follow, read_feed
 
@@ -53,6 +53,15 @@ def ready_made_queries() -> dict:
     return found
 
 
+def _init(spark: SparkSession, args) -> None:
+    """Create a warehouse with twelve empty tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if warehouse.exists():
+        raise SystemExit(f"mealmart: {args.warehouse} is a warehouse already")
+    with warehouse.transaction() as tx:
+        create_tables(tx)
+
+
 def _load(spark: SparkSession, args) -> DataFrame:
     """Load a folder of CSV files into a warehouse."""
     return load_csv_folder(spark, args.csv_folder, args.warehouse, args.strict)
@@ -120,6 +129,12 @@ def _stream(spark: SparkSession, args) -> None:
     follow(feed, Warehouse(spark, args.warehouse), args.job, job, args.every).awaitTermination()
 
 
+def _unused(spark: SparkSession, args) -> None:
+    """List the data folders of a warehouse that its last versions no longer read."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep_versions):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mealmart", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
@@ -137,8 +152,10 @@ def _parser() -> argparse.ArgumentParser:
         "--limit": {"type": int},
         "--every": {"help": "keep running and look for files at this interval, e.g. '1 minute'"},
         "--connections": {"type": int, "default": 8},
+        "--keep-versions": {"type": int, "default": 10},
     }
     for run, usage in (
+        (_init, "warehouse"),
         (_load, "csv_folder warehouse --strict"),
         (_pull, "table extract --source-table --query --connections"),
         (_check, "data evidence --strict"),
@@ -147,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         (_sql, "data statement --as-of --output"),
         (_apply, "job warehouse batch"),
         (_stream, "job warehouse feed --every"),
+        (_unused, "warehouse --keep-versions"),
     ):
         command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, output=None)

@@ -19,7 +19,7 @@ from mealmart.functions import ColumnOrName, as_column
 _END_MARKER = "mealmart:end"
 
 # Most records are compact objects of plain strings, such as {"method":"card","ref":"R1"}. A pattern
-# recognises these at a tenth of the parser's cost, and leaves every other text to the parser.
+# recognises these at about half the parser's cost, and leaves every other text to the parser.
 _PLAIN = r'[^"\\\x00-\x1f]*+'
 _PLAIN_MEMBER = f'"{_PLAIN}":"{_PLAIN}"'
 

@@ -11,10 +11,9 @@ from mealmart.functions.labels import add_note, carrier_count
 from mealmart.functions.text import is_one_of
 from mealmart.maintenance.ratings import discount_reviews
 from mealmart.operators.merge import near, with_defaults
-from mealmart.operators.skew import lookup
 from mealmart.schema import CUSTOMERS, DELIVERIES, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
 from mealmart.session import materialize, run_together
-from mealmart.sources.tables import Tables
+from mealmart.sources.tables import Tables, rows_for
 from mealmart.sources.warehouse import Transaction
 
 OPEN_STATUSES = ("placed", "preparing", "out_for_delivery")
@@ -70,16 +69,16 @@ def delete_orders(tx: Transaction, orders: DataFrame) -> DataFrame:
     )
 
     deleted = outcomes.where(F.col("outcome") == "deleted").select("order_id")
-    discount_reviews(tx, tx[REVIEWS.name].join(deleted, "order_id", "semi"))
+    discount_reviews(tx, rows_for(tx, REVIEWS.name, deleted, "order_id"))
     tables = [ORDERS, *DELETED_WITH_ORDER.values()]
-    run_together(tx.spark, lambda table: tx.delete(table.name, deleted), tables)
+    run_together(lambda table: tx.delete(table.name, deleted), tables)
     return outcomes
 
 
 def customers_who_ordered(tables: Tables, spice_level: str) -> DataFrame:
     """The ids of customers with an order line for a dish of exactly that spice level."""
     dishes = spice_levels(tables["menu_items"]).where(F.col("spice_level") == spice_level)
-    lines = lookup(tables["order_items"], dishes, "item_id", "semi", spread_by=["order_id"])
+    lines = rows_for(tables, ORDER_ITEMS.name, dishes, "item_id")
     orders = tables["food_orders"].join(lines.select("order_id").distinct(), "order_id")
     return orders.select("customer_id").distinct()
 
@@ -107,8 +106,7 @@ def add_label_notes(tx: Transaction, orders: DataFrame, note: str, run: int = 0)
     """
     is_new_run = tx.claim(f"label_note:{note}", run)
     noted = materialize(
-        tx[DELIVERIES.name]
-        .join(orders.select("order_id").distinct(), "order_id", "semi")
+        rows_for(tx, DELIVERIES.name, orders.select("order_id").distinct(), "order_id")
         .select("delivery_id", carrier_count("shipping_label_xml").alias("notes_added"))
         .where(F.lit(is_new_run) & (F.col("notes_added") > 0))
     )

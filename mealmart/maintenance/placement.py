@@ -24,8 +24,10 @@ LARGEST_TOTAL = Decimal("99999999.99")
 # How the transaction record of a new payment names this job to downstream systems.
 PAYMENT_CREATOR = "sp_place_order"
 
+TABLES_READ = ("menu_items", "customers", "restaurants", "addresses", "food_orders", "payments")
 OUTCOMES_TABLE = "request_outcomes"
 REJECTED_TABLE = "rejected_requests"
+REJECTED_SCHEMA = ORDER_REQUESTS.schema.add("outcome", "string")
 AMOUNT_COLUMNS = ["subtotal", "tax", "delivery_fee", "total"]
 OUTCOMES_SCHEMA = T.StructType(
     [
@@ -142,7 +144,7 @@ def place_orders(tx: Transaction, requests: DataFrame) -> None:
     """
     if OUTCOMES_TABLE not in tx:
         tx.create(OUTCOMES_TABLE, OUTCOMES_SCHEMA, ORDER_REQUESTS.key)
-        tx.create(REJECTED_TABLE, ORDER_REQUESTS.schema.add("outcome", "string"), ORDER_REQUESTS.key)
+        tx.create(REJECTED_TABLE, REJECTED_SCHEMA, ORDER_REQUESTS.key)
 
     fresh = materialize(tx.unseen(OUTCOMES_TABLE, requests))
     lines = materialize(price_entries(basket_entries(fresh), tx["menu_items"]))
@@ -162,4 +164,4 @@ def place_orders(tx: Transaction, requests: DataFrame) -> None:
         REJECTED_TABLE: rejected,
         OUTCOMES_TABLE: placed.unionByName(rejected, allowMissingColumns=True),
     }
-    run_together(tx.spark, lambda name: tx.append(name, additions[name]), additions)
+    run_together(lambda name: tx.append(name, additions[name]), additions)

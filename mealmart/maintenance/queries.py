@@ -32,7 +32,8 @@ def _flagged(rows: DataFrame, changed: DataFrame, key: str, name: str) -> DataFr
 
 def explode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every request's JSON basket as typed rows."""
-    return baskets.basket_entries(once(open_tables(spark, data_dir), "order_requests", "items_json"))
+    requests = once(open_tables(spark, data_dir), "order_requests", "items_json")
+    return baskets.basket_entries(requests)
 
 
 def price_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def price_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the waiting requests into orders, lines and payments; return each request's outcome."""
-    attached = ["menu_items", "customers", "restaurants", "addresses", "food_orders", "payments"]
-    warehouse = warehouse_over_extract(spark, data_dir, target, attached, empty=["order_items"])
+    warehouse = warehouse_over_extract(
+        spark, data_dir, target, placement.TABLES_READ, empty=["order_items"]
+    )
     with warehouse.transaction() as tx:
         placement.place_orders(tx, open_tables(spark, data_dir)["order_requests"])
     return warehouse.snapshot()[placement.OUTCOMES_TABLE]

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.analytics.restaurants import rating_tallies
-from mealmart.functions.numbers import mean
+from mealmart.analytics.restaurants import rating_tallies, stored_rating
 from mealmart.quality.checks import in_range
 from mealmart.schema import RESTAURANTS, REVIEWS
 from mealmart.session import materialize
@@ -47,8 +46,7 @@ def insert_reviews(tx: Transaction, reviews: DataFrame) -> DataFrame:
     tx.accumulate(TALLIES_TABLE, added)
 
     touched = tx[TALLIES_TABLE].join(added, "restaurant_id", "semi")
-    rating = mean("rating_sum", "review_count", places=2, digits=3)
-    tx.update(RESTAURANTS.name, touched, {"rating_avg": rating})
+    tx.update(RESTAURANTS.name, touched, {"rating_avg": stored_rating()})
     return added
 
 

@@ -120,7 +120,7 @@ def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     is_accepted = F.col("outcome") == "accepted"
     parts = {ORDER_ITEMS.name: is_accepted, QUARANTINE_TABLE: ~is_accepted}
     accepted, _ = run_together(
-        tx.spark, lambda name: tx.append(name, judged.where(parts[name])), parts
+        lambda name: tx.append(name, judged.where(parts[name])), parts
     )
     return accepted
 

@@ -108,7 +108,9 @@ def preprocess_delivery_features(
     )
 
 
-def regression_metrics(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def regression_metrics(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
     """How well the restaurant's and the courier's thirty-day means predict delivery minutes."""
     predictors = ["rest_avg_minutes_30d", "courier_avg_minutes_30d"]
     dataset = _delivery_dataset(spark, data_dir, as_of)
@@ -141,7 +143,7 @@ def delivery_failure_model(
 def score_new_deliveries(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
-    """Fit the forecaster before the cutoff, save it as the new folder ``target``, score the rest."""
+    """Fit a forecaster up to the cutoff, save it to the new folder ``target``, score the rest."""
     examples = materialize(deliveries.forecast_dataset(open_tables(spark, data_dir)))
     is_new = on_or_after("order_time", cutoff)
     model_dir = target or work_folder(spark, "forecaster")

@@ -25,10 +25,9 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    types = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *[f.name if types.get(f.name) == f.dataType else F.col(f.name).cast(f.dataType) for f in schema]
-    )
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,13 +42,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fill_numeric_nulls(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Set nulls to 0 in the given numeric columns, or in all of them, keeping their types."""
-    return rows.withColumns(
-        {
-            field.name: or_zero(field.name, field.dataType)
-            for field in rows.schema
-            if isinstance(field.dataType, NumericType) and (columns is None or field.name in columns)
-        }
-    )
+    chosen = [field for field in rows.schema if columns is None or field.name in columns]
+    numeric = [field for field in chosen if isinstance(field.dataType, NumericType)]
+    return rows.withColumns({field.name: or_zero(field.name, field.dataType) for field in numeric})
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -17,17 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.operators.skew import lookup
-from mealmart.session import shuffle_partitions
+from mealmart.session import is_small, shuffle_partitions
 
 RANGES_PER_PARTITION = 4
+SAMPLES_PER_RANGE = 50
 _VALUE, _RANGE = "_value", "_range"
 
 
+def _cut_points(values: DataFrame, ranges: int) -> list[float]:
+    """Quantiles of a sample whose size depends on the number of ranges, not on the table."""
+    if not is_small(values):
+        wanted = SAMPLES_PER_RANGE * ranges
+        values = values.sample(wanted / max(wanted, values.count()), seed=0)
+    fractions = [step / ranges for step in range(1, ranges)]
+    return sorted(set(values.approxQuantile(values.columns[0], fractions, 0.25 / ranges))) or [0.0]
+
+
 def _in_ranges(rows: DataFrame, column: str) -> tuple[DataFrame, Column, int]:
     """Tag rows with their range; also give the rows in earlier ranges, and the number of all."""
     count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    fractions = [step / count for step in range(1, count)]
-    cuts = sorted(set(rows.approxQuantile(column, fractions, 0.25 / count))) or [0.0]
+    cuts = _cut_points(rows.select(column), count)
     ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=_RANGE)
     tagged = ranges.transform(rows).withColumn(_RANGE, F.col(_RANGE).cast("int"))
 

@@ -48,7 +48,8 @@ def lookup(
     If either side is small this is a plain join, which Spark broadcasts. Otherwise the facts of
     each hot key are spread over all tasks by a hash of ``spread_by``, and only the table's rows
     for those keys are replicated. A hash, unlike a random number, puts a row in the same place
-    when a lost task is run again.
+    when a lost task is run again. Exact copies hash alike, but as both sides now come straight
+    from a shuffle, adaptive execution can split what they pile up.
 
     ``how`` is inner, left, semi or anti. Hot keys are sought in the first column of ``on``; where
     ``facts`` is costly to compute, ``sample_from`` names the table that this column came from.

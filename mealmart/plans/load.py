@@ -7,18 +7,19 @@ from graphlib import TopologicalSorter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.analytics.restaurants import rating_tallies
-from mealmart.functions.numbers import mean, or_zero, order_amounts
+from mealmart.analytics.restaurants import rating_tallies, stored_rating
+from mealmart.functions.numbers import or_zero, order_amounts
 from mealmart.functions.text import declared_spelling
 from mealmart.operators.frames import MissingInputError, union_all
 from mealmart.operators.merge import update_rows
+from mealmart.operators.skew import lookup
 from mealmart.quality import checks
 from mealmart.quality.gate import IntegrityError
-from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table, stored_schema
+from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table
 from mealmart.session import is_small, materialize, run_together
 from mealmart.sources import files
 from mealmart.sources.csv_files import MALFORMED, parse_csv
-from mealmart.sources.tables import menus_of
+from mealmart.sources.tables import create_tables, menus_of
 from mealmart.sources.warehouse import Snapshot, Transaction, Warehouse
 
 QUARANTINE_TABLE = "quarantine"
@@ -66,11 +67,12 @@ def _judge(records: DataFrame, table: Table, loaded: Frames) -> DataFrame:
         .agg(F.collect_set(F.concat_ws(":", "check_name", "column_name")).alias("faults"))
     )
     own_faults = [
-        F.when(F.expr(rule.broken), f"{rule.check}:{rule.column}") for rule in checks.row_rules(table)
+        F.when(F.expr(rule.broken), f"{rule.check}:{rule.column}")
+        for rule in checks.row_rules(table)
     ]
     faults = F.concat_ws(" ", *own_faults, F.sort_array("faults"))
     reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(faults)
-    judged = records.join(by_key, table.key, "left")
+    judged = lookup(records, by_key, table.key, "left", spread_by=records.columns)
     return materialize(judged.select(*records.columns, reason.alias("reason")))
 
 
@@ -87,7 +89,7 @@ def _judge_parents_first(
     order = TopologicalSorter({name: table.parents for name, table in layout.items()})
     order.prepare()
     while ready := order.get_ready():
-        verdicts = run_together(spark, lambda name: _judge(staged[name], layout[name], loaded), ready)
+        verdicts = run_together(lambda name: _judge(staged[name], layout[name], loaded), ready)
         for name, verdict in zip(ready, verdicts):
             judged[name], loaded[name] = verdict, _accepted(verdict, layout[name])
         order.done(*ready)
@@ -99,7 +101,7 @@ def _final_tables(loaded: Frames) -> Frames:
     line_sums = loaded["order_items"].groupBy("order_id").agg(F.sum("line_total").alias("line_sum"))
     amounts = order_amounts("line_sum", "delivery_fee")
     tallies = rating_tallies(loaded["reviews"])
-    rating = {"rating_avg": mean("rating_sum", "review_count", places=2, digits=3)}
+    rating = {"rating_avg": stored_rating()}
     return {
         **loaded,
         "food_orders": update_rows(loaded["food_orders"], line_sums, ["order_id"], amounts),
@@ -131,10 +133,9 @@ def _store(tx: Transaction, final: Frames, judged: Frames, layout: dict[str, Tab
         if not is_small(judged.get(name, judged["menu_items"])):
             # Files cut by key range let later batches find and rewrite only a few of them.
             rows = rows.repartitionByRange(*table.key)
-        tx.create(name, stored_schema(table), table.key)
         tx.append(name, rows)
 
-    run_together(tx.spark, store_table, [QUARANTINE_TABLE, *reversed(NORMALIZED_TABLES)])
+    run_together(store_table, [QUARANTINE_TABLE, *reversed(NORMALIZED_TABLES)])
 
 
 def _report(judged: Frames, stored: Snapshot) -> DataFrame:
@@ -158,7 +159,9 @@ def _report(judged: Frames, stored: Snapshot) -> DataFrame:
     return counts.join(control_sums, "table_name", "left")
 
 
-def load_csv_folder(spark: SparkSession, folder: str, target: str, strict: bool = False) -> DataFrame:
+def load_csv_folder(
+    spark: SparkSession, folder: str, target: str, strict: bool = False
+) -> DataFrame:
     """Recreate the warehouse ``target`` from ``<folder>/<table>.csv``; return the load report.
 
     Menus come either in a file of their own or repeated on their dishes. Copies of a record count
@@ -169,7 +172,7 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str, strict: bool
     warehouse = Warehouse(spark, target)
     layout = NORMALIZED_TABLES if files.exists(spark, f"{folder}/menus.csv") else EXTRACT_TABLES
     locations = {name: _find_csv(spark, folder, name) for name in layout}
-    staged = run_together(spark, lambda name: _stage(spark, locations[name], layout[name]), layout)
+    staged = run_together(lambda name: _stage(spark, locations[name], layout[name]), layout)
     judged, loaded = _judge_parents_first(spark, dict(zip(layout, staged)), layout)
 
     if strict:
@@ -178,6 +181,6 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str, strict: bool
             raise IntegrityError(f"Nothing was loaded. Rejected records per table: {counts}")
 
     with warehouse.transaction() as tx:
-        tx.clear()
+        create_tables(tx)
         _store(tx, _final_tables(loaded), judged, layout)
         return tx.replace(REPORT_TABLE, _report(judged, tx), ["table_name"])

@@ -63,7 +63,7 @@ def publish(spark: SparkSession, data_dir: str, target: str, as_of: date) -> Dat
     committed as soon as it is whole, so a restart computes only those that are still missing.
     """
     source = open_tables(spark, data_dir)
-    tables = dict(zip(EXTRACT_TABLES, run_together(spark, source.__getitem__, EXTRACT_TABLES)))
+    tables = dict(zip(EXTRACT_TABLES, run_together(source.__getitem__, EXTRACT_TABLES)))
     outputs = reports(tables) | datasets(tables, as_of)
     warehouse = edition(spark, target, as_of)
     one_writer = threading.Lock()
@@ -76,7 +76,7 @@ def publish(spark: SparkSession, data_dir: str, target: str, as_of: date) -> Dat
             tx.attach(name, folder)
 
     finished = warehouse.snapshot()
-    run_together(spark, write, [name for name in outputs if name not in finished])
+    run_together(write, [name for name in outputs if name not in finished])
 
     stored = warehouse.snapshot()
     return union_all(

@@ -1,15 +1,24 @@
-"""Spot checks after a load, and reconciliation of orders with their lines and payments."""
+"""Spot checks after a load, and reconciliation of rows that should agree."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.analytics.restaurants import rating_tallies, stored_rating
 from mealmart.functions.numbers import order_amounts
 from mealmart.operators.frames import union_all
-from mealmart.schema import EXTRACT_TABLES, MONEY_SUM
+from mealmart.operators.skew import lookup
+from mealmart.quality.checks import in_range
+from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, ORDERS, REVIEWS
 from mealmart.sources.tables import Tables, once
 
+# A table, its pointer to a parent row, and the columns in which the two rows should agree.
+SHARED_WITH_PARENT = (
+    (ORDERS, "address_id", ["customer_id"]),
+    (REVIEWS, "order_id", ["customer_id", "restaurant_id"]),
+)
+
 
 def row_counts(tables: Tables) -> DataFrame:
     """The rows of each table as stored. Menus are counted from the dishes that name them."""
@@ -51,6 +60,51 @@ def totals_drift(tables: Tables) -> DataFrame:
     )
 
 
+def rating_drift(tables: Tables) -> DataFrame:
+    """Restaurants with reviews on the scale whose stored rating is not the mean of those."""
+    reviews = once(tables, "reviews", "restaurant_id", "rating")
+    tallies = rating_tallies(reviews.where(in_range(REVIEWS.field("rating"))))
+    return (
+        tables["restaurants"]
+        .join(tallies, "restaurant_id")
+        .select(
+            "restaurant_id",
+            F.col("rating_avg").alias("stored_rating"),
+            stored_rating().alias("expected_rating"),
+            "review_count",
+        )
+        .where(~F.col("stored_rating").eqNullSafe(F.col("expected_rating")))
+    )
+
+
+def ownership_findings(tables: Tables) -> DataFrame:
+    """Rows that name another customer or restaurant than the row they point to does.
+
+    Every id in them may exist, so no foreign key notices.
+    """
+    findings = []
+    for table, pointer, shared in SHARED_WITH_PARENT:
+        parents = tables[table.field(pointer).parent].select(
+            pointer, *[F.col(column).alias(f"expected_{column}") for column in shared]
+        )
+        children = tables[table.name].select(*table.key, pointer, *shared)
+        comparisons = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.col(column).alias("named_id"),
+                F.col(f"expected_{column}").alias("expected_id"),
+            )
+            for column in shared
+        ]
+        compared = lookup(children, parents, pointer, spread_by=table.key).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key[0]).alias("row_id"),
+            F.inline(F.array(*comparisons)),
+        )
+        findings.append(compared.where(F.col("named_id") != F.col("expected_id")))
+    return union_all(findings).distinct()
+
+
 def payment_findings(tables: Tables) -> DataFrame:
     """Every order id that does not have exactly one order and one payment of the same amount."""
     paid = (

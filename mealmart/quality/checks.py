@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
 from mealmart.operators.skew import lookup
 from mealmart.schema import EXTRACT_TABLES, Field, Table
+from mealmart.session import run_together
 from mealmart.sources.tables import Tables
 
 NOT_NULL = "check_not_null"
@@ -87,8 +89,8 @@ def _listed(offenders: DataFrame, table: Table, finding: list[str]) -> DataFrame
 
 def _broken_rules(rows: DataFrame, table: Table, rules: list[RowRule]) -> DataFrame:
     findings = ", ".join(
-        f"IF({rule.broken}, struct({', '.join(_finding(rule.check, rule.column, rule.detail))}), NULL)"
-        for rule in rules
+        f"IF({r.broken}, struct({', '.join(_finding(r.check, r.column, r.detail))}), NULL)"
+        for r in rules
     )
     faulty = rows.where(" OR ".join(rule.broken for rule in rules))
     return _listed(faulty, table, [f"inline(array({findings}))"]).where("check_name IS NOT NULL")
@@ -144,8 +146,9 @@ def table_violations(tables: Tables, table: Table, checks: Collection[str]) -> l
 
 def violations(tables: Tables, checks: Collection[str] = ALL_CHECKS) -> DataFrame:
     """The violations of ``checks`` in all tables, each once. No check sees another's verdict."""
-    return union_all(
-        found.selectExpr(*VIOLATION_COLUMNS)
-        for table in EXTRACT_TABLES.values()
-        for found in table_violations(tables, table, checks)
-    ).distinct()
+
+    def of_table(table: Table) -> list[DataFrame]:
+        found = table_violations(tables, table, checks)
+        return [frame.selectExpr(*VIOLATION_COLUMNS) for frame in found]
+
+    return union_all(chain(*run_together(of_table, EXTRACT_TABLES.values()))).distinct()

@@ -87,3 +87,13 @@ def order_totals_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, orphaned, multiple and wrongly sized payments."""
     return audits.payment_findings(open_tables(spark, data_dir))
+
+
+def restaurant_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurants whose stored rating disagrees with their reviews."""
+    return audits.rating_drift(open_tables(spark, data_dir))
+
+
+def ownership_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders sent to another customer's address, and reviews that disagree with their order."""
+    return audits.ownership_findings(open_tables(spark, data_dir))

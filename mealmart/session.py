@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,10 +28,13 @@ SQL_DEFAULTS = {
 STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 MAX_CONCURRENT_JOBS = 8
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName("mealmart").config(map=STARTUP_SETTINGS | dict(conf or {}))
+    settings = STARTUP_SETTINGS | dict(conf or {})
+    builder = SparkSession.builder.appName("mealmart").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
@@ -62,16 +67,27 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> D
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a cache, the copy outlives any executor, and Spark learns its true size for planning
-    joins. It is removed when the application ends.
+    joins. It is removed when the application or the enclosing ``short_lived_intermediates`` ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
     rows.write.parquet(folder, partitionBy=partition_by)
     filesystem, path = files.resolve(spark, folder)
-    filesystem.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(filesystem.delete, path, True)
+    else:
+        filesystem.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what the block materializes when it ends, so that an endless job leaves no trail."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast limit."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -82,10 +98,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_together(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark job per item at the same time, so that none idles the cluster."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

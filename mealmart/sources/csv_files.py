@@ -1,9 +1,9 @@
 """The marketplace's CSV format, and CSV exports.
 
 Files are UTF-8 with one header line, commas between fields and line feeds between records. Text
-is in double quotes, a quote inside it is doubled, a backslash is an ordinary character, and
-``NULL`` stands for null. As text may hold line breaks, a file cannot be split among tasks:
-deliver a large table as a folder of many files.
+may be in double quotes, a quote inside it is doubled, a backslash is an ordinary character, and
+``NULL`` stands for null. As text may hold line breaks, a file with text columns cannot be split
+among tasks: deliver a large table as a folder of many files.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ class MalformedCsvError(ValueError):
     """Records of a CSV file do not fit the declared schema."""
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a new folder of CSV files, one per partition."""
-    options = {**_FORMAT, "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+def write_csv(rows: DataFrame, folder: str, null: str = "NULL") -> None:
+    """Write a new folder of CSV files, one per partition, quoting the text that needs it."""
+    options = {**_FORMAT, "nullValue": null, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     rows.write.options(**options).csv(folder)
 
 
@@ -52,7 +52,8 @@ def parse_csv(spark: SparkSession, location: str, schema: StructType) -> DataFra
     its columns before looking at misfits.
     """
     with_misfits = StructType([*schema.fields, StructField(MALFORMED, StringType())])
-    options = {**_FORMAT, "multiLine": True, "columnNameOfCorruptRecord": MALFORMED}
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    options = {**_FORMAT, "multiLine": has_text, "columnNameOfCorruptRecord": MALFORMED}
     return spark.read.schema(with_misfits).options(**options).csv(location)
 
 
@@ -90,7 +91,7 @@ class CsvExport:
         """Export the rows, with empty fields for nulls; return the folder of CSV files."""
         version = self._log.latest_version() + 1
         folder = f"export-{version}-{uuid.uuid4().hex}"
-        rows.write.options(**{**_FORMAT, "nullValue": ""}).csv(f"{self._root}/{folder}")
+        write_csv(rows, f"{self._root}/{folder}", null="")
         self._log.commit(version, {"folder": folder, "schema": rows.schema.jsonValue()})
         return f"{self._root}/{folder}"
 

@@ -28,6 +28,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, path = resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path)]
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     filesystem, path = resolve(spark, location)

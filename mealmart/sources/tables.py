@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from mealmart.operators.frames import MissingInputError, conform, require_columns
 from mealmart.operators.skew import lookup
-from mealmart.schema import INPUT_TABLES, MENU_COLUMNS_ON_DISH, MENU_ITEMS, stored_schema
-from mealmart.session import work_folder
+from mealmart.schema import (
+    INPUT_TABLES,
+    MENU_COLUMNS_ON_DISH,
+    MENU_ITEMS,
+    NORMALIZED_TABLES,
+    stored_schema,
+)
+from mealmart.session import run_together, work_folder
 from mealmart.sources import files
-from mealmart.sources.warehouse import Warehouse
+from mealmart.sources.warehouse import Transaction, Warehouse
 
 
 class Tables(Protocol):
@@ -75,6 +81,13 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return with_menus_joined(snapshot) if "menus" in snapshot else snapshot
 
 
+def create_tables(tx: Transaction) -> None:
+    """Replace whatever the warehouse holds with the twelve normalized tables, all empty."""
+    tx.clear()
+    for table in NORMALIZED_TABLES.values():
+        tx.create(table.name, stored_schema(table), table.key)
+
+
 def warehouse_over_extract(
     spark: SparkSession,
     folder: str,
@@ -88,13 +101,11 @@ def warehouse_over_extract(
     only read. Tables that the warehouse already has are left as they are.
     """
     warehouse = Warehouse(spark, root or work_folder(spark, "warehouse"))
+    run_together(lambda name: read_extract_table(spark, folder, name), attached)
     with warehouse.transaction() as tx:
-        for name in [*attached, *empty]:
-            if name in tx:
-                continue
+        for name in [name for name in (*attached, *empty) if name not in tx]:
             tx.create(name, stored_schema(INPUT_TABLES[name]), INPUT_TABLES[name].key)
             if name in attached:
-                read_extract_table(spark, folder, name)
                 tx.attach(name, extract_location(folder, name))
     return warehouse
 
@@ -102,3 +113,9 @@ def warehouse_over_extract(
 def once(tables: Tables, name: str, *columns: str) -> DataFrame:
     """A table's key and ``columns``, counting rows that were sent more than once a single time."""
     return tables[name].select(*INPUT_TABLES[name].key, *columns).distinct()
+
+
+def rows_for(tables: Tables, name: str, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of a table whose ``column`` is one of the distinct ``ids``."""
+    key = INPUT_TABLES[name].key
+    return lookup(tables[name], ids.select(column), column, "semi", spread_by=key)

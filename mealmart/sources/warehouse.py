@@ -22,15 +22,17 @@ from pyspark.sql.types import StructType
 
 from mealmart.operators.frames import MissingInputError, conform, empty
 from mealmart.operators.merge import add_tallies, near, update_rows
+from mealmart.operators.skew import lookup
 from mealmart.session import apply_defaults, is_small
 from mealmart.sources import files
 
 MAX_FOLDERS = 64
+_DATA_FOLDERS = "[^_]*/rows-*"
 _FILE_NAME = "_metadata.file_name"
 
 
 def _new_folder(table_name: str) -> str:
-    return f"{table_name}/{uuid.uuid4().hex}"
+    return f"{table_name}/rows-{uuid.uuid4().hex}"
 
 
 @dataclass
@@ -71,6 +73,10 @@ class Snapshot:
         table = self._table(name)
         return self._current(table.schema, table.folders)
 
+    def folders(self) -> set[str]:
+        """The locations that this version's tables are read from."""
+        return {self._location(f) for table in self._tables.values() for f in table.folders}
+
     def _current(self, schema: StructType, folders: dict[str, list[str]]) -> DataFrame:
         if not folders:
             return empty(self.spark, schema)
@@ -159,8 +165,11 @@ class Transaction(Snapshot):
         )
 
     def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of ``keys`` in all of its columns."""
-        self.rewrite(name, keys, lambda rows: rows.join(keys, keys.columns, "anti"))
+        """Remove the rows that equal one of the distinct ``keys`` in all of its columns."""
+        own_key = self._table(name).key
+        self.rewrite(
+            name, keys, lambda rows: lookup(rows, keys, keys.columns, "anti", spread_by=own_key)
+        )
 
     def rewrite(self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold any of ``keys`` with ``edit`` of all their rows.
@@ -182,10 +191,12 @@ class Transaction(Snapshot):
     def compact(self) -> None:
         """Merge the smaller half of the folders of each table that has too many to list quickly."""
         for name, table in self._tables.items():
-            if len(table.folders) > MAX_FOLDERS:
-                by_size = sorted(table.folders, key=lambda f: files.size(self.spark, self._location(f)))
-                merged = {folder: table.folders.pop(folder) for folder in by_size[: MAX_FOLDERS // 2]}
-                self.append(name, self._current(table.schema, merged).repartitionByRange(*table.key))
+            if len(table.folders) <= MAX_FOLDERS:
+                continue
+            sizes = {f: files.size(self.spark, self._location(f)) for f in table.folders}
+            smallest = sorted(sizes, key=sizes.get)[: MAX_FOLDERS // 2]
+            rows = self._current(table.schema, {f: table.folders.pop(f) for f in smallest})
+            self.append(name, rows.repartitionByRange(*table.key))
 
     def _retire(self, table: StoredTable, touched: dict[str, str]) -> None:
         """Take files out of a table, and with them any folder that has no other files left."""
@@ -200,7 +211,8 @@ class Transaction(Snapshot):
     def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
         """Path and name of each file with a match. Only the key columns are read."""
         located = rows.select(*keys.columns, "_metadata.file_path", _FILE_NAME)
-        matches = near(located, keys, keys.columns[0]).join(keys.distinct(), keys.columns, "semi")
+        candidates = near(located, keys, keys.columns[0])
+        matches = lookup(candidates, keys.distinct(), keys.columns, "semi", spread_by=["file_name"])
         return dict(matches.select("file_path", "file_name").distinct().collect())
 
 
@@ -235,5 +247,15 @@ class Warehouse:
             transaction.compact()
             self._log.commit(version + 1, transaction.to_record())
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Data folders that none of the last versions reads, for a retention job to remove.
+
+        Ask only while no writer is running, as its uncommitted folders look unused too.
+        """
+        latest = self._log.latest_version()
+        kept = range(max(1, latest - keep_versions + 1), latest + 1)
+        used = set().union(*(self.snapshot(version).folders() for version in kept))
+        return sorted(set(files.matching(self.spark, f"{self.root}/{_DATA_FOLDERS}")) - used)
+
     def _record(self, version: int) -> dict:
         return self._log.read(version) if version else {"tables": {}, "marks": {}}

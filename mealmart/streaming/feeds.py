@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mealmart.session import short_lived_intermediates
 from mealmart.sources import files
 from mealmart.sources.warehouse import Transaction, Warehouse
 
@@ -45,7 +46,7 @@ def follow(
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as tx:
+        with short_lived_intermediates(), warehouse.transaction() as tx:
             if tx.claim(f"stream:{name}", number):
                 job(tx, batch)
 

@@ -63,8 +63,9 @@ def stream_restaurant_ratings(
 
 def stream_place_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Place orders as requests arrive, once each; return every request's outcome."""
-    attached = ["menu_items", "customers", "restaurants", "addresses", "food_orders", "payments"]
-    warehouse = warehouse_over_extract(spark, data_dir, target, attached, empty=["order_items"])
+    warehouse = warehouse_over_extract(
+        spark, data_dir, target, placement.TABLES_READ, empty=["order_items"]
+    )
     stored = _catch_up(warehouse, data_dir, "order_requests", placement.place_orders)
     return stored[placement.OUTCOMES_TABLE]
 

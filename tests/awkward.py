@@ -148,7 +148,7 @@ def write_awkward_extract(folder, seed: int = 1) -> str:
             },
         ),
         couriers=[
-            {"user_id": one_of(22), "vehicle_type": vehicle, "license_no": pick(["a", "A", "b", "c"])}
+            {"user_id": one_of(22), "vehicle_type": vehicle, "license_no": pick("aAbc")}
             for vehicle in ["Car", *VEHICLES]
         ],
         food_orders=some(

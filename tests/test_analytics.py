@@ -30,7 +30,8 @@ def test_the_performance_view_counts_orders_once_per_review(spark, tmp_path):
         1: (6, 90, Decimal("4.3333")),
         2: (0, None, None),
     }
-    for true in (restaurants.performance(tables, False), queries.restaurant_kpi_dataset(spark, data)):
+    kpis = restaurants.kpi_dataset(tables, REPORTING_DATE)
+    for true in (restaurants.performance(tables, per_review=False), kpis):
         assert by_key(true, "restaurant_id", *figures)[1] == (2, 30, Decimal("4.3333"))
 
 
@@ -88,8 +89,8 @@ def test_rolling_baselines_cover_thirty_days_and_never_the_own_day(spark, tmp_pa
         tmp_path,
         food_orders=[{"order_time": f"{day} 09:00"} for day in trips],
         deliveries=[
-            {"order_id": order, "pickup_time": f"{day} 10:00", "dropoff_time": f"{day} 10:{minutes}"}
-            for order, (day, minutes) in enumerate(trips.items(), start=1)
+            {"order_id": n, "pickup_time": f"{day} 10:00", "dropoff_time": f"{day} 10:{minutes}"}
+            for n, (day, minutes) in enumerate(trips.items(), start=1)
         ],
     )
     baselines = queries.delivery_rolling_baselines(spark, data)
@@ -115,7 +116,7 @@ def test_the_scorecard_ranks_among_all_restaurants_not_only_those_shown(spark, t
     data = write_extract(
         tmp_path,
         restaurants=[{}] * 4,
-        food_orders=[{"restaurant_id": n, "total": total} for n, total in enumerate([30, 30, 10], 1)],
+        food_orders=[{"restaurant_id": n, "total": paid} for n, paid in enumerate([30, 30, 10], 1)],
         reviews=[{"restaurant_id": n, "rating": stars} for n, stars in ((2, 3), (3, 4), (4, 5))],
     )
     card = queries.restaurant_scorecard(spark, data, limit=2)
@@ -132,7 +133,7 @@ def test_vehicle_percentages_round_halves_to_even(spark):
 
 
 def test_searching_the_stored_index(spark, tmp_path):
-    dishes = [{"name": "Crêpe", "description": "x " * 5000 + "CREPE"}, {"name": "Crêpes with tofu"}]
+    dishes = [{"name": "Crêpe", "description": "x " * 5000 + "CREPE"}, {"name": "Crêpes, tofu"}]
     data = write_extract(tmp_path / "data", menu_items=dishes)
     queries.menu_term_index(spark, data, str(tmp_path / "index"))
     index = Warehouse(spark, str(tmp_path / "index")).snapshot()[menus.INDEX_TABLE]
@@ -148,7 +149,8 @@ def test_customer_estimates_are_close_at_every_size(spark):
         "id div 2 AS customer_id",
         "if(id < 1024, timestamp_ntz'2025-05-31', timestamp_ntz'2025-06-01') AS order_time",
     )
-    for size, count, overall, lately in values(restaurants.estimated_customers(orders, REPORTING_DATE)):
+    estimates = restaurants.estimated_customers(orders, REPORTING_DATE)
+    for size, count, overall, lately in values(estimates):
         assert count == 2**size
         assert overall == pytest.approx(max(1, count // 2), rel=0.05)
         assert lately == (overall if size >= 10 else 0)

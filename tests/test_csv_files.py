@@ -37,7 +37,8 @@ def test_numbers_and_wall_clock_times_survive_a_round_trip(spark, tmp_path):
 
 def test_fields_bind_by_position(spark, tmp_path):
     path = tmp_path / "notes.csv"
-    path.write_text('at,id,note,amount\n1,"a ""b"", c\\",2.50,2025-01-02 03:04:05\n2,NULL,NULL,NULL\n')
+    lines = ["at,id,note,amount", '1,"a ""b"", c\\",2.50,2025-01-02 03:04:05', "2,NULL,NULL,NULL"]
+    path.write_text("\n".join(lines))
     assert sorted(values(read_csv(spark, str(path), StructType.fromDDL(COLUMNS)))) == [
         (1, 'a "b", c\\', Decimal("2.50"), datetime(2025, 1, 2, 3, 4, 5)),
         (2, None, None, None),

@@ -55,8 +55,8 @@ def test_means_round_halves_away_from_zero_exactly(spark):
 
 
 def test_order_amounts(spark):
-    orders = frame(spark, "s decimal(10,2), fee decimal(10,2)", [("29.99", "3.99"), ("0.50", "3.99")])
-    priced = orders.withColumns(numbers.order_amounts("s", "fee"))
+    orders = frame(spark, "s decimal(10,2)", ["29.99", "0.50"])
+    priced = orders.withColumns(numbers.order_amounts("s", F.lit(Decimal("3.99"))))
     assert values(priced, "tax", "total") == [decimals("3.90", "37.88"), decimals("0.07", "4.56")]
 
 

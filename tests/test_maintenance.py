@@ -216,10 +216,12 @@ def test_only_the_valid_objects_of_selected_customers_get_the_preference(spark,
 
 @pytest.mark.parametrize(
     ("job", "flag"),
-    [(queries.append_customers_with_defaults, "inserted"), (queries.update_order_status, "changed")],
+    [
+        (queries.append_customers_with_defaults, "inserted"),
+        (queries.update_order_status, "changed"),
+    ],
 )
 def test_a_second_run_changes_nothing(spark, tmp_path, target, job, flag):
-    data = write_extract(
-        tmp_path / "data", users=[{}, {}], food_orders=[{}], deliveries=[{"status": "delivered"}] * 2
-    )
+    completed = [{"status": "delivered"}] * 2
+    data = write_extract(tmp_path / "data", users=[{}, {}], food_orders=[{}], deliveries=completed)
     assert [sum(values(job(spark, data, target), flag)) for _ in range(2)] == [1, 0]

@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from mealmart.equivalent_sql import equivalent_sql
-from mealmart.ml import churn, forest, metrics, queries, segments
+from mealmart.ml import churn, delivery, forest, metrics, queries, segments
 from mealmart.ml.features import FeatureEncoder, impute
 from mealmart.ml.splits import balanced_weight, with_test_flag
 from mealmart.ml.training import REPORT_TABLE
@@ -68,7 +68,8 @@ def test_gaps_are_filled_from_training_rows_only(spark):
 
 def test_the_encoder_scales_without_centring_and_ignores_unseen_categories(spark):
     schema = "x int, same decimal(5,4), c string"
-    train = frame(spark, schema, [(x, "0.1", c) for x, c in zip([1, 2, 3, 10], ["b", "b", "a", None])])
+    pairs = [(1, "b"), (2, "b"), (3, "a"), (10, None)]
+    train = frame(spark, schema, [(x, "0.1", c) for x, c in pairs])
     encoder = FeatureEncoder(["x", "same", "c"]).fit(train.repartition(3))
     rows = frame(spark, schema, [(5, "0.1", None), (None, "0.1", "new")])
     seen, unseen = (vector.toArray() for vector in values(encoder.transform(rows), "features"))
@@ -186,6 +187,12 @@ def test_groves_share_the_trees_learn_a_planted_rule_and_can_be_saved(spark, tmp
     assert scored.where("abs(prediction - label) > 1e-9").count() == 0
 
 
+def test_a_forest_that_meets_no_failure_predicts_none(spark):
+    rows = spark.range(20).selectExpr("id AS delivery_id", "id % 3 AS x", "0 AS failed_flag")
+    trained = delivery.train_failure_model(rows, features=["x"], trees=2)
+    assert set(values(trained.predictions, "probability", "predicted")) == {(0, 0)}
+
+
 def test_grove_counts_divide_the_trees():
     sizes = [0, 19_999, 75_000, 10**12]
     assert [forest.grove_count(rows, 300) for rows in sizes] == [1, 1, 6, 30]
@@ -205,7 +212,8 @@ def test_the_saved_forecaster_beats_the_mean_on_later_deliveries(spark, medium_e
 
 
 def test_every_restaurant_is_nearest_to_its_own_segment(spark, medium_extract, tmp_path):
-    members = np.array(values(queries.restaurant_segments(spark, medium_extract, str(tmp_path))), float)
+    result = queries.restaurant_segments(spark, medium_extract, str(tmp_path))
+    members = np.array(values(result), dtype=float)
     figures, segment = members[:, 1:-1], members[:, -1]
     means = np.array([figures[segment == number].mean(axis=0) for number in range(3)])
     distances = np.linalg.norm((figures[:, None] - means) / figures.std(axis=0), axis=2)
@@ -219,7 +227,8 @@ def test_every_restaurant_is_nearest_to_its_own_segment(spark, medium_extract, t
 
 
 @pytest.mark.parametrize(
-    ("revenues", "sizes"), [([5] * 3, [3]), ([9, 5, 5], [2, 1]), ([10**9, 1] + [0] * 50, [50, 1, 1])]
+    ("revenues", "sizes"),
+    [([5] * 3, [3]), ([9, 5, 5], [2, 1]), ([10**9, 1] + [0] * 50, [50, 1, 1])],
 )
 def test_there_is_a_segment_for_each_distinct_point_up_to_three(spark, revenues, sizes):
     rows = frame(spark, "restaurant_id long, revenue long", list(enumerate(revenues)))

@@ -46,7 +46,7 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, large_tables):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
-def test_row_numbers_are_gap_free_even_for_ids_that_doubles_cannot_tell_apart(spark):
+def test_row_numbers_are_gap_free_even_for_ids_that_doubles_cannot_tell_apart(spark, either_size):
     ids = [2**62 + offset for offset in range(300)] + random.Random(1).sample(range(-999, 999), 700)
     numbered = with_row_number(frame(spark, "id long", ids).repartition(5), "id", "n")
     assert by_key(numbered, "id", "n") == {key: n for n, key in enumerate(sorted(ids), start=1)}

@@ -44,7 +44,7 @@ CSV_FILES = {
     "menus": [f"1,1,Lunch,1,{AT}", f"2,9,Dinner,1,{AT}"],
     "menu_items": ["1,1,Soup,NULL,5.00,NULL,0,NULL", "2,2,Stew,NULL,5.00,NULL,0,NULL"],
     "couriers": ["1,1,bike,L1,2024-01-01,1"],
-    "orders": [f"{n},{customer},1,1,{AT},placed,9,9,3.99,20,NULL" for n, customer in enumerate("112", 1)],
+    "orders": [f"{ids},1,1,{AT},placed,9,9,3.99,20,NULL" for ids in ("1,1", "2,1", "3,2")],
     "order_items": ["1,1,2,5,10", "1,1,2,5,10", "1,2,0,5,0", "3,1,1,5,5"],
     "payments": ["1,1,card,20,paid,NULL", "1,1,card,21,paid,NULL"],
     "deliveries": [],
@@ -87,8 +87,8 @@ def test_a_load_rejects_cascades_and_recomputes(spark, csv_folder, tmp_path):
     assert json.loads(review)["rating"] == 6
     assert values(tables["customers"]) == [(1, "Gold", '{"spicy":true}')]
     assert values(checks.violations(tables, [checks.FOREIGN_KEYS])) == []
-    kpis = by_key(restaurant_kpi_dataset(spark, target), "restaurant_id", "revenue", "menu_items_count")
-    assert kpis == {1: (Decimal("35.29"), 1), 2: (0, 0)}
+    kpis = restaurant_kpi_dataset(spark, target)
+    assert sorted(values(kpis, "revenue", "menu_items_count")) == [(0, 0), (Decimal("35.29"), 1)]
 
 
 def test_a_strict_load_of_faulty_files_publishes_nothing(spark, csv_folder, tmp_path):

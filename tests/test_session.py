@@ -4,7 +4,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from mealmart.session import apply_defaults, is_small, materialize, work_folder
+from mealmart.session import (
+    apply_defaults,
+    is_small,
+    materialize,
+    run_together,
+    short_lived_intermediates,
+    work_folder,
+)
+from mealmart.sources.files import exists
 
 
 def _cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -16,7 +24,8 @@ def _cluster_session(checkpoint_dir: str | None) -> Mock:
 
 
 def test_work_goes_to_the_clusters_shared_folder():
-    assert work_folder(_cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/mealmart/")
+    folder = work_folder(_cluster_session("hdfs:///shared/"), "x")
+    assert folder.startswith("hdfs:///shared/mealmart/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -31,6 +40,15 @@ def test_materialized_rows_are_computed_once_and_have_a_known_size(spark):
     assert not is_small(spark.range(10**9))
 
 
+def test_short_lived_intermediates_go_with_their_block_and_others_stay(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_intermediates():
+        (passing,) = run_together(materialize, [spark.range(1)])
+    later = materialize(spark.range(1))
+    present = [exists(spark, rows.inputFiles()[0]) for rows in (lasting, passing, later)]
+    assert present == [True, False, True]
+
+
 def test_defaults_do_not_override_a_chosen_setting(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")

@@ -105,9 +105,8 @@ def test_retried_requests_keep_their_ids_and_new_ones_continue(spark, tmp_path,
     def request(key: int, qty: int = 1) -> dict:
         return {"request_id": key, "items_json": f'[{{"item_id":1,"qty":{qty}}}]'}
 
-    data = write_extract(
-        tmp_path / "data", food_orders=[{"order_id": 40}], order_requests=[request(5), request(6, 0)]
-    )
+    first = [request(5), request(6, 0)]
+    data = write_extract(tmp_path / "data", food_orders=[{"order_id": 40}], order_requests=first)
     queries.stream_place_orders(spark, data, target)
     add_file(data, "order_requests", [request(5), request(6, 0), request(2, 3), request(2, 3)])
     outcomes = queries.stream_place_orders(spark, data, target)
@@ -135,4 +134,5 @@ def test_late_and_repeated_reviews(spark, tmp_path, target):
     data = write_extract(tmp_path / "data", reviews=[{"rating": 5}])
     queries.stream_restaurant_ratings(spark, data, target)
     add_file(data, "reviews", [{"rating": 5}, {"rating": 2, "created_at": "2019-01-01 00:00"}])
-    assert values(queries.stream_restaurant_ratings(spark, data, target)) == [(1, Decimal("3.5"), 2)]
+    ratings = queries.stream_restaurant_ratings(spark, data, target)
+    assert values(ratings) == [(1, Decimal("3.5"), 2)]

@@ -42,6 +42,15 @@ def test_earlier_versions_stay_readable(spark, warehouse):
     assert (warehouse.snapshot(1)["t"].count(), warehouse.snapshot()["t"].count()) == (100, 0)
 
 
+def test_unused_folders_are_those_of_old_versions_and_stopped_jobs(spark, warehouse):
+    with stop_before_commit(), warehouse.transaction() as stopped:
+        stopped.replace("t", spark.range(1), ["id"])
+    with warehouse.transaction() as tx:
+        tx.replace("t", spark.range(2), ["id"])
+    assert set(warehouse.unused_folders(keep_versions=2)) == stopped.folders()
+    assert set(warehouse.unused_folders()) == stopped.folders() | warehouse.snapshot(1).folders()
+
+
 def test_an_overtaken_writer_fails(warehouse):
     with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
         slow.claim("slow")
