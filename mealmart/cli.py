@@ -12,12 +12,20 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mealmart.maintenance import edits, placement, ratings, summaries, totals
+from mealmart.maintenance import edits, inserts, placement, ratings, summaries, totals
 from mealmart.operators.frames import MissingInputError, conform, require_columns
 from mealmart.plans.load import load_csv_folder
 from mealmart.plans.publish import create_table_views, create_views, publish
 from mealmart.quality.gate import IntegrityError, run_gate
-from mealmart.schema import DELIVERIES, INPUT_TABLES, ORDER_ITEMS, ORDER_REQUESTS, ORDERS, REVIEWS
+from mealmart.schema import (
+    DELIVERIES,
+    INPUT_TABLES,
+    NORMALIZED_TABLES,
+    ORDER_ITEMS,
+    ORDER_REQUESTS,
+    ORDERS,
+    REVIEWS,
+)
 from mealmart.session import get_session
 from mealmart.sources.database import Database, read_database
 from mealmart.sources.tables import create_tables, extract_location, open_tables
@@ -122,6 +130,15 @@ def _apply(spark: SparkSession, args) -> None:
             job(tx, _read_batch(spark, args.batch, schema))
 
 
+def _insert(spark: SparkSession, args) -> DataFrame | None:
+    """Add a Parquet batch to a table, quarantining the rows that break its constraints."""
+    with Warehouse(spark, args.warehouse).transaction() as tx:
+        if not tx.claim(f"insert:{args.batch}"):
+            return None
+        judged = inserts.insert_rows(tx, args.stored_table, spark.read.parquet(args.batch))
+    return judged.groupBy("reason").count().orderBy("reason")
+
+
 def _stream(spark: SparkSession, args) -> None:
     """Apply the Parquet files that arrive in a folder to a warehouse."""
     job, schema = BATCH_JOBS[args.job]
@@ -143,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
         "job": {"choices": BATCH_JOBS},
         "table": {"choices": INPUT_TABLES},
+        "stored_table": {"choices": NORMALIZED_TABLES},
         "data": {"help": "an extract of Parquet tables, or a warehouse"},
         "--strict": {"action": "store_true", "help": "fail on any violation"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
@@ -162,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         (_publish, "data target --as-of"),
         (_query, "name data --as-of --target --keywords --limit --output"),
         (_sql, "data statement --as-of --output"),
+        (_insert, "stored_table warehouse batch"),
         (_apply, "job warehouse batch"),
         (_stream, "job warehouse feed --every"),
         (_unused, "warehouse --keep-versions"),

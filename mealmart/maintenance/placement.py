@@ -16,7 +16,7 @@ from mealmart.operators.ranking import with_row_number
 from mealmart.operators.skew import lookup
 from mealmart.policy import DELIVERY_FEE, ORDER_ID_BASE, PAYMENT_ID_BASE
 from mealmart.schema import MONEY, MONEY_SUM, ORDER_ITEMS, ORDER_REQUESTS, ORDERS, PAYMENTS, Table
-from mealmart.session import materialize, run_together
+from mealmart.session import materialize, run_together, short_lived_intermediates
 from mealmart.sources.tables import Tables
 from mealmart.sources.warehouse import Transaction
 
@@ -136,6 +136,7 @@ def new_payments(placed: DataFrame) -> DataFrame:
     return conform(payments, PAYMENTS.schema)
 
 
+@short_lived_intermediates()
 def place_orders(tx: Transaction, requests: DataFrame) -> None:
     """Decide every request that has no stored outcome yet, and store all that follows from it.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mealmart.functions.documents import key_count, with_document
 from mealmart.functions.text import is_one_of
 from mealmart.functions.times import on_or_after
-from mealmart.maintenance import baskets, edits, placement, ratings, summaries, totals
+from mealmart.maintenance import baskets, edits, inserts, placement, ratings, summaries, totals
 from mealmart.policy import ORDER_ID_BASE, PAYMENT_ID_BASE, RECENT_DAYS, REPORTING_DATE
 from mealmart.schema import ORDERS, PAYMENTS
 from mealmart.session import materialize
@@ -120,6 +120,25 @@ def refresh_restaurant_kpis(
     return summaries.kpi_changes(*states)
 
 
+def checked_delivery_insert(
+    spark: SparkSession, data_dir: str, target: str | None = None, batch_start: date = BATCH_START
+) -> DataFrame:
+    """Insert the deliveries picked up from ``batch_start`` on under all of the table's constraints.
+
+    Returns each of them with the reasons for which it was quarantined, null if it was stored.
+    """
+    deliveries = open_tables(spark, data_dir)["deliveries"]
+    in_batch = on_or_after("pickup_time", batch_start).eqNullSafe(True)
+    warehouse = warehouse_over_extract(
+        spark, data_dir, target, ["food_orders", "couriers"], empty=["deliveries"]
+    )
+    with warehouse.transaction() as tx:
+        if tx.claim("delivery_history"):
+            tx.append("deliveries", deliveries.where(~in_batch))
+        judged = inserts.insert_rows(tx, "deliveries", deliveries.where(in_batch))
+    return judged.select("delivery_id", "order_id", F.nullif("reason", F.lit("")).alias("reason"))
+
+
 def append_customers_with_defaults(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from mealmart.analytics import customers, deliveries
 from mealmart.functions.numbers import mean, or_zero, share
 from mealmart.operators.frames import empty
 from mealmart.operators.merge import near
-from mealmart.schema import CUSTOMERS, DELIVERIES, MONEY_SUM, ORDERS, RESTAURANTS
+from mealmart.schema import CUSTOMERS, MONEY_SUM, ORDERS, RESTAURANTS
 from mealmart.session import materialize
 from mealmart.sources.warehouse import Transaction
 
@@ -27,17 +27,17 @@ COURIER_DAY_KEY = ["pickup_date", "courier_id"]
 PATRONAGE_KEY = ["customer_id", "restaurant_id"]
 
 
-def ensure_customer_summary(tx: Transaction) -> None:
-    """Start the summary with every known customer at no orders, unless the warehouse has it."""
+def add_to_customer_summary(tx: Transaction, orders: DataFrame) -> None:
+    """Count new orders towards their customers.
+
+    The summary covers the customers who were known at its first batch, with or without orders.
+    Orders of anyone else are left out.
+    """
     if CUSTOMER_SUMMARY_TABLE not in tx:
         tables = {name: tx[name] for name in ("customers", "users")}
         summary = customers.order_summary({**tables, ORDERS.name: empty(tx.spark, ORDERS.schema)})
         tx.replace(CUSTOMER_SUMMARY_TABLE, summary, CUSTOMERS.key)
 
-
-def add_to_customer_summary(tx: Transaction, orders: DataFrame) -> None:
-    """Count new orders towards their customers. Orders of unknown customers are left out."""
-    ensure_customer_summary(tx)
     added = materialize(
         customers.order_history(orders).select(
             "customer_id",
@@ -57,24 +57,15 @@ def add_to_customer_summary(tx: Transaction, orders: DataFrame) -> None:
     tx.update(CUSTOMER_SUMMARY_TABLE, added, assignments)
 
 
-def _courier_day_tallies(batch: DataFrame) -> DataFrame:
+def add_to_courier_days(tx: Transaction, batch: DataFrame) -> None:
+    """Count new deliveries towards their courier and day of pickup, however long ago that was."""
     picked_up = deliveries.outcomes(batch).where(F.col("pickup_time").isNotNull())
     dated = picked_up.withColumn("pickup_date", F.col("pickup_time").cast("date"))
-    return deliveries.tally(dated, *COURIER_DAY_KEY)
-
-
-def ensure_courier_days(tx: Transaction) -> None:
+    added = materialize(deliveries.tally(dated, *COURIER_DAY_KEY))
+    derived = {"avg_minutes": mean("minutes", "timed")}
     if COURIER_DAYS_TABLE not in tx:
-        tallies = _courier_day_tallies(empty(tx.spark, DELIVERIES.schema))
-        days = tallies.withColumn("avg_minutes", mean("minutes", "timed"))
-        tx.create(COURIER_DAYS_TABLE, days.schema, COURIER_DAY_KEY)
-
-
-def add_to_courier_days(tx: Transaction, batch: DataFrame) -> None:
-    """Count new deliveries towards their courier and day of pickup, however long ago that was."""
-    ensure_courier_days(tx)
-    added = materialize(_courier_day_tallies(batch))
-    tx.accumulate(COURIER_DAYS_TABLE, added, {"avg_minutes": mean("minutes", "timed")})
+        tx.create(COURIER_DAYS_TABLE, added.withColumns(derived).schema, COURIER_DAY_KEY)
+    tx.accumulate(COURIER_DAYS_TABLE, added, derived)
 
 
 def add_to_restaurant_kpis(tx: Transaction, orders: DataFrame) -> None:

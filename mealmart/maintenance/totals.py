@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.functions.numbers import order_amounts
+from mealmart.functions.numbers import or_zero, order_amounts
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup
@@ -20,7 +20,7 @@ from mealmart.session import materialize, run_together
 from mealmart.sources.warehouse import Transaction
 
 QUARANTINE_TABLE = "quarantined_lines"
-CHANGES_TABLE = "latest_line_changes"
+SEQUENCES_TABLE = "line_sequences"
 # A line, whether it is an "insert" or a "delete", and the change's place among that line's changes.
 LINE_CHANGE_SCHEMA = ORDER_ITEMS.schema.add("operation", "string").add("sequence", "long")
 
@@ -42,11 +42,6 @@ def _reprice(tx: Transaction, changed: DataFrame, others: DataFrame) -> DataFram
     return sums.select("order_id")
 
 
-def _at_no_charge(lines: DataFrame) -> DataFrame:
-    """Lines that mark their order as changed and add nothing, so an emptied order sums to 0."""
-    return lines.withColumn("line_total", F.lit(0).cast(MONEY))
-
-
 def _stored_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return near(stored.select(*ORDER_ITEMS.key, "line_total"), batch, "order_id")
 
@@ -64,11 +59,16 @@ def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
     ``keys`` has ``order_id``, ``item_id`` or both.
     """
     stored = tx[ORDER_ITEMS.name].select(*ORDER_ITEMS.key)
-    matches = lookup(stored, keys.distinct(), keys.columns, "semi", spread_by=ORDER_ITEMS.key)
+    if "order_id" in keys.columns:
+        stored = near(stored, keys, "order_id")
+    matches = lookup(
+        stored, keys.distinct(), keys.columns, "semi", spread_by=ORDER_ITEMS.key, merge_copies=True
+    )
     deleted = materialize(matches.select(*ORDER_ITEMS.key).distinct())
     tx.delete(ORDER_ITEMS.name, deleted)
     remaining = _stored_near(tx[ORDER_ITEMS.name], deleted).distinct()
-    return _reprice(tx, _at_no_charge(deleted), remaining)
+    # A deleted line marks its order as changed and adds nothing, so an emptied order sums to 0.
+    return _reprice(tx, deleted.withColumn("line_total", F.lit(0).cast(MONEY)), remaining)
 
 
 def _latest_changes(changes: DataFrame) -> DataFrame:
@@ -80,19 +80,25 @@ def _latest_changes(changes: DataFrame) -> DataFrame:
 def apply_line_changes(tx: Transaction, changes: DataFrame) -> DataFrame:
     """Apply inserts and deletes that arrive in any order; return the ids of their orders.
 
-    The feed is the only source of lines for its orders. Each line's latest change is stored,
-    deletes included, so that an insert arriving after its own delete stays without effect.
+    The sequence number of each line's last change is stored, deletes included. A change counts
+    only if its number is higher, so an insert that arrives after its own delete has no effect.
     """
-    if CHANGES_TABLE not in tx:
-        tx.create(CHANGES_TABLE, LINE_CHANGE_SCHEMA, ORDER_ITEMS.key)
-    batch = materialize(changes)
-    tx.rewrite(
-        CHANGES_TABLE,
-        batch.select(*ORDER_ITEMS.key),
-        lambda stored: _latest_changes(stored.unionByName(batch)),
+    key = ORDER_ITEMS.key
+    if SEQUENCES_TABLE not in tx:
+        tx.create(SEQUENCES_TABLE, changes.select(*key, "sequence").schema, key)
+    applied = near(tx[SEQUENCES_TABLE], changes, "order_id").withColumnRenamed("sequence", "last")
+    effective = materialize(
+        _latest_changes(changes).join(applied, key, "left").where("last IS NULL OR sequence > last")
     )
-    surviving = tx[CHANGES_TABLE].where(F.col("operation") == "insert")
-    return _reprice(tx, _at_no_charge(batch), _stored_near(surviving, batch))
+    keys, is_insert = effective.select(*key), F.col("operation") == "insert"
+    unchanged = _stored_near(tx[ORDER_ITEMS.name], keys).distinct().join(keys, key, "anti")
+
+    replacements = {SEQUENCES_TABLE: effective, ORDER_ITEMS.name: effective.where(is_insert)}
+    for name, rows in replacements.items():
+        tx.delete(name, keys)
+        tx.append(name, rows)
+    charge = or_zero(F.when(is_insert, F.col("line_total")), MONEY)
+    return _reprice(tx, effective.withColumn("line_total", charge), unchanged)
 
 
 def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Feature preparation, training and evaluation on the extract or warehouse in ``data_dir``.
 
-A training job returns its predictions and stores its report in the warehouse at ``target``, by
-default a new one in the shared working folder.
+A training job returns its predictions, and stores its report and its model in the warehouse at
+``target``. Without a target only the report is kept, in the shared working folder.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ def _known_deliveries(spark: SparkSession, data_dir: str, *columns) -> DataFrame
 
 
 def _reported(trained: Trained, target: str | None) -> DataFrame:
-    trained.store_report(target or work_folder(trained.report.sparkSession, "report"))
+    spark = trained.report.sparkSession
+    trained.store(target or work_folder(spark, "report"), with_model=target is not None)
     return trained.predictions
 
 

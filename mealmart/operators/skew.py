@@ -42,14 +42,15 @@ def lookup(
     *,
     spread_by: Sequence[str],
     sample_from: DataFrame | None = None,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row per key, however skewed the facts are.
 
     If either side is small this is a plain join, which Spark broadcasts. Otherwise the facts of
     each hot key are spread over all tasks by a hash of ``spread_by``, and only the table's rows
     for those keys are replicated. A hash, unlike a random number, puts a row in the same place
-    when a lost task is run again. Exact copies hash alike, but as both sides now come straight
-    from a shuffle, adaptive execution can split what they pile up.
+    when a lost task is run again. Exact copies hash alike: where they count once anyway, pass
+    ``merge_copies`` to have those of hot keys merged before they are shuffled.
 
     ``how`` is inner, left, semi or anti. Hot keys are sought in the first column of ``on``; where
     ``facts`` is costly to compute, ``sample_from`` names the table that this column came from.
@@ -61,7 +62,10 @@ def lookup(
         return facts.join(table, keys, how)
 
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    is_hot = F.col(keys[0]).isin(hot) | F.col(keys[0]).isNull()
+    key = F.col(keys[0])
+    is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
+    if merge_copies:
+        facts = facts.where(~is_hot).union(facts.where(is_hot).distinct())
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (

@@ -4,25 +4,23 @@ from __future__ import annotations
 
 from graphlib import TopologicalSorter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.analytics.restaurants import rating_tallies, stored_rating
 from mealmart.functions.numbers import or_zero, order_amounts
-from mealmart.functions.text import declared_spelling
 from mealmart.operators.frames import MissingInputError, union_all
 from mealmart.operators.merge import update_rows
-from mealmart.operators.skew import lookup
-from mealmart.quality import checks
+from mealmart.quality import screening
 from mealmart.quality.gate import IntegrityError
+from mealmart.quality.screening import QUARANTINE_KEY, QUARANTINE_TABLE
 from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table
-from mealmart.session import is_small, materialize, run_together
+from mealmart.session import is_small, run_together, short_lived_intermediates
 from mealmart.sources import files
-from mealmart.sources.csv_files import MALFORMED, parse_csv
+from mealmart.sources.csv_files import parse_csv
 from mealmart.sources.tables import create_tables, menus_of
 from mealmart.sources.warehouse import Snapshot, Transaction, Warehouse
 
-QUARANTINE_TABLE = "quarantine"
 REPORT_TABLE = "load_report"
 # Other names under which a table's file may be delivered.
 FILE_ALIASES = {"food_orders": ["orders"]}
@@ -39,59 +37,18 @@ def _find_csv(spark: SparkSession, folder: str, name: str) -> str:
     raise MissingInputError(f"The input table {name} is missing: there is no {folder}/{name}.csv")
 
 
-def _stage(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Parse a table's files once, into distinct records with their number of ``copies``."""
-    records = parse_csv(spark, location, table.schema)
-    return materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
-
-
-def _is_accepted() -> Column:
-    return F.col("reason") == ""
-
-
-def _judge(records: DataFrame, table: Table, loaded: Frames) -> DataFrame:
-    """Add the ``reason`` for rejecting each record, which is empty for a good one.
-
-    Checks across rows run on the few columns they need. Records that share a key and differ are
-    all rejected, since nothing says which of them is right.
-    """
-    keyed = records.where(F.col(MALFORMED).isNull()).dropna(subset=table.key)
-    across_rows = checks.table_violations(
-        {**loaded, table.name: keyed},
-        table,
-        [checks.PRIMARY_KEYS, checks.UNIQUE, checks.FOREIGN_KEYS],
-    )
-    by_key = (
-        union_all(across_rows)
-        .groupBy(*table.key)
-        .agg(F.collect_set(F.concat_ws(":", "check_name", "column_name")).alias("faults"))
-    )
-    own_faults = [
-        F.when(F.expr(rule.broken), f"{rule.check}:{rule.column}")
-        for rule in checks.row_rules(table)
-    ]
-    faults = F.concat_ws(" ", *own_faults, F.sort_array("faults"))
-    reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(faults)
-    judged = lookup(records, by_key, table.key, "left", spread_by=records.columns)
-    return materialize(judged.select(*records.columns, reason.alias("reason")))
-
-
-def _accepted(judged: DataFrame, table: Table) -> DataFrame:
-    spellings = {f.name: declared_spelling(f.name, f.values) for f in table.fields if f.values}
-    return judged.where(_is_accepted()).select(*table.columns).withColumns(spellings)
-
-
-def _judge_parents_first(
-    spark: SparkSession, staged: Frames, layout: dict[str, Table]
-) -> tuple[Frames, Frames]:
+def _judge_parents_first(staged: Frames, layout: dict[str, Table]) -> tuple[Frames, Frames]:
     """Judge each table against its parents' accepted rows, so that rejections cascade."""
     judged, loaded = {}, {}
+
+    def judge(name: str) -> None:
+        judged[name] = screening.judge(staged[name], layout[name], loaded)
+        loaded[name] = screening.accepted(judged[name], layout[name])
+
     order = TopologicalSorter({name: table.parents for name, table in layout.items()})
     order.prepare()
     while ready := order.get_ready():
-        verdicts = run_together(lambda name: _judge(staged[name], layout[name], loaded), ready)
-        for name, verdict in zip(ready, verdicts):
-            judged[name], loaded[name] = verdict, _accepted(verdict, layout[name])
+        run_together(judge, ready)
         order.done(*ready)
     return judged, loaded
 
@@ -111,23 +68,13 @@ def _final_tables(loaded: Frames) -> Frames:
 
 
 def _quarantine(judged: Frames, layout: dict[str, Table]) -> DataFrame:
-    """All rejected records, as JSON or, if they could not be parsed, as they were written."""
-    return union_all(
-        rows.where(~_is_accepted()).select(
-            F.lit(name).alias("table_name"),
-            F.expr(checks.row_key_sql(layout[name])).alias("row_key"),
-            "reason",
-            "copies",
-            F.coalesce(MALFORMED, F.to_json(F.struct(*layout[name].columns))).alias("record"),
-        )
-        for name, rows in judged.items()
-    )
+    return union_all(screening.rejected(judged[name], table) for name, table in layout.items())
 
 
 def _store(tx: Transaction, final: Frames, judged: Frames, layout: dict[str, Table]) -> None:
     def store_table(name: str) -> None:
         if name == QUARANTINE_TABLE:
-            tx.replace(name, _quarantine(judged, layout), ["table_name", "row_key"])
+            tx.replace(name, _quarantine(judged, layout), QUARANTINE_KEY)
             return
         table, rows = NORMALIZED_TABLES[name], final[name]
         if not is_small(judged.get(name, judged["menu_items"])):
@@ -145,8 +92,8 @@ def _report(judged: Frames, stored: Snapshot) -> DataFrame:
             F.lit(name).alias("table_name"),
             rows_read.alias("rows_read"),
             (rows_read - F.count("*")).alias("rows_repeated"),
-            F.count_if(~_is_accepted()).alias("rows_rejected"),
-            F.count_if(_is_accepted()).alias("rows_loaded"),
+            F.count_if(~screening.is_accepted()).alias("rows_rejected"),
+            F.count_if(screening.is_accepted()).alias("rows_loaded"),
         )
         for name, rows in judged.items()
     )
@@ -159,6 +106,7 @@ def _report(judged: Frames, stored: Snapshot) -> DataFrame:
     return counts.join(control_sums, "table_name", "left")
 
 
+@short_lived_intermediates()
 def load_csv_folder(
     spark: SparkSession, folder: str, target: str, strict: bool = False
 ) -> DataFrame:
@@ -172,8 +120,9 @@ def load_csv_folder(
     warehouse = Warehouse(spark, target)
     layout = NORMALIZED_TABLES if files.exists(spark, f"{folder}/menus.csv") else EXTRACT_TABLES
     locations = {name: _find_csv(spark, folder, name) for name in layout}
-    staged = run_together(lambda name: _stage(spark, locations[name], layout[name]), layout)
-    judged, loaded = _judge_parents_first(spark, dict(zip(layout, staged)), layout)
+    parsed = [parse_csv(spark, locations[name], table.schema) for name, table in layout.items()]
+    staged = dict(zip(layout, run_together(screening.stage, parsed)))
+    judged, loaded = _judge_parents_first(staged, layout)
 
     if strict:
         rejected = _quarantine(judged, layout).groupBy("table_name").count()

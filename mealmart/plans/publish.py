@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics import customers, deliveries, restaurants
 from mealmart.operators.frames import union_all
-from mealmart.schema import EXTRACT_TABLES
-from mealmart.session import run_together
-from mealmart.sources.tables import Tables, menus_of, open_tables
+from mealmart.session import run_together, short_lived_intermediates
+from mealmart.sources.tables import Tables, menus_of, open_all, open_tables
 from mealmart.sources.warehouse import Warehouse
 
 Outputs = dict[str, Callable[[], DataFrame]]
@@ -40,8 +39,8 @@ def reports(tables: Tables) -> Outputs:
 
 def create_table_views(tables: Tables) -> None:
     """Create or replace a temporary view for each of the twelve tables."""
-    for name in EXTRACT_TABLES:
-        tables[name].createOrReplaceTempView(name)
+    for name, rows in open_all(tables).items():
+        rows.createOrReplaceTempView(name)
     menus_of(tables["menu_items"]).createOrReplaceTempView("menus")
 
 
@@ -56,14 +55,14 @@ def edition(spark: SparkSession, target: str, as_of: date) -> Warehouse:
     return Warehouse(spark, f"{target}/{as_of.isoformat()}")
 
 
+@short_lived_intermediates()
 def publish(spark: SparkSession, data_dir: str, target: str, as_of: date) -> DataFrame:
     """Write all nine outputs for a date; return the size of each as it was stored.
 
     Inputs are checked before anything is written. Outputs are computed side by side and each is
     committed as soon as it is whole, so a restart computes only those that are still missing.
     """
-    source = open_tables(spark, data_dir)
-    tables = dict(zip(EXTRACT_TABLES, run_together(source.__getitem__, EXTRACT_TABLES)))
+    tables = open_all(open_tables(spark, data_dir))
     outputs = reports(tables) | datasets(tables, as_of)
     warehouse = edition(spark, target, as_of)
     one_writer = threading.Lock()

@@ -10,8 +10,8 @@ from mealmart.functions.numbers import order_amounts
 from mealmart.operators.frames import union_all
 from mealmart.operators.skew import lookup
 from mealmart.quality.checks import in_range
-from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, ORDERS, REVIEWS
-from mealmart.sources.tables import Tables, once
+from mealmart.schema import MONEY_SUM, ORDERS, REVIEWS
+from mealmart.sources.tables import Tables, once, open_all
 
 # A table, its pointer to a parent row, and the columns in which the two rows should agree.
 SHARED_WITH_PARENT = (
@@ -22,7 +22,7 @@ SHARED_WITH_PARENT = (
 
 def row_counts(tables: Tables) -> DataFrame:
     """The rows of each table as stored. Menus are counted from the dishes that name them."""
-    counted = {name: tables[name] for name in EXTRACT_TABLES}
+    counted = open_all(tables)
     counted["menus"] = tables["menu_items"].select("menu_id").distinct()
     return union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
@@ -96,7 +96,8 @@ def ownership_findings(tables: Tables) -> DataFrame:
             )
             for column in shared
         ]
-        compared = lookup(children, parents, pointer, spread_by=table.key).select(
+        paired = lookup(children, parents, pointer, spread_by=table.key, merge_copies=table.resent)
+        compared = paired.select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key[0]).alias("row_id"),
             F.inline(F.array(*comparisons)),

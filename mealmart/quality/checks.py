@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from mealmart.functions.documents import is_json_sql
 from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
+from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup
 from mealmart.schema import EXTRACT_TABLES, Field, Table
 from mealmart.session import run_together
@@ -102,18 +103,23 @@ def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     return _listed(repeated, table, _finding(PRIMARY_KEYS, ",".join(table.key), "count"))
 
 
+def _holders(rows: DataFrame, table: Table, field: Field) -> DataFrame:
+    """Each row's key and its ``value`` of a unique column, in the form in which values compare."""
+    value = fold(field.name) if isinstance(field.type, StringType) else F.col(field.name)
+    return rows.where(f"{field.name} IS NOT NULL").select(*table.key, value.alias("value"))
+
+
 def _clashes(rows: DataFrame, table: Table, field: Field) -> DataFrame:
     """Rows whose unique value a row with a lower key holds too. The detail is the lowest key."""
     (key,) = table.key
-    value = fold(field.name) if isinstance(field.type, StringType) else F.col(field.name)
-    holders = rows.where(f"{field.name} IS NOT NULL").select(key, value.alias("value"))
+    holders = _holders(rows, table, field)
     shared = (
         holders.groupBy("value")
         .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"))
         .where("lowest < highest")
     )
-    later = lookup(holders, shared, "value", spread_by=[key]).where(f"{key} > lowest")
-    return _listed(later, table, _finding(UNIQUE, field.name, "lowest"))
+    sharing = lookup(holders, shared, "value", spread_by=[key], merge_copies=table.resent)
+    return _listed(sharing.where(f"{key} > lowest"), table, _finding(UNIQUE, field.name, "lowest"))
 
 
 def _orphans(rows: DataFrame, table: Table, field: Field, parent: DataFrame) -> DataFrame:
@@ -125,10 +131,25 @@ def _orphans(rows: DataFrame, table: Table, field: Field, parent: DataFrame) ->
         "parent_id",
         "anti",
         spread_by=table.key,
+        merge_copies=table.resent,
     )
     return _listed(orphans, table, _finding(FOREIGN_KEYS, field.name, "parent_id"))
 
 
+def already_taken(rows: DataFrame, table: Table, stored: DataFrame) -> list[DataFrame]:
+    """Violations for new rows whose primary key, or a unique value, a stored row holds."""
+    keys = near(stored.select(*table.key), rows, table.key[0]).distinct()
+    finding = _finding(PRIMARY_KEYS, ",".join(table.key), "NULL")
+    found = [_listed(rows.join(keys, table.key, "semi"), table, finding)]
+    for field in table.fields:
+        if field.unique:
+            claims = _holders(rows, table, field)
+            taken = near(_holders(stored, table, field), claims, "value").select("value").distinct()
+            late = lookup(claims, taken, "value", "semi", spread_by=table.key)
+            found.append(_listed(late, table, _finding(UNIQUE, field.name, "NULL")))
+    return found
+
+
 def table_violations(tables: Tables, table: Table, checks: Collection[str]) -> list[DataFrame]:
     """One table's violations, a frame per scan. Copies of a row may be listed more than once."""
     found = []

@@ -38,11 +38,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first ``key_size`` columns are its primary key."""
+    """A table whose first ``key_size`` columns are its primary key.
+
+    Rows of a ``resent`` table are known to arrive more than once, as exact copies.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key_size: int = 1
+    resent: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -223,6 +227,7 @@ ORDER_ITEMS = Table(
         Field("line_total", MONEY),
     ),
     key_size=2,
+    resent=True,
 )
 
 PAYMENTS = Table(
@@ -235,6 +240,7 @@ PAYMENTS = Table(
         _one_of("status", "paid", "refunded", "pending"),
         _json("transaction_json"),
     ),
+    resent=True,
 )
 
 DELIVERIES = Table(
@@ -263,6 +269,7 @@ REVIEWS = Table(
         _time("created_at", default=NOW),
         _json("sentiment_json"),
     ),
+    resent=True,
 )
 
 ORDER_REQUESTS = Table(
@@ -275,6 +282,7 @@ ORDER_REQUESTS = Table(
         _json("items_json"),
         _time("requested_at"),
     ),
+    resent=True,
 )
 
 

@@ -82,7 +82,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> D
 
 @contextmanager
 def short_lived_intermediates() -> Iterator[None]:
-    """Remove what the block materializes when it ends, so that an endless job leaves no trail."""
+    """Remove what a block or function materializes when it ends. Its result must not need it."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mealmart.operators.frames import MissingInputError, conform, require_columns
 from mealmart.operators.skew import lookup
 from mealmart.schema import (
+    EXTRACT_TABLES,
     INPUT_TABLES,
     MENU_COLUMNS_ON_DISH,
     MENU_ITEMS,
@@ -81,6 +82,11 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return with_menus_joined(snapshot) if "menus" in snapshot else snapshot
 
 
+def open_all(tables: Tables) -> dict[str, DataFrame]:
+    """All of an extract's tables, opened side by side. A missing one is reported at once."""
+    return dict(zip(EXTRACT_TABLES, run_together(tables.__getitem__, EXTRACT_TABLES)))
+
+
 def create_tables(tx: Transaction) -> None:
     """Replace whatever the warehouse holds with the twelve normalized tables, all empty."""
     tx.clear()
@@ -116,6 +122,8 @@ def once(tables: Tables, name: str, *columns: str) -> DataFrame:
 
 
 def rows_for(tables: Tables, name: str, ids: DataFrame, column: str) -> DataFrame:
-    """The rows of a table whose ``column`` is one of the distinct ``ids``."""
-    key = INPUT_TABLES[name].key
-    return lookup(tables[name], ids.select(column), column, "semi", spread_by=key)
+    """The rows whose ``column`` is one of the distinct ``ids``. Some copies may be left out."""
+    table, wanted = INPUT_TABLES[name], ids.select(column)
+    return lookup(
+        tables[name], wanted, column, "semi", spread_by=table.key, merge_copies=table.resent
+    )

@@ -11,7 +11,7 @@ A warehouse has one writer at a time; a writer that was overtaken fails at its c
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -35,6 +35,14 @@ def _new_folder(table_name: str) -> str:
     return f"{table_name}/rows-{uuid.uuid4().hex}"
 
 
+def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
+    """Path and name of each file with one of the distinct keys. Only their columns are read."""
+    on = keys.columns
+    candidates = near(rows.select(*on, "_metadata.file_path", _FILE_NAME), keys, on[0])
+    matches = lookup(candidates, keys, on, "semi", spread_by=["file_name"])
+    return dict(matches.select("file_path", "file_name").distinct().collect())
+
+
 @dataclass
 class StoredTable:
     """``folders`` maps each of a table's data folders to its files that were since rewritten."""
@@ -59,6 +67,7 @@ class Snapshot:
         self.version = version
         self.marks: dict[str, int] = record.get("marks", {})
         self._root = root
+        self._frames: dict[tuple, DataFrame] = {}
         self._tables = {
             name: StoredTable.from_record(table) for name, table in record.get("tables", {}).items()
         }
@@ -94,7 +103,11 @@ class Snapshot:
         return folder if ":/" in folder else f"{self._root}/{folder}"
 
     def _read(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._location, folders))
+        """Opening folders lists all their files, so each set of them is opened only once."""
+        if (opened := (schema.json(), folders)) not in self._frames:
+            locations = map(self._location, folders)
+            self._frames[opened] = self.spark.read.schema(schema).parquet(*locations)
+        return self._frames[opened]
 
 
 class Transaction(Snapshot):
@@ -149,44 +162,25 @@ class Transaction(Snapshot):
     def update(self, name: str, changes: DataFrame, assignments: Mapping[str, Column]) -> None:
         """Apply ``update_rows`` to the rows whose primary key is in ``changes``."""
         key = self._table(name).key
-        self.rewrite(
-            name, changes.select(*key), lambda rows: update_rows(rows, changes, key, assignments)
-        )
+        if (rows := self._take_out(name, changes.select(*key))) is not None:
+            self._put_back(name, update_rows(rows, changes, key, assignments), [changes])
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows that equal one of the distinct ``keys`` in all of its columns."""
+        key = self._table(name).key
+        if (rows := self._take_out(name, keys)) is not None:
+            kept = lookup(rows, keys, keys.columns, "anti", spread_by=key, merge_copies=True)
+            self._put_back(name, kept, [keys])
 
     def accumulate(
         self, name: str, increments: DataFrame, derived: Mapping[str, Column] | None = None
     ) -> None:
         """Upsert by adding ``increments`` to the stored tallies, then recompute ``derived``."""
         key = self._table(name).key
-        self.rewrite(
-            name,
-            increments.select(*key),
-            lambda rows: add_tallies(rows, increments, key).withColumns(dict(derived or {})),
-        )
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal one of the distinct ``keys`` in all of its columns."""
-        own_key = self._table(name).key
-        self.rewrite(
-            name, keys, lambda rows: lookup(rows, keys, keys.columns, "anti", spread_by=own_key)
-        )
-
-    def rewrite(self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of ``keys`` with ``edit`` of all their rows.
-
-        The rest of a large table stays where it is, and the new files are cut by key range so
-        that the next batch again touches few of them. A small table is rewritten whole.
-        """
-        table, rows = self._table(name), self[name]
-        if table.folders and not is_small(rows):
-            touched = self._files_holding(rows, keys)
-            self._retire(table, touched)
-            edited = edit(rows.where(F.col(_FILE_NAME).isin(list(touched.values()))))
-        else:
-            table.folders = {}
-            edited = edit(rows)
-        stays_small = is_small(rows) and is_small(keys)
-        self.append(name, edited if stays_small else edited.repartitionByRange(*table.key))
+        rows = self._take_out(name, increments.select(*key))
+        parts = [increments] if rows is None else [increments, rows]
+        tallies = increments if rows is None else add_tallies(rows, increments, key)
+        self._put_back(name, tallies.withColumns(dict(derived or {})), parts)
 
     def compact(self) -> None:
         """Merge the smaller half of the folders of each table that has too many to list quickly."""
@@ -198,22 +192,34 @@ class Transaction(Snapshot):
             rows = self._current(table.schema, {f: table.folders.pop(f) for f in smallest})
             self.append(name, rows.repartitionByRange(*table.key))
 
-    def _retire(self, table: StoredTable, touched: dict[str, str]) -> None:
-        """Take files out of a table, and with them any folder that has no other files left."""
+    def _take_out(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """Drop the files that hold any of ``keys`` from a table and return all their rows, if any.
+
+        The rest of a large table stays where it is. A small table is not worth searching.
+        """
+        table, rows = self._table(name), self[name]
+        if not table.folders:
+            return None
+        if is_small(rows):
+            table.folders = {}
+            return rows
+
+        touched = _files_holding(rows, keys)
         for folder, rewritten in list(table.folders.items()):
             segment = f"/{folder.rpartition('/')[2]}/"
             names = [file for path, file in touched.items() if segment in f"{unquote(path)}/"]
             rewritten.extend(names)
             if names and len(rewritten) == len(self._read(table.schema, folder).inputFiles()):
                 del table.folders[folder]
+        return rows.where(F.col(_FILE_NAME).isin(list(touched.values()))) if touched else None
 
-    @staticmethod
-    def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
-        """Path and name of each file with a match. Only the key columns are read."""
-        located = rows.select(*keys.columns, "_metadata.file_path", _FILE_NAME)
-        candidates = near(located, keys, keys.columns[0])
-        matches = lookup(candidates, keys.distinct(), keys.columns, "semi", spread_by=["file_name"])
-        return dict(matches.select("file_path", "file_name").distinct().collect())
+    def _put_back(self, name: str, rows: DataFrame, inputs: list[DataFrame]) -> None:
+        """Append edited rows. If a large input made Spark shuffle them, cut them by key range.
+
+        That way the next batch again finds its keys in few files.
+        """
+        shuffled = not all(map(is_small, inputs))
+        self.append(name, rows.repartitionByRange(*self._table(name).key) if shuffled else rows)
 
 
 class Warehouse:
@@ -252,6 +258,8 @@ class Warehouse:
 
         Ask only while no writer is running, as its uncommitted folders look unused too.
         """
+        if keep_versions < 1:
+            raise ValueError("At least the latest version must be kept.")
         latest = self._log.latest_version()
         kept = range(max(1, latest - keep_versions + 1), latest + 1)
         used = set().union(*(self.snapshot(version).folders() for version in kept))

@@ -33,10 +33,12 @@ def stream_order_totals(spark: SparkSession, data_dir: str, target: str | None =
 
 def follow_line_changes(changes: DataFrame, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep order amounts current from a stream of line inserts and deletes; return them all."""
-    warehouse = warehouse_over_extract(changes.sparkSession, data_dir, target, ["food_orders"])
+    warehouse = warehouse_over_extract(
+        changes.sparkSession, data_dir, target, ["food_orders"], empty=["order_items"]
+    )
     follow(changes, warehouse, "line_changes", totals.apply_line_changes).awaitTermination()
     stored = warehouse.snapshot()
-    return totals.amounts_report(stored["food_orders"], stored[totals.CHANGES_TABLE])
+    return totals.amounts_report(stored["food_orders"], stored[totals.SEQUENCES_TABLE])
 
 
 def stream_validated_lines(

@@ -8,8 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from mealmart.maintenance import edits, placement, queries, ratings, summaries, totals
+from mealmart.maintenance import edits, inserts, placement, queries, ratings, summaries, totals
 from mealmart.quality import audits, checks
+from mealmart.quality.screening import QUARANTINE_TABLE
 from mealmart.schema import EXTRACT_TABLES
 from mealmart.sources.tables import open_tables, warehouse_over_extract
 from tests.support import (
@@ -125,6 +126,42 @@ def test_totals_follow_inserts_and_deletes_in_any_batching(spark, make_warehouse
     }
 
 
+def test_a_checked_insert_fills_defaults_and_respects_stored_values(
+    spark, make_warehouse, either_size
+):
+    # The accounts are made up for the test.
+    warehouse = make_warehouse(users=[{"user_id": 5, "email": "zoë@example.org"}])
+    accounts = [
+        (1, "Ada", "ZOE@example.org", "customer"),
+        (5, "Bo", "bo@example.org", "customer"),
+        (6, "Cy", "cy@example.org", "chef"),
+        (7, "Di", "di@example.org", "COURIER"),
+        (7, "Di", "di@example.org", "COURIER"),
+    ]
+    batch = frame(spark, "user_id long, full_name string, email string, role string", accounts)
+    now = datetime(2025, 7, 1, 9)
+    with warehouse.transaction() as tx:
+        inserts.insert_rows(tx, "users", batch, now)
+    stored = warehouse.snapshot()
+    assert by_key(stored["users"], "user_id", "role", "created_at") == {
+        5: ("customer", datetime.fromisoformat(NOON)),
+        7: ("courier", now),
+    }
+    assert by_key(stored[QUARANTINE_TABLE], "row_key", "reason") == {
+        "1": "check_unique:email",
+        "5": "check_primary_keys:user_id",
+        "6": "check_enums:role",
+    }
+
+
+def test_only_the_accepted_lines_of_a_checked_insert_reach_the_totals(spark, make_warehouse):
+    warehouse = make_warehouse(food_orders=[{}])
+    lines = rows_of(spark, "order_items", [{"line_total": 10}, {"line_total": 99}])
+    with warehouse.transaction() as tx:
+        inserts.insert_rows(tx, "order_items", lines)
+    assert values(warehouse.snapshot()["food_orders"], "subtotal") == [10]
+
+
 def test_deleting_orders_cascades_unless_they_are_held(spark, make_warehouse):
     warehouse = make_warehouse(
         food_orders=[{}] * 4,

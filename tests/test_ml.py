@@ -155,9 +155,12 @@ def test_churn_with_a_single_class(spark):
 def test_churn_is_recognised_in_held_out_customers(spark, medium_extract, tmp_path):
     predictions = queries.churn_model(spark, medium_extract, str(tmp_path))
     actual, predicted = np.array(values(predictions.where("is_test"), "inactive", "predicted")).T
-    report = by_key(open_tables(spark, str(tmp_path))[REPORT_TABLE], "label", "f1")
-    assert report["accuracy"] == pytest.approx((actual == predicted).mean())
-    assert report["accuracy"] >= 0.95
+    report = by_key(open_tables(spark, str(tmp_path))[REPORT_TABLE], "label", "f1", "model_dir")
+    accuracy, model_dir = report["accuracy"]
+    assert accuracy == pytest.approx((actual == predicted).mean())
+    assert accuracy >= 0.95
+    newcomers = frame(spark, CUSTOMERS, [(1, 1, 30, None), (2, 9, 30, None)]).drop("inactive")
+    assert values(PipelineModel.load(model_dir).transform(newcomers), "prediction") == [1, 0]
 
 
 def test_the_duration_forest_beats_the_mean_on_held_out_rows(spark, medium_extract, tmp_path):

@@ -36,6 +36,14 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, large_tables, how):
     assert Counter(salted.collect()) == Counter(facts.join(table, "key", how).collect())
 
 
+def test_merging_copies_loses_no_distinct_row(skewed, large_tables):
+    facts, table = skewed
+    merged = lookup(facts.union(facts), table, "key", "left", spread_by=["id"], merge_copies=True)
+    copies = Counter(merged.collect())
+    assert set(copies) == set(facts.join(table, "key", "left").collect())
+    assert {count for row, count in copies.items() if row.key == 7} == {1}
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, large_tables):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -12,11 +12,12 @@ from mealmart.analytics.queries import restaurant_kpi_dataset
 from mealmart.equivalent_sql import equivalent_sql
 from mealmart.operators.frames import MissingInputError
 from mealmart.plans import queries
-from mealmart.plans.load import QUARANTINE_TABLE, load_csv_folder
+from mealmart.plans.load import load_csv_folder
 from mealmart.plans.publish import edition
 from mealmart.policy import REPORTING_DATE
 from mealmart.quality import checks
 from mealmart.quality.gate import IntegrityError
+from mealmart.quality.screening import QUARANTINE_TABLE
 from mealmart.schema import EXTRACT_TABLES
 from mealmart.sources.csv_files import write_csv
 from mealmart.sources.tables import open_tables

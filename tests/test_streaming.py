@@ -99,6 +99,8 @@ def test_a_delete_wins_even_if_it_arrives_first(spark, tmp_path, target, large_t
         result = queries.follow_line_changes(feed, data, target)
     expected = {1: (5, True), 2: (0, True), 3: (4, True), 4: (1, False)}
     assert by_key(result, "order_id", "subtotal", "touched") == expected
+    lines = open_tables(spark, target)["order_items"]
+    assert by_key(lines, "order_id", "item_id", "line_total") == {1: (2, 5), 3: (1, 4), 9: (1, 1)}
 
 
 def test_retried_requests_keep_their_ids_and_new_ones_continue(spark, tmp_path, target):
