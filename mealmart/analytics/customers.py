@@ -20,9 +20,9 @@ from mealmart.functions.numbers import flag, mean, or_zero, percent, share
 from mealmart.functions.text import declared_spelling, fold, is_one_of
 from mealmart.functions.times import days_since, is_recent
 from mealmart.operators.frames import fill_numeric_nulls
-from mealmart.operators.skew import lookup
+from mealmart.operators.skew import distinct_by, lookup
 from mealmart.policy import ACTIVE_DAYS, HIGH_ACTIVITY_ORDERS, MEDIUM_ACTIVITY_ORDERS
-from mealmart.schema import CUSTOMERS, MONEY_SUM
+from mealmart.schema import CUSTOMERS, MONEY_SUM, ORDER_ITEMS
 from mealmart.session import materialize
 from mealmart.sources.tables import Tables, once, rows_for
 
@@ -88,7 +88,7 @@ def _activity_class(without_orders: str) -> Column:
 def _payment_methods(payments: DataFrame) -> DataFrame:
     """Each payment once, with the method that its transaction record names."""
     named = with_member_text(payments.drop("method"), "transaction_json", "method", "method")
-    return named.select("payment_id", "order_id", "method").distinct()
+    return distinct_by(named.select("payment_id", "order_id", "method"), "order_id")
 
 
 def _full_history(tables: Tables) -> DataFrame:
@@ -216,14 +216,14 @@ def retention_by_loyalty_tier(tables: Tables, as_of: date) -> DataFrame:
 
 def spice_ranking(tables: Tables, limit: int = 20) -> DataFrame:
     """The strongest habits among customers' most ordered spice levels, counted in order lines."""
-    lines = once(tables, "order_items")
-    for table, key in (
-        (spice_levels(tables["menu_items"]), "item_id"),
-        (tables["food_orders"].select("order_id", "customer_id"), "order_id"),
-    ):
-        lines = lookup(
-            lines, table, key, spread_by=["order_id", "item_id"], sample_from=tables["order_items"]
-        )
+    key = ORDER_ITEMS.key
+    charged = tables["order_items"].select(*key)
+    levels = spice_levels(tables["menu_items"])
+    spiced = lookup(charged, levels, "item_id", spread_by=key, merge_copies=True)
+    buyers = tables["food_orders"].select("order_id", "customer_id")
+    # Joining by order brings a line's copies together, so dropping them here needs no shuffle.
+    lines = lookup(spiced, buyers, "order_id", spread_by=key, sample_from=charged).distinct()
+
     most_ordered_first = Window.partitionBy("customer_id").orderBy(F.desc("times_ordered"))
     strongest_first = [F.desc("times_ordered"), "customer_id", F.asc_nulls_last("top_spice_level")]
     habits = (
@@ -317,7 +317,7 @@ def top_spenders_per_city(tables: Tables, places: int = 10) -> DataFrame:
         .withColumn("city_spend_rank", _city_spend_rank())
         .where(F.col("city_spend_rank") <= places)
     )
-    ranked = lookup(spenders, top_amounts, ["total_spent", "city_key"], spread_by=["customer_id"])
+    ranked = lookup(spenders, top_amounts, ["city_key", "total_spent"], spread_by=["customer_id"])
     return ranked.select(
         "customer_id",
         "city",

@@ -13,10 +13,11 @@ from mealmart.functions.numbers import flag, mean, percent, quotient, share
 from mealmart.functions.text import clean_label, is_one_of
 from mealmart.functions.times import is_recent, minutes_between, time_slot
 from mealmart.operators.frames import fill_numeric_nulls, require_columns
+from mealmart.operators.merge import within_range_of
 from mealmart.operators.skew import lookup
 from mealmart.policy import RECENT_DAYS
 from mealmart.schema import MONEY_SUM
-from mealmart.session import materialize
+from mealmart.session import is_small, materialize
 from mealmart.sources.tables import Tables
 
 BASELINE_COLUMNS = [
@@ -122,8 +123,11 @@ def performance_dataset(tables: Tables, as_of: date, *extra_columns: str) -> Dat
     A recent delivery is part of its own baseline; ``rolling_baselines`` has ones that are safe
     for prediction. ``extra_columns`` may ask for ``order_time``.
     """
-    ordered = _with_orders(tables)
-    recent = ordered.where(is_recent("order_time", as_of, RECENT_DAYS))
+    ordered, lately = _with_orders(tables), is_recent("order_time", as_of, RECENT_DAYS)
+    recent = ordered.where(lately)
+    if not is_small(tables["deliveries"]):
+        # Deliveries have no order time to filter on, but recent orders span a narrow range of ids.
+        recent = recent.where(within_range_of(tables["food_orders"].where(lately), "order_id"))
     # With both keys filtered alike, the two roll-ups below share one join and one shuffle.
     attributed = recent.where(F.col("restaurant_id").isNotNull() & F.col("courier_id").isNotNull())
     pairs = tally(attributed, "restaurant_id", "courier_id")

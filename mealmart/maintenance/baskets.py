@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.documents import elements, member_integer, with_document
+from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup
 from mealmart.schema import MONEY_SUM
+from mealmart.session import is_small, materialize
 
 
 def basket_entries(requests: DataFrame) -> DataFrame:
@@ -28,6 +30,10 @@ def basket_entries(requests: DataFrame) -> DataFrame:
 def price_entries(entries: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Entries at their dishes' list prices. Unknown dishes drop out; quantities are not judged."""
     prices = menu_items.select("item_id", F.col("price").alias("unit_price"))
+    if not is_small(prices):
+        # The join with a large menu looks at the entries first; their JSON is parsed only once.
+        entries = materialize(entries)
+        prices = near(prices, entries, "item_id")
     return lookup(entries, prices, "item_id", spread_by=["request_id", "entry_no"]).select(
         *entries.columns,
         "unit_price",

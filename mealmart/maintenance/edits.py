@@ -26,7 +26,7 @@ def add_missing_profiles(tx: Transaction) -> DataFrame:
     """Give every customer account without a profile the default one; return the new rows."""
     accounts = tx["users"].where(is_one_of("role", "customer"))
     ids = accounts.select(F.col("user_id").alias("customer_id"))
-    return tx.append(CUSTOMERS.name, with_defaults(tx.unseen(CUSTOMERS.name, ids), CUSTOMERS))
+    return tx.append(CUSTOMERS.name, with_defaults(tx.unseen(ids, CUSTOMERS.name), CUSTOMERS))
 
 
 def close_delivered_orders(tx: Transaction) -> DataFrame:

@@ -19,11 +19,9 @@ WITH_EFFECTS = {ORDER_ITEMS.name: insert_lines, REVIEWS.name: insert_reviews}
 
 def _parents_near(tx: Transaction, table: Table, batch: DataFrame) -> dict[str, DataFrame]:
     parents = {}
-    for field in table.fields:
-        if field.parent:
-            (key,) = NORMALIZED_TABLES[field.parent].key
-            wanted = batch.select(field.name).toDF(key)
-            parents[field.parent] = near(tx[field.parent].select(key), wanted, key)
+    for column, parent in table.pointers.items():
+        (key,) = NORMALIZED_TABLES[parent].key
+        parents[parent] = near(tx[parent].select(key), batch.select(column).toDF(key), key)
     return parents
 
 

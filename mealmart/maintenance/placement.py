@@ -11,9 +11,8 @@ from pyspark.sql import types as T
 from mealmart.functions.numbers import tax_on
 from mealmart.maintenance.baskets import basket_entries, price_entries
 from mealmart.operators.frames import conform
-from mealmart.operators.merge import with_defaults
+from mealmart.operators.merge import with_defaults, with_parents_known
 from mealmart.operators.ranking import with_row_number
-from mealmart.operators.skew import lookup
 from mealmart.policy import DELIVERY_FEE, ORDER_ID_BASE, PAYMENT_ID_BASE
 from mealmart.schema import MONEY, MONEY_SUM, ORDER_ITEMS, ORDER_REQUESTS, ORDERS, PAYMENTS, Table
 from mealmart.session import materialize, run_together, short_lived_intermediates
@@ -60,28 +59,20 @@ def judge_requests(requests: DataFrame, lines: DataFrame, tables: Tables) -> Dat
             F.sum("subtotal").try_cast(MONEY_SUM).alias("subtotal"),
         )
     )
-    judged = requests.join(baskets, "request_id", "left")
-
-    is_unknown = F.lit(False)
-    for field in ORDER_REQUESTS.fields:
-        if field.parent:
-            known = tables[field.parent].select(field.name, F.lit(True).alias(f"in_{field.parent}"))
-            judged = lookup(
-                judged, known, field.name, "left", spread_by=["request_id"], sample_from=requests
-            )
-            is_unknown |= F.col(f"in_{field.parent}").isNull()
-
+    checked = with_parents_known(requests, ORDER_REQUESTS, tables)
+    all_known = F.least(*[f"known_{column}" for column in ORDER_REQUESTS.pointers])
     tax, fee = tax_on("subtotal"), F.lit(DELIVERY_FEE)
     total = F.col("subtotal") + tax + fee
     outcome = (
-        F.when(is_unknown, "unknown_reference")
+        F.when(~all_known, "unknown_reference")
         .when(F.col("mentions").isNull(), "no_items")
         .when(F.col("least_qty") < ORDER_ITEMS.field("quantity").minimum, "bad_quantity")
         .when(F.col("mentions") > 1, "repeated_item")
         .when(total.between(0, LARGEST_TOTAL), "placed")
         .otherwise("bad_total")
     )
-    priced = judged.withColumns({"tax": tax, "delivery_fee": fee, "total": total})
+    amounts = {"tax": tax, "delivery_fee": fee, "total": total}
+    priced = checked.join(baskets, "request_id", "left").withColumns(amounts)
     return priced.select(*requests.columns, outcome.alias("outcome"), *AMOUNT_COLUMNS)
 
 
@@ -147,7 +138,7 @@ def place_orders(tx: Transaction, requests: DataFrame) -> None:
         tx.create(OUTCOMES_TABLE, OUTCOMES_SCHEMA, ORDER_REQUESTS.key)
         tx.create(REJECTED_TABLE, REJECTED_SCHEMA, ORDER_REQUESTS.key)
 
-    fresh = materialize(tx.unseen(OUTCOMES_TABLE, requests))
+    fresh = materialize(tx.unseen(requests, OUTCOMES_TABLE))
     lines = materialize(price_entries(basket_entries(fresh), tx["menu_items"]))
     judged = materialize(judge_requests(fresh, lines, tx))
     rejected = judged.where(F.col("outcome") != "placed").drop(*AMOUNT_COLUMNS)

@@ -55,7 +55,7 @@ def place_orders(spark: SparkSession, data_dir: str, target: str | None = None)
 def pending_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that ``place_orders`` would create, without storing anything."""
     tables = open_tables(spark, data_dir)
-    requests = tables["order_requests"].distinct()
+    requests = materialize(tables["order_requests"].distinct())
     lines = baskets.price_entries(baskets.basket_entries(requests), tables["menu_items"])
     judged = placement.judge_requests(requests.drop("items_json"), lines, tables)
     placed = placement.number_placed(
@@ -98,7 +98,7 @@ def restaurant_rating_after_insert(
     warehouse = warehouse_over_extract(spark, data_dir, target, ["restaurants"], empty=["reviews"])
     with warehouse.transaction() as tx:
         if tx.claim("review_history"):
-            tx.append("reviews", tx.unseen("reviews", ratings.acceptable(reviews.where(~in_batch))))
+            tx.append("reviews", tx.unseen(ratings.acceptable(reviews.where(~in_batch)), "reviews"))
     with warehouse.transaction() as tx:
         added = ratings.insert_reviews(tx, reviews.where(in_batch))
     return ratings.ratings_report(warehouse.snapshot()["restaurants"], added, "new_reviews")

@@ -36,7 +36,7 @@ def insert_reviews(tx: Transaction, reviews: DataFrame) -> DataFrame:
     """
     if TALLIES_TABLE not in tx:
         tx.replace(TALLIES_TABLE, _tallies_of_stored(tx[REVIEWS.name]), RESTAURANTS.key)
-    inserted = tx.append(REVIEWS.name, tx.unseen(REVIEWS.name, acceptable(reviews)))
+    inserted = tx.append(REVIEWS.name, tx.unseen(acceptable(reviews), REVIEWS.name))
     added = materialize(rating_tallies(inserted))
     tx.accumulate(TALLIES_TABLE, added)
 

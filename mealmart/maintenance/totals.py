@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.numbers import or_zero, order_amounts
 from mealmart.operators.frames import union_all
-from mealmart.operators.merge import near
+from mealmart.operators.merge import near, with_parents_known
 from mealmart.operators.skew import lookup
 from mealmart.quality.checks import in_range
 from mealmart.schema import MONEY, ORDER_ITEMS, ORDERS
@@ -28,8 +28,8 @@ LINE_CHANGE_SCHEMA = ORDER_ITEMS.schema.add("operation", "string").add("sequence
 def _reprice(tx: Transaction, changed: DataFrame, others: DataFrame) -> DataFrame:
     """Reset each order with a ``changed`` line to the sum of its lines in both frames."""
     marked = [
-        lines.select("order_id", "line_total", F.lit(lines is changed).alias("touched"))
-        for lines in (changed, others)
+        lines.select("order_id", "line_total", F.lit(touched).alias("touched"))
+        for lines, touched in ((changed, True), (others, False))
     ]
     sums = materialize(
         union_all(marked)
@@ -49,7 +49,7 @@ def _stored_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def insert_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """Store the lines that are not stored yet; return the ids of the orders they belong to."""
     earlier = tx[ORDER_ITEMS.name]
-    inserted = tx.append(ORDER_ITEMS.name, tx.unseen(ORDER_ITEMS.name, lines))
+    inserted = tx.append(ORDER_ITEMS.name, tx.unseen(lines, ORDER_ITEMS.name))
     return _reprice(tx, inserted, _stored_near(earlier, inserted).distinct())
 
 
@@ -108,26 +108,19 @@ def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """
     if QUARANTINE_TABLE not in tx:
         tx.create(QUARANTINE_TABLE, ORDER_ITEMS.schema.add("outcome", "string"), ORDER_ITEMS.key)
-    fresh = materialize(tx.unseen(ORDER_ITEMS.name, lines))
-
-    judged = tx.unseen(QUARANTINE_TABLE, fresh)
-    for key in ORDER_ITEMS.key:
-        parents = near(tx[ORDER_ITEMS.field(key).parent].select(key), fresh, key)
-        known = parents.withColumn(f"known_{key}", F.lit(True))
-        judged = lookup(judged, known, key, "left", spread_by=ORDER_ITEMS.key, sample_from=fresh)
+    fresh = materialize(tx.unseen(lines, ORDER_ITEMS.name, QUARANTINE_TABLE))
     outcome = (
-        F.when(F.col("known_order_id").isNull(), "unknown_order")
-        .when(F.col("known_item_id").isNull(), "unknown_item")
+        F.when(~F.col("known_order_id"), "unknown_order")
+        .when(~F.col("known_item_id"), "unknown_item")
         .when(in_range(ORDER_ITEMS.field("quantity")), "accepted")
         .otherwise("bad_quantity")
     )
-    judged = materialize(judged.select(*ORDER_ITEMS.columns, outcome.alias("outcome")))
+    checked = with_parents_known(fresh, ORDER_ITEMS, tx)
+    judged = materialize(checked.select(*ORDER_ITEMS.columns, outcome.alias("outcome")))
 
     is_accepted = F.col("outcome") == "accepted"
     parts = {ORDER_ITEMS.name: is_accepted, QUARANTINE_TABLE: ~is_accepted}
-    accepted, _ = run_together(
-        lambda name: tx.append(name, judged.where(parts[name])), parts
-    )
+    accepted, _ = run_together(lambda name: tx.append(name, judged.where(parts[name])), parts)
     return accepted
 
 

@@ -1 +1 @@
-"""DataFrame operations that the jobs share and that know nothing about particular tables."""
+"""DataFrame operations that the jobs share and that are not tied to any one table."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.operators.frames import conform, require_columns
+from mealmart.operators.skew import lookup
 from mealmart.schema import NOW, Table
 from mealmart.session import is_small
 
@@ -54,6 +55,12 @@ def with_defaults(rows: DataFrame, table: Table, now: datetime | None = None) ->
     return conform(rows.withColumns(defaults), table.schema)
 
 
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """Whether ``column`` lies between the batch's least and greatest value of it."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))
+
+
 def near(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """Cut a large table down to about the rows that share ``column`` with a batch.
 
@@ -63,6 +70,18 @@ def near(rows: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     if is_small(rows):
         return rows
     keys = batch.select(column)
-    least, greatest = keys.agg(F.min(column), F.max(column)).first()
-    in_range = rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    in_range = rows.where(within_range_of(keys, column))
     return in_range.join(keys.distinct(), column, "semi") if is_small(keys) else in_range
+
+
+def with_parents_known(
+    batch: DataFrame, table: Table, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add ``known_<column>`` for each of the table's pointers: whether its parent row exists."""
+    rows = batch
+    for column, parent in table.pointers.items():
+        known = f"known_{column}"
+        ids = near(parents[parent].select(column), batch, column).withColumn(known, F.lit(True))
+        rows = lookup(rows, ids, column, "left", spread_by=table.key, sample_from=batch)
+        rows = rows.withColumn(known, F.col(known).isNotNull())
+    return rows

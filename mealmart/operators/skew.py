@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of a table."""
+"""Joins and deduplication that stay balanced when a few keys hold much of a table."""
 
 from __future__ import annotations
 
@@ -34,6 +34,16 @@ def hot_keys(rows: DataFrame, column: str) -> list:
     return [row[column] for row in heaviest[1:] if row["rows"] > threshold]
 
 
+def distinct_by(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct rows, for a caller that goes on to group or join by ``column``.
+
+    Copies agree in that column, so one shuffle by it serves both steps. If a value is hot, the
+    rows are instead merged where they are read and shuffled by all their columns.
+    """
+    is_even = is_small(rows.select(column)) or not hot_keys(rows, column)
+    return (rows.repartition(column) if is_even else rows).distinct()
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -52,17 +62,17 @@ def lookup(
     when a lost task is run again. Exact copies hash alike: where they count once anyway, pass
     ``merge_copies`` to have those of hot keys merged before they are shuffled.
 
-    ``how`` is inner, left, semi or anti. Hot keys are sought in the first column of ``on``; where
-    ``facts`` is costly to compute, ``sample_from`` names the table that this column came from.
+    ``how`` is inner, left, semi or anti. Where ``facts`` is costly to compute, ``sample_from``
+    names the table that its keys came from, and hot keys are sought there.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sampled = (facts if sample_from is None else sample_from).select(keys[0])
-    hot = [] if is_small(sampled) or is_small(table) else hot_keys(sampled, keys[0])
+    key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    sampled = (facts if sample_from is None else sample_from).select(key.alias("key"))
+    hot = [] if is_small(sampled) or is_small(table) else hot_keys(sampled, "key")
     if not hot:
         return facts.join(table, keys, how)
 
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    key = F.col(keys[0])
     is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
     if merge_copies:
         facts = facts.where(~is_hot).union(facts.where(is_hot).distinct())

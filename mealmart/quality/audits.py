@@ -11,7 +11,7 @@ from mealmart.operators.frames import union_all
 from mealmart.operators.skew import lookup
 from mealmart.quality.checks import in_range
 from mealmart.schema import MONEY_SUM, ORDERS, REVIEWS
-from mealmart.sources.tables import Tables, once, open_all
+from mealmart.sources.tables import Tables, once, once_by_order, open_all
 
 # A table, its pointer to a parent row, and the columns in which the two rows should agree.
 SHARED_WITH_PARENT = (
@@ -38,7 +38,7 @@ def latest_totals(orders: DataFrame, limit: int = 5) -> DataFrame:
 def totals_drift(tables: Tables) -> DataFrame:
     """Orders with lines whose stored subtotal, tax or total is not what the lines give."""
     line_sums = (
-        once(tables, "order_items", "line_total")
+        once_by_order(tables, "order_items", "line_total")
         .groupBy("order_id")
         .agg(F.sum("line_total").alias("line_sum"))
     )
@@ -109,7 +109,7 @@ def ownership_findings(tables: Tables) -> DataFrame:
 def payment_findings(tables: Tables) -> DataFrame:
     """Every order id that does not have exactly one order and one payment of the same amount."""
     paid = (
-        once(tables, "payments", "order_id", "amount")
+        once_by_order(tables, "payments", "order_id", "amount")
         .groupBy("order_id")
         .agg(F.count("*").alias("payments"), F.sum("amount").cast(MONEY_SUM).alias("paid_amount"))
     )

@@ -56,9 +56,14 @@ class Table:
     def key(self) -> list[str]:
         return self.columns[: self.key_size]
 
+    @property
+    def pointers(self) -> dict[str, str]:
+        """Each foreign key column, with the table that it points to."""
+        return {field.name: field.parent for field in self.fields if field.parent}
+
     @property
     def parents(self) -> set[str]:
-        return {field.parent for field in self.fields if field.parent}
+        return set(self.pointers.values())
 
     @property
     def schema(self) -> T.StructType:

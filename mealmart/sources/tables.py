@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.operators.frames import MissingInputError, conform, require_columns
-from mealmart.operators.skew import lookup
+from mealmart.operators.skew import distinct_by, lookup
 from mealmart.schema import (
     EXTRACT_TABLES,
     INPUT_TABLES,
@@ -121,6 +121,11 @@ def once(tables: Tables, name: str, *columns: str) -> DataFrame:
     return tables[name].select(*INPUT_TABLES[name].key, *columns).distinct()
 
 
+def once_by_order(tables: Tables, name: str, *columns: str) -> DataFrame:
+    """Like ``once``, for a caller that goes on to group or join by ``order_id``."""
+    return distinct_by(tables[name].select(*INPUT_TABLES[name].key, *columns), "order_id")
+
+
 def rows_for(tables: Tables, name: str, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` is one of the distinct ``ids``. Some copies may be left out."""
     table, wanted = INPUT_TABLES[name], ids.select(column)

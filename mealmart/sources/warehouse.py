@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmart.operators.frames import MissingInputError, conform, empty
+from mealmart.operators.frames import MissingInputError, conform, empty, union_all
 from mealmart.operators.merge import add_tallies, near, update_rows
 from mealmart.operators.skew import lookup
 from mealmart.session import apply_defaults, is_small
@@ -39,7 +39,7 @@ def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
     """Path and name of each file with one of the distinct keys. Only their columns are read."""
     on = keys.columns
     candidates = near(rows.select(*on, "_metadata.file_path", _FILE_NAME), keys, on[0])
-    matches = lookup(candidates, keys, on, "semi", spread_by=["file_name"])
+    matches = lookup(candidates, keys, on, "semi", spread_by=["file_name"], merge_copies=True)
     return dict(matches.select("file_path", "file_name").distinct().collect())
 
 
@@ -153,10 +153,10 @@ class Transaction(Snapshot):
         table.folders[folder] = []
         return self._read(table.schema, folder)
 
-    def unseen(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table does not hold yet, exact copies once."""
-        key = self._table(name).key
-        stored = near(self[name].select(*key), rows, key[0])
+    def unseen(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The rows, exact copies once, whose key none of these like-keyed tables holds yet."""
+        key = self._table(names[0]).key
+        stored = near(union_all(self[name].select(*key) for name in names), rows, key[0])
         return rows.dropDuplicates(key).join(stored.distinct(), key, "anti")
 
     def update(self, name: str, changes: DataFrame, assignments: Mapping[str, Column]) -> None:

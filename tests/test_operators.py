@@ -12,8 +12,9 @@ from mealmart.operators.frames import MissingInputError, fill_numeric_nulls
 from mealmart.operators.histogram import histogram
 from mealmart.operators.merge import near, update_rows, with_defaults
 from mealmart.operators.ranking import exact_median, with_rank, with_row_number
-from mealmart.operators.skew import hot_keys, lookup
+from mealmart.operators.skew import distinct_by, hot_keys, lookup
 from mealmart.schema import CUSTOMERS, MENUS
+from mealmart.session import materialize
 from tests.support import by_key, frame, values
 
 
@@ -36,6 +37,19 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, large_tables, how):
     assert Counter(salted.collect()) == Counter(facts.join(table, "key", how).collect())
 
 
+def test_only_whole_composite_keys_are_salted(spark, skewed, large_tables, capsys):
+    facts, _ = skewed
+    lookup(facts, facts.withColumn("x", F.lit(1)), ["key", "id"], spread_by=["id"]).explain()
+    assert "explode" not in capsys.readouterr().out
+
+    pairs = facts.withColumn("half", F.col("id") % 2)
+    table = pairs.groupBy("key", "half").count()
+    salted = lookup(pairs, table, ["key", "half"], "left", spread_by=["id"])
+    salted.explain()
+    assert "explode" in capsys.readouterr().out
+    assert Counter(values(salted)) == Counter(values(pairs.join(table, ["key", "half"], "left")))
+
+
 def test_merging_copies_loses_no_distinct_row(skewed, large_tables):
     facts, table = skewed
     merged = lookup(facts.union(facts), table, "key", "left", spread_by=["id"], merge_copies=True)
@@ -44,6 +58,17 @@ def test_merging_copies_loses_no_distinct_row(skewed, large_tables):
     assert {count for row, count in copies.items() if row.key == 7} == {1}
 
 
+@pytest.mark.parametrize(("column", "shuffles"), [("id", 1), ("key", 2)])
+def test_copies_are_dropped_in_the_groupings_own_shuffle_unless_a_value_is_hot(
+    skewed, large_tables, capsys, column, shuffles
+):
+    facts, _ = skewed
+    counts = distinct_by(materialize(facts.union(facts)), column).groupBy(column).count()
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert set(values(counts)) == set(values(facts.groupBy(column).count()))
+
+
 def test_a_hot_key_is_spread_over_the_tasks(spark, skewed, large_tables):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
