@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +12,7 @@ from mealmart.functions.numbers import flag, mean, percent, quotient, share
 from mealmart.functions.text import clean_label, is_one_of
 from mealmart.functions.times import is_recent, minutes_between, time_slot
 from mealmart.operators.frames import fill_numeric_nulls, require_columns
-from mealmart.operators.merge import within_range_of
+from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup
 from mealmart.policy import RECENT_DAYS
 from mealmart.schema import MONEY_SUM
@@ -43,6 +42,9 @@ DATASET_COLUMNS = [
 ]
 TALLY_COLUMNS = ["deliveries", "failures", "with_tracking", "timed", "minutes"]
 
+# The restaurants and the couriers, each under the name of its key.
+Entities = dict[str, DataFrame]
+
 
 def outcomes(deliveries: DataFrame) -> DataFrame:
     """Add each delivery's duration, and whether it was completed, failed and was tracked."""
@@ -81,41 +83,60 @@ def report_minutes() -> Column:
     return F.round(mean("minutes", "timed"), 1).cast("decimal(12,1)")
 
 
-def _with_orders(tables: Tables) -> DataFrame:
-    orders = tables["food_orders"].select("order_id", "restaurant_id", "order_time")
-    rows = lookup(outcomes(tables["deliveries"]), orders, "order_id", spread_by=["delivery_id"])
-    return rows.withColumn("prep_minutes", minutes_between("order_time", "pickup_time"))
+def _entities(tables: Tables) -> Entities:
+    return {
+        "restaurant_id": tables["restaurants"].select("restaurant_id"),
+        "courier_id": tables["couriers"].select("courier_id", "vehicle_type"),
+    }
 
 
-def _describe(
-    tables: Tables, rows: DataFrame, baselines: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
-    """Keep the deliveries of known restaurants and couriers, and add their features.
+def _with_orders(tables: Tables, entities: Entities | None = None) -> DataFrame:
+    """Outcomes and order features of the deliveries whose order, and ``entities``, are known.
 
-    Baselines are joined to their entity first, so they cost the deliveries no further join.
+    Each entity is joined to the table that names it, where its hot keys can be sampled.
     """
-    for entities, key, origin in (
-        (tables["restaurants"].select("restaurant_id"), "restaurant_id", "food_orders"),
-        (tables["couriers"].select("courier_id", "vehicle_type"), "courier_id", "deliveries"),
-    ):
-        if baselines:
-            entities = entities.join(baselines[key], key, "left")
-        rows = lookup(rows, entities, key, spread_by=["delivery_id"], sample_from=tables[origin])
-    return rows.withColumns(time_slot("order_time"))
+    trips = outcomes(tables["deliveries"])
+    orders = tables["food_orders"].select("order_id", "restaurant_id", "order_time")
+    if entities:
+        trips = lookup(trips, entities["courier_id"], "courier_id", spread_by=["delivery_id"])
+        orders = lookup(orders, entities["restaurant_id"], "restaurant_id", spread_by=["order_id"])
+    rows = lookup(
+        trips, orders, "order_id", spread_by=["delivery_id"], sample_from=tables["deliveries"]
+    )
+    prep_minutes = minutes_between("order_time", "pickup_time")
+    return rows.withColumns({**time_slot("order_time"), "prep_minutes": prep_minutes})
 
 
 def known_deliveries(tables: Tables) -> DataFrame:
     """The rows of the performance dataset, without the cost of its baselines."""
-    return _describe(tables, _with_orders(tables))
+    return _with_orders(tables, _entities(tables))
 
 
-def _baseline(prefix: str) -> list[Column]:
+def _baseline(key: str) -> list[Column]:
+    prefix = _BASELINE_PREFIXES[key]
     return [
         mean("minutes", "timed").alias(f"{prefix}_avg_minutes_30d"),
         share("failures", "deliveries").alias(f"{prefix}_fail_rate_30d"),
     ]
 
 
+def _entities_with_baselines(tables: Tables, as_of: date) -> Entities:
+    orders = tables["food_orders"].where(is_recent("order_time", as_of, RECENT_DAYS))
+    recent = {"food_orders": orders, "deliveries": near(tables["deliveries"], orders, "order_id")}
+    # One pass tallies both kinds of entity: every delivery is listed once under each.
+    measures = [*TARGET_COLUMNS, "has_tracking"]
+    listed = _with_orders(recent).unpivot(measures, list(_BASELINE_PREFIXES), "kind", "id")
+    tallies = materialize(tally(listed, "kind", "id"))
+
+    entities = {}
+    for key, known in _entities(tables).items():
+        own = tallies.where(F.col("kind") == key).withColumnRenamed("id", key)
+        described = known.join(own.select(key, *_baseline(key)), key, "left")
+        # Spark overestimates a join, and would shuffle the deliveries before seeing its true size.
+        entities[key] = described if is_small(tables["deliveries"]) else materialize(described)
+    return entities
+
+
 def performance_dataset(tables: Tables, as_of: date, *extra_columns: str) -> DataFrame:
     """Targets and features of every delivery whose order, restaurant and courier are known.
 
@@ -123,23 +144,12 @@ def performance_dataset(tables: Tables, as_of: date, *extra_columns: str) -> Dat
     A recent delivery is part of its own baseline; ``rolling_baselines`` has ones that are safe
     for prediction. ``extra_columns`` may ask for ``order_time``.
     """
-    ordered, lately = _with_orders(tables), is_recent("order_time", as_of, RECENT_DAYS)
-    recent = ordered.where(lately)
-    if not is_small(tables["deliveries"]):
-        # Deliveries have no order time to filter on, but recent orders span a narrow range of ids.
-        recent = recent.where(within_range_of(tables["food_orders"].where(lately), "order_id"))
-    # With both keys filtered alike, the two roll-ups below share one join and one shuffle.
-    attributed = recent.where(F.col("restaurant_id").isNotNull() & F.col("courier_id").isNotNull())
-    pairs = tally(attributed, "restaurant_id", "courier_id")
-    baselines = {
-        key: pairs.groupBy(key).agg(*summed_tallies()).select(key, *_baseline(prefix))
-        for key, prefix in _BASELINE_PREFIXES.items()
-    }
-    rows = _describe(tables, ordered, baselines)
-    return fill_numeric_nulls(rows.select(*DATASET_COLUMNS, *extra_columns), BASELINE_COLUMNS)
+    entities = _entities_with_baselines(tables, as_of)
+    rows = _with_orders(tables, entities).select(*DATASET_COLUMNS, *extra_columns)
+    return fill_numeric_nulls(rows, BASELINE_COLUMNS)
 
 
-def _with_rolling_baselines(tables: Tables) -> DataFrame:
+def _with_rolling_baselines(tables: Tables, entities: Entities | None = None) -> DataFrame:
     history = materialize(
         _with_orders(tables).select(
             "delivery_id",
@@ -151,14 +161,16 @@ def _with_rolling_baselines(tables: Tables) -> DataFrame:
         )
     )
     rows = history
-    for key, prefix in _BASELINE_PREFIXES.items():
+    for key in _BASELINE_PREFIXES:
         by_day = Window.partitionBy(key).orderBy(F.unix_date("order_date"))
         earlier_days = by_day.rangeBetween(-RECENT_DAYS, -1)
         daily = (
             tally(history, key, "order_date")
             .withColumns({name: F.sum(name).over(earlier_days) for name in TALLY_COLUMNS})
-            .select(key, "order_date", *_baseline(prefix))
+            .select(key, "order_date", *_baseline(key))
         )
+        if entities:
+            daily = daily.join(entities[key], key)
         rows = lookup(
             rows, daily, [key, "order_date"], spread_by=["delivery_id"], sample_from=history
         )
@@ -176,7 +188,8 @@ def rolling_baselines(tables: Tables) -> DataFrame:
 
 def forecast_dataset(tables: Tables) -> DataFrame:
     """The performance dataset's deliveries with only what was known when each was ordered."""
-    return _describe(tables, _with_rolling_baselines(tables)).select(
+    rows = _with_rolling_baselines(tables, _entities(tables))
+    return rows.withColumns(time_slot("order_time")).select(
         "delivery_id",
         "order_time",
         "minutes_to_deliver",

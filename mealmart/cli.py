@@ -7,11 +7,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mealmart.catalog import describe_queries, ready_made_queries
 from mealmart.maintenance import edits, inserts, placement, ratings, summaries, totals
 from mealmart.operators.frames import MissingInputError, conform, require_columns
 from mealmart.plans.load import load_csv_folder
@@ -49,18 +49,6 @@ BATCH_JOBS = {
 }
 
 
-def ready_made_queries() -> dict:
-    """The functions of a session and a data folder in the packages' ``queries`` modules."""
-    found = {}
-    for package in ("analytics", "quality", "maintenance", "streaming", "ml", "plans"):
-        module = import_module(f"mealmart.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
-    return found
-
-
 def _init(spark: SparkSession, args) -> None:
     """Create a warehouse with twelve empty tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -157,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
     arguments = {
-        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+        "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "see below"},
         "job": {"choices": BATCH_JOBS},
         "table": {"choices": INPUT_TABLES},
         "stored_table": {"choices": NORMALIZED_TABLES},
@@ -187,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     ):
         command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, output=None)
+        if run is _query:
+            command.epilog = describe_queries()
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
         for argument in usage.split():
             command.add_argument(argument, **arguments.get(argument, {}))
     return parser

@@ -14,7 +14,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
