@@ -149,13 +149,11 @@ def _trading(tables: Tables) -> DataFrame:
     return materialize(trading.withColumn("avg_rating", rating))
 
 
-def _with_ranks(shown: DataFrame, trading: DataFrame) -> DataFrame:
-    for name, value in (
-        ("revenue_rank", F.col("revenue")),
-        ("rating_rank", or_zero("avg_rating", "decimal(12,2)")),
-    ):
-        shown = with_rank(shown, value, name, key="restaurant_id", among=trading)
-    return shown
+def _with_ranks(top_earners: DataFrame, trading: DataFrame) -> DataFrame:
+    """Whoever earns more than a top earner is one too, so only ratings rank among all."""
+    ranked = with_rank(top_earners, F.col("revenue"), "revenue_rank", key="restaurant_id")
+    rating = or_zero("avg_rating", "decimal(12,2)")
+    return with_rank(ranked, rating, "rating_rank", key="restaurant_id", among=trading)
 
 
 def ranks(tables: Tables) -> DataFrame:

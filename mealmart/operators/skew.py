@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mealmart.session import is_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
+# Any further key holds under a thousandth of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 4
 _SALT = "_salt"

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from mealmart.session import get_session
+from tests.awkward import write_awkward_extract
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,16 @@ def medium_extract() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory) -> str:
+    return write_awkward_extract(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["medium_extract", "awkward_extract"])
+def either_extract(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_tables(spark):
     """Make every table count as too large to broadcast, as it would be on a cluster."""

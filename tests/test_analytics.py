@@ -156,14 +156,27 @@ def test_customer_estimates_are_close_at_every_size(spark):
         assert lately == (overall if size >= 10 else 0)
 
 
-def test_percentile_estimates_are_within_their_rank_error(spark, medium_extract):
+def test_customer_estimates_against_exact_counts(spark, either_extract):
     _, exact = run_sql(
-        medium_extract,
+        either_extract,
+        """SELECT restaurant_id, count(*), count(DISTINCT customer_id),
+                  count(DISTINCT customer_id) FILTER (order_time >= '2025-06-01')
+           FROM food_orders GROUP BY 1 ORDER BY 1""",
+    )
+    estimated = sorted(values(queries.approx_unique_customers(spark, either_extract)))
+    for got, wanted in zip(estimated, exact, strict=True):
+        assert got[:2] == wanted[:2]
+        assert got[2:] == pytest.approx(wanted[2:], rel=0.05)
+
+
+def test_percentile_estimates_are_within_their_rank_error(spark, either_extract):
+    _, exact = run_sql(
+        either_extract,
         f"""SELECT courier_id, list(minutes ORDER BY minutes)
             FROM ({equivalent_sql("delivery_outcomes")})
             WHERE done AND minutes IS NOT NULL GROUP BY ALL""",
     )
-    result = queries.approx_delivery_percentiles(spark, medium_extract)
+    result = queries.approx_delivery_percentiles(spark, either_extract)
     estimates = by_key(result, "courier_id", "n", "p50", "p90", "p99")
     assert len(estimates) == len(exact)
     for courier, minutes in exact:

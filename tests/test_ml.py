@@ -21,7 +21,6 @@ from mealmart.ml.splits import balanced_weight, with_test_flag
 from mealmart.ml.training import REPORT_TABLE
 from mealmart.operators.frames import MissingInputError
 from mealmart.sources.tables import open_tables
-from tests.awkward import write_awkward_extract
 from tests.support import by_key, frame, run_sql, values
 
 CUSTOMERS = "customer_id long, total_orders long, avg_order_value decimal(14,6), inactive int"
@@ -44,10 +43,10 @@ def test_a_split_depends_on_keys_and_seed_but_not_on_layout(spark):
     assert all(300 < size < 500 for size in Counter(key // 2000 for key in chosen).values())
 
 
-def test_splits_of_the_delivery_dataset(spark, small_extract):
-    _, known = run_sql(small_extract, equivalent_sql("balanced_class_weights"))
-    assert len(held_out(queries.split_random(spark, small_extract))) == math.ceil(len(known) / 5)
-    stratified = queries.split_stratified(spark, small_extract)
+def test_splits_of_the_delivery_dataset(spark, either_extract):
+    _, known = run_sql(either_extract, equivalent_sql("balanced_class_weights"))
+    assert len(held_out(queries.split_random(spark, either_extract))) == math.ceil(len(known) / 5)
+    stratified = queries.split_stratified(spark, either_extract)
     assert by_key(stratified, "delivery_id", "failed_flag") == {row[0]: row[1] for row in known}
     assert Counter(values(stratified.where("is_test"), "failed_flag")) == {
         label: math.ceil(size / 5) for label, size in Counter(row[1] for row in known).items()
@@ -79,9 +78,9 @@ def test_the_encoder_scales_without_centring_and_ignores_unseen_categories(spark
         encoder.transform(rows.drop("same"))
 
 
-def test_median_estimates_are_within_their_rank_error(spark, medium_extract):
-    columns, rows = run_sql(medium_extract, equivalent_sql("delivery_performance_dataset"))
-    estimates = values(queries.approx_feature_medians(spark, medium_extract))
+def test_median_estimates_are_within_their_rank_error(spark, either_extract):
+    columns, rows = run_sql(either_extract, equivalent_sql("delivery_performance_dataset"))
+    estimates = values(queries.approx_feature_medians(spark, either_extract))
     assert len(estimates) == 6
     for column, n, nulls, median in estimates:
         known = sorted(v for row in rows if (v := row[columns.index(column)]) is not None)
@@ -214,8 +213,8 @@ def test_the_saved_forecaster_beats_the_mean_on_later_deliveries(spark, medium_e
     assert np.nanmean(np.abs(actual - predicted)) <= 0.9 * np.nanmean(np.abs(actual - mean))
 
 
-def test_every_restaurant_is_nearest_to_its_own_segment(spark, medium_extract, tmp_path):
-    result = queries.restaurant_segments(spark, medium_extract, str(tmp_path))
+def test_every_restaurant_is_nearest_to_its_own_segment(spark, either_extract, tmp_path):
+    result = queries.restaurant_segments(spark, either_extract, str(tmp_path))
     members = np.array(values(result), dtype=float)
     figures, segment = members[:, 1:-1], members[:, -1]
     means = np.array([figures[segment == number].mean(axis=0) for number in range(3)])
@@ -223,7 +222,7 @@ def test_every_restaurant_is_nearest_to_its_own_segment(spark, medium_extract, t
     assert (distances.argmin(axis=1) == segment).all()
     assert (np.diff(means[:, 0]) > 0).all()
 
-    profiles = np.array(values(queries.segment_profiles(spark, medium_extract)))
+    profiles = np.array(values(queries.segment_profiles(spark, either_extract)))
     assert profiles[:, 2:] == pytest.approx(means)
     sizes = by_key(open_tables(spark, str(tmp_path))[REPORT_TABLE], "segment", "restaurants")
     assert sizes == Counter(segment) == dict(profiles[:, :2])
@@ -239,8 +238,16 @@ def test_there_is_a_segment_for_each_distinct_point_up_to_three(spark, revenues,
     assert values(segments.train(kpis).report, "restaurants") == sizes
 
 
-@pytest.mark.parametrize("job", [queries.churn_model, queries.score_new_deliveries])
-def test_models_score_awkward_rows(spark, tmp_path, job):
-    scored = job(spark, write_awkward_extract(tmp_path))
-    predictions = values(scored, scored.columns[-1])
-    assert predictions and np.isfinite(predictions).all()
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.churn_model,
+        queries.delivery_time_model,
+        queries.delivery_failure_model,
+        queries.score_new_deliveries,
+    ],
+)
+def test_models_score_awkward_rows(spark, awkward_extract, job):
+    scored = job(spark, awkward_extract)
+    predictions = by_key(scored, scored.columns[0], scored.columns[-1])
+    assert predictions and np.isfinite(list(predictions.values())).all()

@@ -122,6 +122,11 @@ def test_retried_requests_keep_their_ids_and_new_ones_continue(spark, tmp_path,
         assert sorted(values(stored[name], "order_id")) == [41, 42]
 
 
+def test_one_batch_of_awkward_requests_is_placed_as_by_the_batch_job(spark, awkward_extract):
+    outcomes = queries.stream_place_orders(spark, awkward_extract)
+    assert_matches_sql(outcomes, awkward_extract, equivalent_sql("place_orders"))
+
+
 def test_each_line_is_accepted_or_quarantined_once(spark, tmp_path, target):
     lines = [line(1, 1), line(9, 9), line(1, 9), line(2, 1, quantity=0)]
     data = write_extract(tmp_path / "data", food_orders=[{}, {}], order_items=lines[:2])
