@@ -33,15 +33,25 @@ def _cut_points(values: DataFrame, ranges: int) -> list[float]:
     return sorted(set(values.approxQuantile(values.columns[0], fractions, 0.25 / ranges))) or [0.0]
 
 
+def with_range(rows: DataFrame, column: str, name: str, ranges: int) -> DataFrame:
+    """Add a number below ``ranges`` that rises with ``column`` and splits the rows about evenly.
+
+    Equal values share a range, and nulls are in the first.
+    """
+    if ranges == 1:
+        return rows.withColumn(name, F.lit(0))
+    cuts = _cut_points(rows.select(column), ranges)
+    cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=name)
+    return cutter.transform(rows).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))
+
+
 def _in_ranges(rows: DataFrame, column: str) -> tuple[DataFrame, Column, int]:
     """Tag rows with their range; also give the rows in earlier ranges, and the number of all."""
     count = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = _cut_points(rows.select(column), count)
-    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=_RANGE)
-    tagged = ranges.transform(rows).withColumn(_RANGE, F.col(_RANGE).cast("int"))
+    tagged = with_range(rows, column, _RANGE, count)
 
     sizes = dict(tagged.groupBy(_RANGE).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0))
+    starts = list(accumulate((sizes.get(index, 0) for index in range(count - 1)), initial=0))
     start_array = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
     return tagged, start_array[F.col(_RANGE)], sum(sizes.values())
 

@@ -45,6 +45,16 @@ def absolute(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a file that does not exist yet."""
+    filesystem, path = resolve(spark, location)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class CommitLog:
     """Numbered JSON records under ``root`` that say which data files are current.
 
@@ -81,12 +91,9 @@ class CommitLog:
             stream.close()
 
     def commit(self, version: int, record: dict) -> None:
-        filesystem, draft = resolve(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = filesystem.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1).encode())
-        finally:
-            stream.close()
+        location = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_new(self._spark, location, json.dumps(record, indent=1).encode())
+        filesystem, draft = resolve(self._spark, location)
         _, final = resolve(self._spark, self._location(version))
         if filesystem.exists(final) or not filesystem.rename(draft, final):
             raise ConcurrentWriteError(f"Version {version} already exists in {self._folder}")
