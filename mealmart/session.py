@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -21,6 +21,8 @@ Result = TypeVar("Result")
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a task write into its partition's folder without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A JSON object that repeats a key is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -63,7 +65,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     Unlike a cache, the copy outlives any executor, and Spark learns its true size for planning
@@ -71,7 +73,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> D
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder)
     filesystem, path = files.resolve(spark, folder)
     if cleanup := _cleanup.get():
         cleanup.callback(filesystem.delete, path, True)

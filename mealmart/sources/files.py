@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -28,15 +30,29 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, path = resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path)]
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
+    filesystem, path = resolve(spark, folder)
+    entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if name.startswith(prefix))
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
-    filesystem, path = resolve(spark, location)
-    return filesystem.getContentSummary(path).getLength()
+def version_of(spark: SparkSession, locations: Collection[str]) -> int:
+    """A number that changes with the path, size or time of any file there. None is opened."""
+    if not locations:
+        return 0
+    listing = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(digest).first()[0] or 0
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Give a file a name that is not taken yet."""
+    (filesystem, old), (_, new) = resolve(spark, location), resolve(spark, destination)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise ConcurrentWriteError(f"{destination} exists already")
 
 
 def absolute(spark: SparkSession, location: str) -> str:
@@ -91,9 +107,6 @@ class CommitLog:
             stream.close()
 
     def commit(self, version: int, record: dict) -> None:
-        location = f"{self._folder}/draft-{uuid.uuid4().hex}"
-        write_new(self._spark, location, json.dumps(record, indent=1).encode())
-        filesystem, draft = resolve(self._spark, location)
-        _, final = resolve(self._spark, self._location(version))
-        if filesystem.exists(final) or not filesystem.rename(draft, final):
-            raise ConcurrentWriteError(f"Version {version} already exists in {self._folder}")
+        draft = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        write_new(self._spark, draft, json.dumps(record, indent=1).encode())
+        move(self._spark, draft, self._location(version))

@@ -1,15 +1,17 @@
 """Parquet tables that change together or not at all.
 
 An order, its lines and its payment must appear at once, which plain Parquet folders cannot
-promise. A warehouse therefore writes every change as new files and then commits one small record
-listing each table's current files. A job that stops earlier has changed nothing. Existing files
-are never edited or removed, so readers are not disturbed and old versions stay readable.
+promise. A warehouse therefore writes every change as new folders and then commits one small record
+listing each table's current folders. A job that stops earlier has changed nothing. A folder holds
+a range of keys and is replaced whole, never edited or removed, so old versions stay readable.
 
 A warehouse has one writer at a time; a writer that was overtaken fails at its commit.
 """
 
 from __future__ import annotations
 
+import math
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,40 +25,41 @@ from pyspark.sql.types import StructType
 from mealmart.operators.frames import MissingInputError, conform, empty, union_all
 from mealmart.operators.merge import add_tallies, near, update_rows
 from mealmart.operators.skew import lookup
-from mealmart.session import apply_defaults, is_small
+from mealmart.session import apply_defaults, is_small, shuffle_partitions
 from mealmart.sources import files
 
-MAX_FOLDERS = 64
-_DATA_FOLDERS = "[^_]*/rows-*"
-_FILE_NAME = "_metadata.file_name"
+# A write is cut into about this many folders at most, however many tasks make it.
+FOLDERS_PER_WRITE = 256
+_PART = "part"
 
 
-def _new_folder(table_name: str) -> str:
-    return f"{table_name}/rows-{uuid.uuid4().hex}"
-
-
-def _files_holding(rows: DataFrame, keys: DataFrame) -> dict[str, str]:
-    """Path and name of each file with one of the distinct keys. Only their columns are read."""
-    on = keys.columns
-    candidates = near(rows.select(*on, "_metadata.file_path", _FILE_NAME), keys, on[0])
-    matches = lookup(candidates, keys, on, "semi", spread_by=["file_name"], merge_copies=True)
-    return dict(matches.select("file_path", "file_name").distinct().collect())
+def _touched(rows: DataFrame, keys: DataFrame, locations: Sequence[str]) -> set[str]:
+    """Those of a table's locations that may hold one of the distinct keys, by their full paths."""
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
+    held = near(rows.select(*keys.columns, folder), keys, keys.columns[0]).distinct()
+    touched = set()
+    for (uri,) in held.join(keys, keys.columns, "semi").select("_folder").distinct().collect():
+        found = files.absolute(rows.sparkSession, unquote(uri))
+        enclosing = [own for own in locations if f"{found}/".startswith(f"{own}/")]
+        single_files = [own for own in locations if posixpath.dirname(own) == found]
+        if not enclosing and not single_files:
+            raise RuntimeError(f"{found} is not among the locations of its table")
+        touched.update(enclosing, single_files)
+    return touched
 
 
 @dataclass
 class StoredTable:
-    """``folders`` maps each of a table's data folders to its files that were since rewritten."""
-
     schema: StructType
     key: list[str]
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
 
     def to_record(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "key": self.key, "folders": self.folders}
+        return {"schema": self.schema.jsonValue(), "key": self.key, "locations": self.folders}
 
     @classmethod
     def from_record(cls, record: dict) -> StoredTable:
-        return cls(StructType.fromJson(record["schema"]), record["key"], record["folders"])
+        return cls(StructType.fromJson(record["schema"]), record["key"], record["locations"])
 
 
 class Snapshot:
@@ -80,19 +83,12 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
-        return self._current(table.schema, table.folders)
+        return self._read(table.schema, table.folders)
 
     def folders(self) -> set[str]:
         """The locations that this version's tables are read from."""
         return {self._location(f) for table in self._tables.values() for f in table.folders}
 
-    def _current(self, schema: StructType, folders: dict[str, list[str]]) -> DataFrame:
-        if not folders:
-            return empty(self.spark, schema)
-        rows = self._read(schema, *folders)
-        rewritten = [file for names in folders.values() for file in names]
-        return rows.where(~F.col(_FILE_NAME).isin(rewritten)) if rewritten else rows
-
     def _table(self, name: str) -> StoredTable:
         if name not in self._tables:
             raise MissingInputError(f"The warehouse at {self._root} has no table {name}")
@@ -102,9 +98,11 @@ class Snapshot:
         """Own folders are recorded relative to the root, attached ones with their scheme."""
         return folder if ":/" in folder else f"{self._root}/{folder}"
 
-    def _read(self, schema: StructType, *folders: str) -> DataFrame:
+    def _read(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """Opening folders lists all their files, so each set of them is opened only once."""
-        if (opened := (schema.json(), folders)) not in self._frames:
+        if not folders:
+            return empty(self.spark, schema)
+        if (opened := (schema.json(), *folders)) not in self._frames:
             locations = map(self._location, folders)
             self._frames[opened] = self.spark.read.schema(schema).parquet(*locations)
         return self._frames[opened]
@@ -139,7 +137,8 @@ class Transaction(Snapshot):
     def attach(self, name: str, location: str) -> None:
         """Make existing Parquet data part of a table without copying or ever changing it."""
         folder = files.absolute(self.spark, location).removeprefix(f"{self._root}/")
-        self._table(name).folders.setdefault(folder, [])
+        if folder not in self._table(name).folders:
+            self._table(name).folders.append(folder)
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         self.create(name, rows.schema, key)
@@ -147,11 +146,15 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from their new files."""
-        table = self._table(name)
-        folder = _new_folder(name)
-        conform(rows, table.schema).write.parquet(self._location(folder))
-        table.folders[folder] = []
-        return self._read(table.schema, folder)
+        return self._add(name, self._write(name, conform(rows, self._table(name).schema)))
+
+    def append_where(self, name: str, rows: DataFrame, condition: Column) -> DataFrame:
+        """Add the rows that meet a condition. The same write sets aside the others, to return."""
+        typed = {own.name: F.col(own.name).cast(own.dataType) for own in self._table(name).schema}
+        rows = rows.withColumns(typed)
+        folder = self._write(name, rows.withColumn("added", condition.eqNullSafe(True)), "added")
+        self._add(name, f"{folder}/added=true")
+        return self._read(rows.schema, self._parts(f"{folder}/added=false"))
 
     def unseen(self, rows: DataFrame, *names: str) -> DataFrame:
         """The rows, exact copies once, whose key none of these like-keyed tables holds yet."""
@@ -182,41 +185,45 @@ class Transaction(Snapshot):
         tallies = increments if rows is None else add_tallies(rows, increments, key)
         self._put_back(name, tallies.withColumns(dict(derived or {})), parts)
 
-    def compact(self) -> None:
-        """Merge the smaller half of the folders of each table that has too many to list quickly."""
-        for name, table in self._tables.items():
-            if len(table.folders) <= MAX_FOLDERS:
-                continue
-            sizes = {f: files.size(self.spark, self._location(f)) for f in table.folders}
-            smallest = sorted(sizes, key=sizes.get)[: MAX_FOLDERS // 2]
-            rows = self._current(table.schema, {f: table.folders.pop(f) for f in smallest})
-            self.append(name, rows.repartitionByRange(*table.key))
+    def rewrite(self, name: str) -> None:
+        """Store a table anew in key order, which merges the folders of many small batches."""
+        key = self._table(name).key
+        self.replace(name, self[name].repartitionByRange(*key), key)
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        """Write to a new folder in which neighbouring tasks, and so keys, share a part."""
+        folder = f"{name}/rows-{uuid.uuid4().hex}"
+        tasks_per_part = math.ceil(shuffle_partitions(self.spark) / FOLDERS_PER_WRITE)
+        parted = rows.withColumn(_PART, F.floor(F.spark_partition_id() / tasks_per_part))
+        parted.write.parquet(self._location(folder), partitionBy=[*partition_by, _PART])
+        return folder
+
+    def _parts(self, folder: str) -> list[str]:
+        names = files.names_in(self.spark, self._location(folder), f"{_PART}=")
+        return [f"{folder}/{name}" for name in names]
+
+    def _add(self, name: str, folder: str) -> DataFrame:
+        table, parts = self._table(name), self._parts(folder)
+        table.folders.extend(parts)
+        return self._read(table.schema, parts)
 
     def _take_out(self, name: str, keys: DataFrame) -> DataFrame | None:
-        """Drop the files that hold any of ``keys`` from a table and return all their rows, if any.
+        """Drop the folders that hold any of ``keys`` from a table and return their rows, if any.
 
         The rest of a large table stays where it is. A small table is not worth searching.
         """
         table, rows = self._table(name), self[name]
-        if not table.folders:
-            return None
-        if is_small(rows):
-            table.folders = {}
-            return rows
-
-        touched = _files_holding(rows, keys)
-        for folder, rewritten in list(table.folders.items()):
-            segment = f"/{folder.rpartition('/')[2]}/"
-            names = [file for path, file in touched.items() if segment in f"{unquote(path)}/"]
-            rewritten.extend(names)
-            if names and len(rewritten) == len(self._read(table.schema, folder).inputFiles()):
-                del table.folders[folder]
-        return rows.where(F.col(_FILE_NAME).isin(list(touched.values()))) if touched else None
+        taken = table.folders
+        if taken and not is_small(rows):
+            touched = _touched(rows, keys, [self._location(folder) for folder in taken])
+            taken = [folder for folder in taken if self._location(folder) in touched]
+        table.folders = [folder for folder in table.folders if folder not in taken]
+        return self._read(table.schema, taken) if taken else None
 
     def _put_back(self, name: str, rows: DataFrame, inputs: list[DataFrame]) -> None:
         """Append edited rows. If a large input made Spark shuffle them, cut them by key range.
 
-        That way the next batch again finds its keys in few files.
+        That way the next batch again finds its keys in few folders.
         """
         shuffled = not all(map(is_small, inputs))
         self.append(name, rows.repartitionByRange(*self._table(name).key) if shuffled else rows)
@@ -234,7 +241,7 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame) -> str:
         """Write rows outside any transaction, for one to ``attach``; return their folder."""
-        folder = f"{self.root}/{_new_folder(name)}"
+        folder = f"{self.root}/{name}/rows-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         return folder
 
@@ -250,20 +257,7 @@ class Warehouse:
         transaction = Transaction(self.spark, self.root, version, self._record(version))
         yield transaction
         if transaction.to_record() != self._record(version):
-            transaction.compact()
             self._log.commit(version + 1, transaction.to_record())
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that none of the last versions reads, for a retention job to remove.
-
-        Ask only while no writer is running, as its uncommitted folders look unused too.
-        """
-        if keep_versions < 1:
-            raise ValueError("At least the latest version must be kept.")
-        latest = self._log.latest_version()
-        kept = range(max(1, latest - keep_versions + 1), latest + 1)
-        used = set().union(*(self.snapshot(version).folders() for version in kept))
-        return sorted(set(files.matching(self.spark, f"{self.root}/{_DATA_FOLDERS}")) - used)
-
     def _record(self, version: int) -> dict:
         return self._log.read(version) if version else {"tables": {}, "marks": {}}

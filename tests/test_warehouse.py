@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealmart.operators.frames import MissingInputError
-from mealmart.sources import warehouse as warehouse_module
 from mealmart.sources.files import ConcurrentWriteError
 from mealmart.sources.tables import open_tables, warehouse_over_extract
 from mealmart.sources.warehouse import Warehouse
@@ -42,15 +44,6 @@ def test_earlier_versions_stay_readable(spark, warehouse):
     assert (warehouse.snapshot(1)["t"].count(), warehouse.snapshot()["t"].count()) == (100, 0)
 
 
-def test_unused_folders_are_those_of_old_versions_and_stopped_jobs(spark, warehouse):
-    with stop_before_commit(), warehouse.transaction() as stopped:
-        stopped.replace("t", spark.range(1), ["id"])
-    with warehouse.transaction() as tx:
-        tx.replace("t", spark.range(2), ["id"])
-    assert set(warehouse.unused_folders(keep_versions=2)) == stopped.folders()
-    assert set(warehouse.unused_folders()) == stopped.folders() | warehouse.snapshot(1).folders()
-
-
 def test_an_overtaken_writer_fails(warehouse):
     with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
         slow.claim("slow")
@@ -68,7 +61,7 @@ def test_each_batch_is_claimed_once_and_a_skipped_one_commits_nothing(warehouse)
     assert warehouse.snapshot().version == 10
 
 
-def test_only_files_with_a_changed_key_are_rewritten(spark, warehouse, large_tables, tmp_path):
+def test_only_folders_with_a_changed_key_are_rewritten(spark, warehouse, large_tables, tmp_path):
     before = files_by_id(warehouse)
     for _ in range(2):
         with warehouse.transaction() as tx:
@@ -88,16 +81,44 @@ def test_accumulating_updates_and_inserts(spark, warehouse, either_size):
     assert by_key(warehouse.snapshot()["t"], "id", "n") == expected
 
 
-def test_many_small_appends_are_compacted(spark, warehouse, large_tables, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 4)
+def test_rewriting_merges_the_folders_of_many_small_appends(spark, warehouse, large_tables):
     for start in range(100, 114, 2):
         with warehouse.transaction() as tx:
             tx.append("t", spark.range(start, start + 2, numPartitions=2).withColumn("n", F.lit(0)))
             if start == 100:
                 tx.delete("t", frame(spark, "id long", [100]))
-    stored = warehouse.snapshot()["t"]
-    assert sorted(values(stored, "id")) == [*range(100), *range(101, 114)]
-    assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) <= 4
+    with warehouse.transaction() as tx:
+        tx.rewrite("t")
+    assert sorted(values(warehouse.snapshot()["t"], "id")) == [*range(100), *range(101, 114)]
+    assert len(warehouse.snapshot().folders()) <= 4
+
+
+@pytest.mark.parametrize(
+    "attached",
+    [
+        {"jan/t.parquet": "x.parquet", "feb/t.parquet": "y.parquet"},
+        {"jan": "part-0.parquet", "jan 100%": "part-0.parquet"},
+        {"jan/x.parquet": "", "jan/y.parquet": ""},
+    ],
+)
+def test_like_named_locations_are_told_apart(spark, tmp_path, either_size, attached):
+    for key, (location, file) in enumerate(attached.items(), start=1):
+        (tmp_path / location / file).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"id": [key], "n": [10]}), tmp_path / location / file)
+    store, first = Warehouse(spark, str(tmp_path / "store")), frame(spark, "id long", [1])
+    with store.transaction() as tx:
+        for name in ("updated", "deleted", "added_to"):
+            tx.create(name, StructType.fromDDL("id long, n long"), ["id"])
+            for location in attached:
+                tx.attach(name, str(tmp_path / location))
+        tx.update("updated", first, {"n": F.lit(11)})
+        tx.delete("deleted", first)
+        tx.accumulate("added_to", first.withColumn("n", F.lit(5)))
+    assert {name: sorted(values(store.snapshot()[name])) for name in tx} == {
+        "updated": [(1, 11), (2, 10)],
+        "deleted": [(2, 10)],
+        "added_to": [(1, 15), (2, 10)],
+    }
 
 
 def test_an_attached_extract_is_never_changed(spark, tmp_path, either_size):
