@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics import customers, deliveries, restaurants
 from mealmart.functions.times import on_or_after
-from mealmart.ml import churn, delivery, features, metrics, segments
+from mealmart.ml import churn, delivery, features, metrics, retention, segments
 from mealmart.ml.splits import balanced_weight, with_test_flag
 from mealmart.ml.training import Trained
 from mealmart.policy import REPORTING_DATE
-from mealmart.session import materialize, work_folder
+from mealmart.session import materialize, run_together, work_folder
 from mealmart.sources.tables import open_tables
+from mealmart.sources.warehouse import Warehouse
 
 # Preparation is fitted on orders before the first of these days, the forecaster before the second.
 PREPARATION_CUTOFF = date(2025, 4, 1)
 FORECAST_CUTOFF = date(2025, 6, 1)
+SCORES_TABLE = "holdout_scores"
 
 
 def _delivery_dataset(spark: SparkSession, data_dir: str, as_of: date, *extra: str) -> DataFrame:
@@ -141,6 +143,34 @@ def delivery_failure_model(
     return _reported(delivery.train_failure_model(dataset), target)
 
 
+def model_holdout_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Train the churn, duration and failure models; return their scores on held-out rows.
+
+    The scores replace earlier ones, together with a table of each model's held-out predictions.
+    """
+    dataset = materialize(_delivery_dataset(spark, data_dir, as_of))
+    jobs = {
+        "churn_model": lambda: churn.train(churn_labels(spark, data_dir)),
+        "delivery_time_model": lambda: delivery.train_duration_model(dataset),
+        "delivery_failure_model": lambda: delivery.train_failure_model(dataset),
+    }
+    models = dict(zip(jobs, run_together(lambda job: job(), jobs.values())))
+    scores = metrics.score_table({name: trained.report for name, trained in models.items()})
+    with Warehouse(spark, target or work_folder(spark, "report")).transaction() as tx:
+        for name, trained in models.items():
+            tx.replace(name, trained.predictions.where("is_test"), trained.predictions.columns[:1])
+        return tx.replace(SCORES_TABLE, scores, ["model", "label"])
+
+
+def score_customer_retention(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Every customer's chance of ordering within sixty days, as of sixty days ago and of today."""
+    return _reported(retention.train(open_tables(spark, data_dir), as_of), target)
+
+
 def score_new_deliveries(
     spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:

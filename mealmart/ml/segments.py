@@ -45,7 +45,7 @@ def scaled_figures(kpis: DataFrame) -> DataFrame:
 def _cluster(points: DataFrame, segments: int, seed: int) -> Transformer:
     """As many clusters as there are distinct points for, from another start if one ends empty."""
     k = points.select("features").distinct().limit(segments).count()
-    if k == 1:
+    if k <= 1:
         return SQLTransformer(statement="SELECT *, 0 AS prediction FROM __THIS__")
     for start in range(MAX_STARTS):
         kmeans = KMeans(k=k, maxIter=MAX_ITERATIONS, initSteps=SEEDING_PASSES, seed=seed + start)
@@ -67,7 +67,7 @@ def train(kpis: DataFrame, segments: int = SEGMENTS, seed: int = SEED) -> Traine
         clusters = _cluster(rows, segments, seed)
         revenues = dict(clusters.transform(rows).groupBy("prediction").avg("revenue").collect())
 
-    by_revenue = sorted(revenues, key=lambda cluster: (revenues[cluster], cluster))
+    by_revenue = sorted(revenues, key=lambda cluster: (revenues[cluster], cluster)) or [0]
     position = f"array_position(array({', '.join(map(str, by_revenue))}), prediction)"
     numbering = SQLTransformer(statement=f"SELECT *, INT({position} - 1) AS segment FROM __THIS__")
     model = PipelineModel([encoder, clusters, numbering])

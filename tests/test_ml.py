@@ -10,18 +10,16 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from mealmart.equivalent_sql import equivalent_sql
-from mealmart.ml import churn, delivery, forest, metrics, queries, segments
+from mealmart.ml import churn, delivery, metrics, queries, segments
 from mealmart.ml.features import FeatureEncoder, impute
 from mealmart.ml.splits import balanced_weight, with_test_flag
 from mealmart.ml.training import REPORT_TABLE
 from mealmart.operators.frames import MissingInputError
 from mealmart.sources.tables import open_tables
-from tests.support import by_key, frame, run_sql, values
+from tests.support import by_key, frame, run_sql, values, write_extract
 
 CUSTOMERS = "customer_id long, total_orders long, avg_order_value decimal(14,6), inactive int"
 
@@ -178,15 +176,100 @@ def test_the_failure_forest_ranks_held_out_failures_higher(spark, medium_extract
     assert (chance[failed == 1][:, None] > chance[failed == 0]).mean() >= 0.7
 
 
-@pytest.mark.parametrize("kind", [RandomForestRegressor, RandomForestClassifier])
-def test_groves_share_the_trees_learn_a_planted_rule_and_can_be_saved(spark, tmp_path, kind):
-    rows = spark.range(25_000).selectExpr("id", "id % 10 AS x", "double(id % 10 > 6) AS label")
-    encoded = FeatureEncoder(["x"]).fit(rows).transform(rows)
-    model = forest.fit_forest(kind(numTrees=4, maxDepth=2, seed=1), encoded, "id")
-    assert [grove.getNumTrees for grove in model.stages[:-1]] == [2, 2]
-    model.save(str(tmp_path / "model"))
-    scored = PipelineModel.load(str(tmp_path / "model")).transform(encoded)
-    assert scored.where("abs(prediction - label) > 1e-9").count() == 0
+@pytest.fixture
+def many_deliveries(spark):
+    """More than 20,000 training rows with a planted rule and some noise."""
+    return spark.range(26_000).selectExpr(
+        "id AS delivery_id",
+        "id % 10 AS x",
+        "3 * (id % 10) + id % 7 AS minutes_to_deliver",
+        "int(id % 10 = 9 AND id % 7 > 1 OR id % 101 = 0) AS failed_flag",
+    )
+
+
+def only_forest(trained):
+    _, forest = trained.model.stages
+    assert (forest.getNumTrees, forest.getSeed(), forest.getSubsamplingRate()) == (300, 42, 1)
+    return trained.predictions.where("is_test")
+
+
+def test_many_rows_make_one_duration_forest(many_deliveries):
+    tested = only_forest(delivery.train_duration_model(many_deliveries, ["x"]))
+    actual, predicted = np.array(values(tested, "actual_minutes", "predicted_minutes")).T
+    assert np.abs(actual - predicted).mean() <= 0.3 * np.abs(actual - actual.mean()).mean()
+
+
+def test_many_rows_make_one_failure_forest(many_deliveries):
+    tested = only_forest(delivery.train_failure_model(many_deliveries, ["x"]))
+    assert metrics.ranking_report(tested, "failed_flag", "probability").first().roc_area >= 0.85
+
+
+def test_the_roc_area_counts_ties_as_half(spark):
+    rows = frame(spark, "y int, p double", [(1, 0.9), (1, 0.4), (0, 0.4), (0, 0.1)])
+    assert values(metrics.ranking_report(rows, "y", "p")) == [(4, 0.875)]
+    assert values(metrics.ranking_report(rows.where("y = 1"), "y", "p")) == [(2, None)]
+
+
+def test_any_number_of_vehicle_labels_is_encoded(spark, tmp_path):
+    data = write_extract(
+        tmp_path,
+        couriers=[{"vehicle_type": f"v{n:04d}"} for n in range(1001)],
+        food_orders=[{"order_time": "2025-01-01 12:00"}],
+        deliveries=[{"courier_id": n} for n in range(1, 1002)],
+    )
+    rows = queries.preprocess_delivery_features(spark, data)
+    encoded = by_key(rows, "delivery_id", "vehicle_onehot")
+    assert (np.array([encoded[n] for n in range(1, 1002)]) == np.eye(1001)).all()
+
+
+def test_a_class_of_one_row_is_trained_on(spark):
+    customers = frame(spark, CUSTOMERS, [(1, 0, 0, 1), (2, 9, 30, 0)])
+    scored = churn.train(customers).predictions
+    assert by_key(scored, "customer_id", "is_test", "predicted") == {1: (False, 1), 2: (False, 0)}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.churn_model,
+        queries.model_holdout_scores,
+        queries.score_new_deliveries,
+        queries.score_customer_retention,
+        queries.restaurant_segments,
+    ],
+)
+def test_models_give_no_rows_for_empty_tables(spark, tmp_path, job):
+    assert values(job(spark, write_extract(tmp_path, customers=[], restaurants=[]))) == []
+
+
+def test_held_out_scores_follow_from_the_stored_predictions(spark, small_extract, tmp_path):
+    table = queries.model_holdout_scores(spark, small_extract, str(tmp_path))
+    scores, stored = {row[:2]: row for row in table.collect()}, open_tables(spark, str(tmp_path))
+    for model, actual in (("churn_model", "inactive"), ("delivery_failure_model", "failed_flag")):
+        hits = [truth == guess for truth, guess in values(stored[model], actual, "predicted")]
+        expected = (np.mean(hits),) * 3 + (None, None, len(hits))
+        assert scores[model, "accuracy"][2:] == pytest.approx(expected)
+    pairs = values(stored["delivery_time_model"], "actual_minutes", "predicted_minutes")
+    row = scores["delivery_time_model", "all"]
+    assert (row.f1, row.support) == (None, len(pairs))
+    assert row.mae == pytest.approx(np.abs(np.diff(pairs)).mean())
+
+
+def test_past_features_end_where_the_retention_label_begins(spark, tmp_path):
+    times = [(1, "2025-05-01 23:59"), (2, "2025-05-02 00:00"), (3, "2024-01-01"), (3, "2025-07-02")]
+    orders = [{"customer_id": customer, "order_time": time} for customer, time in times]
+    data = write_extract(tmp_path, users=[{}] * 4, customers=[{}] * 4, food_orders=orders)
+    scored = queries.score_customer_retention(spark, data)
+    expected = {1: (1, 0), 2: (0, 1), 3: (1, 1), 4: (0, 0)}
+    assert by_key(scored, "customer_id", "past_orders", "retained") == expected
+    chances = by_key(scored, "customer_id", "past_probability")
+    assert chances[2] == chances[4]
+
+
+def test_retained_customers_rank_higher_among_held_out_ones(spark, medium_extract):
+    tested = queries.score_customer_retention(spark, medium_extract).where("is_test")
+    stayed, chance = np.array(values(tested, "retained", "past_probability")).T
+    assert (chance[stayed == 1][:, None] > chance[stayed == 0]).mean() >= 0.7
 
 
 def test_a_forest_that_meets_no_failure_predicts_none(spark):
@@ -195,11 +278,6 @@ def test_a_forest_that_meets_no_failure_predicts_none(spark):
     assert set(values(trained.predictions, "probability", "predicted")) == {(0, 0)}
 
 
-def test_grove_counts_divide_the_trees():
-    sizes = [0, 19_999, 75_000, 10**12]
-    assert [forest.grove_count(rows, 300) for rows in sizes] == [1, 1, 6, 30]
-
-
 def test_the_saved_forecaster_beats_the_mean_on_later_deliveries(spark, medium_extract, tmp_path):
     scored = queries.score_new_deliveries(spark, medium_extract, str(tmp_path / "model"))
     _, [(mean, later)] = run_sql(
@@ -245,6 +323,7 @@ def test_there_is_a_segment_for_each_distinct_point_up_to_three(spark, revenues,
         queries.delivery_time_model,
         queries.delivery_failure_model,
         queries.score_new_deliveries,
+        queries.score_customer_retention,
     ],
 )
 def test_models_score_awkward_rows(spark, awkward_extract, job):
