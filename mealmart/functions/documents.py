@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from mealmart.functions import ColumnOrName, as_column
 
-# Spark's parser stops after the first value and overlooks any text behind it. A document is
-# therefore parsed as the array [document, marker] and counts only if the marker comes second.
-_END_MARKER = "mealmart:end"
+# The next number outside strings, and the start of an escaped surrogate: what a variant can alter.
+_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.0-9eE]++)'
+_SURROGATE = r"(?<!\\)((?:\\\\)*+)\\(u[dD][89a-fA-F])"
 
 # Most records are compact objects of plain strings, such as {"method":"card","ref":"R1"}. A pattern
 # recognises these at about half the parser's cost, and leaves every other text to the parser.
@@ -29,24 +29,30 @@ def _object_of(member_pattern: str) -> str:
 
 
 def _parse_sql(column: str) -> str:
-    return f"""try_parse_json(concat('[', `{column}`, ',"{_END_MARKER}"]'))"""
+    """Spark's parser stops after the first value and overlooks any text behind it.
 
+    A document is therefore parsed as the array [document, marker], and counts only if the marker
+    comes second. The marker is the document's own digest, which it cannot contain.
+    """
+    return f"""try_parse_json(concat('[', `{column}`, ',"', md5(`{column}`), '"]'))"""
 
-def _ends_at_marker_sql(parsed: str) -> str:
-    return f"(try_variant_get({parsed}, '$[1]', 'string') <=> '{_END_MARKER}')"
+
+def _ends_at_marker_sql(parsed: str, column: str) -> str:
+    return f"((try_variant_get({parsed}, '$[1]', 'string') = md5(`{column}`)) <=> true)"
 
 
 def is_json_sql(column: str) -> str:
     """A SQL predicate for text that is one valid JSON value of any shape; false for null."""
     is_plain = f"ifnull(`{column}` RLIKE r'{_object_of(_PLAIN_MEMBER)}', false)"
-    return f"({is_plain} OR {_ends_at_marker_sql(_parse_sql(column))})"
+    return f"({is_plain} OR {_ends_at_marker_sql(_parse_sql(column), column)})"
 
 
 def with_document(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the variant column ``name``. Each row is parsed once, however many members are read."""
-    parsed = rows.withColumn(name, F.expr(_parse_sql(column)))
-    document = F.try_variant_get(name, "$[0]", "variant")
-    return parsed.withColumn(name, F.when(F.expr(_ends_at_marker_sql(f"`{name}`")), document))
+    parsed = rows.withColumn("_parsed", F.expr(_parse_sql(column)))
+    document = F.try_variant_get("_parsed", "$[0]", "variant")
+    is_whole = F.expr(_ends_at_marker_sql("_parsed", column))
+    return parsed.withColumn(name, F.when(is_whole, document)).drop("_parsed")
 
 
 def with_member_text(rows: DataFrame, column: str, key: str, name: str) -> DataFrame:
@@ -104,9 +110,18 @@ def key_count(document: ColumnOrName) -> Column:
     return F.array_size(F.map_keys(_members(document)))
 
 
-def set_member(document: ColumnOrName, key: str, value: object) -> Column:
-    """JSON text of an object with one top-level key set or added; null for any other shape."""
-    others = F.map_filter(_members(document), lambda name, _: name != key)
-    return F.to_json(
-        F.map_concat(others, F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value)))))
-    )
+def set_member(column: str, key: str, value: object) -> Column:
+    """The JSON object in a text column with one top-level key set or added; else null.
+
+    Numbers and surrogates pass through the parser as marked strings, and so keep their text.
+    """
+
+    def marked(before: str, after: str) -> Column:
+        return F.concat(F.lit(f"{before}m"), F.md5(column), F.lit(after))
+
+    hidden = F.regexp_replace(column, _NUMBER, marked('$1"', 'n$2"'))
+    hidden = F.regexp_replace(hidden, _SURROGATE, marked("$1", "$2"))
+    others = F.map_filter(_members(F.try_parse_json(hidden)), lambda name, _: name != key)
+    own = F.create_map(F.lit(key), F.parse_json(F.lit(json.dumps(value))))
+    edited = F.regexp_replace(F.to_json(F.map_concat(others, own)), marked('"', 'n([^"]*)"'), "$1")
+    return F.when(F.expr(is_json_sql(column)), F.replace(edited, marked("", ""), F.lit("\\")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.analytics.menus import spice_levels
-from mealmart.functions.documents import set_member, with_document
+from mealmart.functions.documents import set_member
 from mealmart.functions.labels import add_note, carrier_count
 from mealmart.functions.text import is_one_of
 from mealmart.maintenance.ratings import discount_reviews
@@ -89,11 +89,9 @@ def set_preference(tx: Transaction, customers: DataFrame, key: str, value: objec
     Preferences that are null, broken or not a JSON object stay as they are.
     """
     chosen = tx[CUSTOMERS.name].join(customers.select("customer_id").distinct(), "customer_id")
-    edited = with_document(chosen, "preferences_json", "preferences").select(
-        "customer_id", set_member("preferences", key, value).alias("edited")
-    )
-    updates = materialize(edited).where(F.col("edited").isNotNull())
-    tx.update(CUSTOMERS.name, updates, {"preferences_json": F.col("edited")})
+    edited = chosen.select("customer_id", set_member("preferences_json", key, value).alias("new"))
+    updates = materialize(edited).where(F.col("new").isNotNull())
+    tx.update(CUSTOMERS.name, updates, {"preferences_json": F.col("new")})
     return updates.select("customer_id")
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 from datetime import date
@@ -149,6 +150,19 @@ def test_only_whole_numbers_and_digit_strings_are_integers(spark):
 def test_setting_a_member_keeps_all_others(spark):
     objects = [{}, {"spicy": False, "a": None, "b": {"spicy": 1}, "c": [12.5, '"é🙏'], "d": 2**70}]
     texts = [*map(json.dumps, objects), "[]", "{", None]
-    edited = on_documents(spark, texts, documents.set_member("doc", "spicy", True))
+    edited = evaluate(spark, "t string", texts, documents.set_member("t", "spicy", True))
     assert list(map(json.loads, edited[:2])) == [{**old, "spicy": True} for old in objects]
     assert edited[2:] == [None] * 3
+
+
+def test_setting_a_member_keeps_the_text_of_rare_values(spark):
+    rare = ["1e999", "12" * 21, "-0.10", '[1E-400,{"7":2}]', r'"\ud800 \\ud800 \"5\\"', "false"]
+    texts = [f'{{"a": {value}, "spicy": 3}}' for value in rare] + ['{"a":01}', '{"a":1} 2']
+    edited = evaluate(spark, "t string", texts, documents.set_member("t", "spicy", True))
+    assert edited == [f'{{"a":{value},"spicy":true}}' for value in rare] + [None, None]
+
+
+def test_text_cannot_imitate_the_end_of_a_document(spark):
+    # Deliberately crafted to close the array that a document is parsed in.
+    texts = ['1,"mealmart:end"] junk', f'1,"{hashlib.md5(b"1").hexdigest()}"] junk', None]
+    assert evaluate(spark, "t string", texts, F.expr(documents.is_json_sql("t"))) == [False] * 3
