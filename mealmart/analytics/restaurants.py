@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealmart.analytics.deliveries import report_minutes, summed_tallies, tally_by_order
+from mealmart.analytics import deliveries
 from mealmart.functions.numbers import mean, or_zero, percent, share
 from mealmart.functions.times import is_recent
 from mealmart.operators.frames import fill_numeric_nulls
 from mealmart.operators.ranking import with_rank
+from mealmart.operators.skew import lookup, rows_with_ids
 from mealmart.policy import RECENT_DAYS
 from mealmart.schema import MONEY_SUM
 from mealmart.session import materialize
-from mealmart.sources.tables import Tables, once, rows_for
+from mealmart.sources.tables import Tables, once
 
 # A sketch of 2^13 registers counts distinct customers with a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -50,8 +51,8 @@ def _rated_with_sales(tables: Tables) -> DataFrame:
 
 
 def _delivery_record(tables: Tables, orders: DataFrame) -> DataFrame:
-    served = orders.join(tally_by_order(tables), "order_id")
-    return served.groupBy("restaurant_id").agg(*summed_tallies())
+    served = orders.join(deliveries.tally_by_order(tables), "order_id")
+    return served.groupBy("restaurant_id").agg(*deliveries.summed_tallies())
 
 
 def performance(tables: Tables, per_review: bool = True) -> DataFrame:
@@ -149,30 +150,42 @@ def _trading(tables: Tables) -> DataFrame:
     return materialize(trading.withColumn("avg_rating", rating))
 
 
-def _with_ranks(top_earners: DataFrame, trading: DataFrame) -> DataFrame:
-    """Whoever earns more than a top earner is one too, so only ratings rank among all."""
-    ranked = with_rank(top_earners, F.col("revenue"), "revenue_rank", key="restaurant_id")
-    rating = or_zero("avg_rating", "decimal(12,2)")
-    return with_rank(ranked, rating, "rating_rank", key="restaurant_id", among=trading)
+def _rating_or_zero() -> Column:
+    return or_zero("avg_rating", "decimal(12,2)")
 
 
 def ranks(tables: Tables) -> DataFrame:
     """Every restaurant with orders, ranked by true revenue and by its two-place rating."""
-    trading = _trading(tables)
-    return _with_ranks(trading, trading).select(
+    trading, key = _trading(tables), "restaurant_id"
+    ranked = with_rank(trading, F.col("revenue"), "revenue_rank", key=key)
+    return with_rank(ranked, _rating_or_zero(), "rating_rank", key=key, among=trading).select(
         "restaurant_id", "orders_count", "revenue", "avg_rating", "revenue_rank", "rating_rank"
     )
 
 
 def scorecard(tables: Tables, limit: int = 20) -> DataFrame:
-    """The highest-earning restaurants with their ranks among all, and their delivery record."""
+    """The highest-earning restaurants with their ranks among all, and their delivery record.
+
+    Whoever earns more than a leader is one too, so revenue ranks among the leaders alone. Ratings
+    rank by the number of restaurants at each two-place value, of which there are some hundreds.
+    """
     best_first = [F.desc("revenue"), F.desc("avg_rating"), "restaurant_id"]
     trading = _trading(tables)
     leaders = materialize(trading.orderBy(*best_first).limit(limit))
-    their_orders = rows_for(tables, "food_orders", leaders, "restaurant_id")
+    orders = tables["food_orders"].select("order_id", "restaurant_id")
+    their_deliveries = lookup(
+        deliveries.outcomes(tables["deliveries"]),
+        rows_with_ids(orders, leaders, "restaurant_id", spread_by=["order_id"]),
+        "order_id",
+        spread_by=["delivery_id"],
+    )
+    rated_higher = F.sum("count").over(Window.orderBy(F.desc("rating"))) - F.col("count")
+    ratings = trading.groupBy(_rating_or_zero().alias("rating")).count()
+    revenue_rank = F.rank().over(Window.orderBy(F.desc("revenue"))).cast("long")
     return (
-        _with_ranks(leaders, trading)
-        .join(_delivery_record(tables, their_orders), "restaurant_id", "left")
+        leaders.withColumns({"revenue_rank": revenue_rank, "rating": _rating_or_zero()})
+        .join(ratings.withColumn("rating_rank", rated_higher + 1), "rating")
+        .join(deliveries.tally(their_deliveries, "restaurant_id"), "restaurant_id", "left")
         .select(
             "restaurant_id",
             "restaurant_name",
@@ -180,7 +193,7 @@ def scorecard(tables: Tables, limit: int = 20) -> DataFrame:
             "revenue",
             "avg_rating",
             "review_count",
-            report_minutes().alias("avg_delivery_minutes"),
+            deliveries.report_minutes().alias("avg_delivery_minutes"),
             percent("failures", "deliveries").alias("fail_rate_pct"),
             "revenue_rank",
             "rating_rank",

@@ -13,6 +13,8 @@ SAMPLE_FRACTION = 0.01
 # Any further key holds under a thousandth of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 4
+# Up to this many ids are written into a filter, which reaches the scan. More are joined.
+MAX_LISTED_IDS = 10_000
 _SALT = "_salt"
 
 
@@ -35,13 +37,15 @@ def hot_keys(rows: DataFrame, column: str) -> list:
     return [row[column] for row in heaviest[1:] if row["rows"] > threshold]
 
 
-def distinct_by(rows: DataFrame, column: str) -> DataFrame:
+def distinct_by(rows: DataFrame, column: str, sample_from: DataFrame | None = None) -> DataFrame:
     """The distinct rows, for a caller that goes on to group or join by ``column``.
 
     Copies agree in that column, so one shuffle by it serves both steps. If a value is hot, the
-    rows are instead merged where they are read and shuffled by all their columns.
+    rows are instead merged where they are read and shuffled by all their columns. ``sample_from``
+    is as in ``lookup``.
     """
-    is_even = is_small(rows.select(column)) or not hot_keys(rows, column)
+    sampled = (rows if sample_from is None else sample_from).select(column)
+    is_even = is_small(sampled) or not hot_keys(sampled, column)
     return (rows.repartition(column) if is_even else rows).distinct()
 
 
@@ -84,3 +88,16 @@ def lookup(
         .join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
         .drop(_SALT)
     )
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, column: str, **options) -> DataFrame:
+    """The rows whose integer ``column`` is among ``ids``, which are distinct and cheap to read.
+
+    A few ids cost no shuffle. For many, this is a semi ``lookup`` with the given options.
+    """
+    wanted = ids.select(column).dropna()
+    listed = wanted.take(MAX_LISTED_IDS + 1)
+    if len(listed) > MAX_LISTED_IDS:
+        return lookup(rows, wanted, column, "semi", **options).select(*rows.columns)
+    literals = ", ".join(f"{value:d}L" for (value,) in listed)
+    return rows.where(f"`{column}` IN ({literals})" if listed else "false")

@@ -19,9 +19,9 @@ from mealmart.functions.documents import is_json_sql
 from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near
-from mealmart.operators.skew import lookup
+from mealmart.operators.skew import lookup, rows_with_ids
 from mealmart.schema import EXTRACT_TABLES, Field, Table
-from mealmart.session import run_together
+from mealmart.session import is_small, materialize, run_together
 from mealmart.sources.tables import Tables
 
 NOT_NULL = "check_not_null"
@@ -123,16 +123,18 @@ def _clashes(rows: DataFrame, table: Table, field: Field) -> DataFrame:
 
 
 def _orphans(rows: DataFrame, table: Table, field: Field, parent: DataFrame) -> DataFrame:
-    """Rows that point to an id missing from the parent's first column. The detail is that id."""
-    pointers = rows.selectExpr(*table.key, f"{field.name} AS parent_id")
-    orphans = lookup(
-        pointers.where("parent_id IS NOT NULL"),
-        parent.selectExpr(f"{parent.columns[0]} AS parent_id"),
-        "parent_id",
-        "anti",
-        spread_by=table.key,
-        merge_copies=table.resent,
-    )
+    """Rows that point to an id missing from the parent's first column. The detail is that id.
+
+    A parent too large to broadcast meets only the distinct pointers, among which no key is hot.
+    """
+    pointers = rows.selectExpr(*table.key, f"{field.name} AS parent_id").dropna(subset="parent_id")
+    known = parent.selectExpr(f"{parent.columns[0]} AS parent_id")
+    if is_small(known):
+        orphans = pointers.join(known, "parent_id", "anti")
+    else:
+        missing = pointers.select("parent_id").distinct().join(known, "parent_id", "anti")
+        options = {"spread_by": table.key, "merge_copies": table.resent}
+        orphans = rows_with_ids(pointers, materialize(missing), "parent_id", **options)
     return _listed(orphans, table, _finding(FOREIGN_KEYS, field.name, "parent_id"))
 
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from mealmart.operators import skew
 from mealmart.operators.frames import MissingInputError, fill_numeric_nulls
 from mealmart.operators.histogram import histogram
 from mealmart.operators.merge import near, update_rows, with_defaults
@@ -143,3 +144,11 @@ def test_filling_nulls_keeps_types_and_text(spark):
     filled = fill_numeric_nulls(rows)
     assert filled.dtypes == rows.dtypes
     assert values(filled) == [(0, 0, None)]
+
+
+@pytest.mark.parametrize("ids", [[], [7, -3], [7, 1, 2, 4, None]])
+def test_few_ids_and_many_select_the_same_rows(spark, large_tables, monkeypatch, ids):
+    monkeypatch.setattr(skew, "MAX_LISTED_IDS", 2)
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 10 - 3) AS key")
+    found = skew.rows_with_ids(rows, frame(spark, "key long", ids), "key", spread_by=["id"])
+    assert sorted(values(found)) == [row for row in values(rows) if row[1] in ids]
