@@ -11,6 +11,7 @@ from mealmart.maintenance.totals import insert_lines
 from mealmart.operators.merge import near, with_defaults
 from mealmart.quality import screening
 from mealmart.schema import NORMALIZED_TABLES, ORDER_ITEMS, REVIEWS, Table
+from mealmart.session import materialize
 from mealmart.sources.warehouse import Transaction
 
 # Tables whose new rows change a figure in another table, and the jobs that see to it.
@@ -34,8 +35,9 @@ def insert_rows(
     empty if it was stored.
     """
     table = NORMALIZED_TABLES[name]
-    batch = screening.stage(with_defaults(rows, table, now))
-    judged = screening.judge(batch, table, _parents_near(tx, table, batch), stored=tx[name])
+    batch = screening.stage(with_defaults(rows, table, now), table)
+    verdicts = screening.verdicts(batch, table, _parents_near(tx, table, batch), stored=tx[name])
+    judged = materialize(screening.judged_records(batch, verdicts))
 
     good, bad = screening.accepted(judged, table), screening.rejected(judged, table)
     if name in WITH_EFFECTS:

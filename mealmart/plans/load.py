@@ -1,7 +1,12 @@
-"""Loading a folder of CSV files into a warehouse of typed, valid, normalized tables."""
+"""Loading CSV files or their raw records into a warehouse of typed, valid, normalized tables.
+
+Records are parsed once and written down unshuffled. All checks across rows then run on their keys
+and pointers, and the verdicts meet the full records only in the write that stores the table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics.restaurants import rating_tallies, stored_rating
 from mealmart.functions.numbers import or_zero, order_amounts
-from mealmart.operators.frames import MissingInputError, union_all
+from mealmart.operators.frames import MissingInputError, require_columns, union_all
 from mealmart.operators.merge import update_rows
 from mealmart.quality import screening
 from mealmart.quality.gate import IntegrityError
@@ -18,12 +23,16 @@ from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table
 from mealmart.session import is_small, run_together, short_lived_intermediates
 from mealmart.sources import files
 from mealmart.sources.csv_files import parse_csv
+from mealmart.sources.records import RECORD_COLUMNS, parse_records, read_records
 from mealmart.sources.tables import create_tables, menus_of
 from mealmart.sources.warehouse import Snapshot, Transaction, Warehouse
 
 REPORT_TABLE = "load_report"
-# Other names under which a table's file may be delivered.
-FILE_ALIASES = {"food_orders": ["orders"]}
+REJECTED_RECORDS_TABLE = "rejected_records"
+# The upstream system's name for a table's file, where it is not the table's own.
+FILE_NAMES = {"food_orders": "orders"}
+# Records cut from a folder are numbered by their line, from a multiple of this for each file.
+LINES_PER_FILE = 10**15
 # The column of each table that the load recomputes, and that the report sums as a control.
 DERIVED_COLUMNS = {"food_orders": "total", "restaurants": "rating_avg"}
 
@@ -31,61 +40,74 @@ Frames = dict[str, DataFrame]
 
 
 def _find_csv(spark: SparkSession, folder: str, name: str) -> str:
-    for candidate in (name, *FILE_ALIASES.get(name, [])):
+    for candidate in (name, FILE_NAMES.get(name, name)):
         if files.exists(spark, location := f"{folder}/{candidate}.csv"):
             return location
     raise MissingInputError(f"The input table {name} is missing: there is no {folder}/{name}.csv")
 
 
-def _judge_parents_first(staged: Frames, layout: dict[str, Table]) -> tuple[Frames, Frames]:
-    """Judge each table against its parents' accepted rows, so that rejections cascade."""
-    judged, loaded = {}, {}
+def _judge_parents_first(staged: Frames, layout: dict[str, Table], first_wins: bool) -> Frames:
+    """Judge each table against its parents' accepted keys, so that rejections cascade."""
+    verdicts, loaded = {}, {}
 
     def judge(name: str) -> None:
-        judged[name] = screening.judge(staged[name], layout[name], loaded)
-        loaded[name] = screening.accepted(judged[name], layout[name])
+        own = screening.verdicts(staged[name], layout[name], loaded, first_wins=first_wins)
+        verdicts[name], loaded[name] = own, own.where(screening.is_accepted())
 
     order = TopologicalSorter({name: table.parents for name, table in layout.items()})
     order.prepare()
     while ready := order.get_ready():
         run_together(judge, ready)
         order.done(*ready)
-    return judged, loaded
-
-
-def _final_tables(loaded: Frames) -> Frames:
-    """Reset totals and ratings wherever lines and reviews were loaded, and split out the menus."""
-    line_sums = loaded["order_items"].groupBy("order_id").agg(F.sum("line_total").alias("line_sum"))
-    amounts = order_amounts("line_sum", "delivery_fee")
-    tallies = rating_tallies(loaded["reviews"])
-    rating = {"rating_avg": stored_rating()}
-    return {
-        **loaded,
-        "food_orders": update_rows(loaded["food_orders"], line_sums, ["order_id"], amounts),
-        "restaurants": update_rows(loaded["restaurants"], tallies, ["restaurant_id"], rating),
-        "menus": loaded["menus"] if "menus" in loaded else menus_of(loaded["menu_items"]),
-    }
-
-
-def _quarantine(judged: Frames, layout: dict[str, Table]) -> DataFrame:
-    return union_all(screening.rejected(judged[name], table) for name, table in layout.items())
-
+    return verdicts
 
-def _store(tx: Transaction, final: Frames, judged: Frames, layout: dict[str, Table]) -> None:
-    def store_table(name: str) -> None:
-        if name == QUARANTINE_TABLE:
-            tx.replace(name, _quarantine(judged, layout), QUARANTINE_KEY)
-            return
-        table, rows = NORMALIZED_TABLES[name], final[name]
-        if not is_small(judged.get(name, judged["menu_items"])):
-            # Files cut by key range let later batches find and rewrite only a few of them.
-            rows = rows.repartitionByRange(*table.key)
-        tx.append(name, rows)
 
-    run_together(store_table, [QUARANTINE_TABLE, *reversed(NORMALIZED_TABLES)])
-
-
-def _report(judged: Frames, stored: Snapshot) -> DataFrame:
+def _refuse_any_rejection(verdicts: Frames) -> None:
+    rejected = union_all(
+        rows.where(~screening.is_accepted()).select(F.lit(name).alias("table_name"))
+        for name, rows in verdicts.items()
+    )
+    if counts := dict(sorted(rejected.groupBy("table_name").count().collect())):
+        raise IntegrityError(f"Nothing was loaded. Rejected records per table: {counts}")
+
+
+def _recomputed(name: str, records: DataFrame, stored: Snapshot) -> DataFrame:
+    """Reset totals and ratings from the stored lines and reviews, which only good records have."""
+    if name == "food_orders":
+        sums = stored["order_items"].groupBy("order_id").agg(F.sum("line_total").alias("line_sum"))
+        return update_rows(records, sums, ["order_id"], order_amounts("line_sum", "delivery_fee"))
+    if name == "restaurants":
+        tallies = rating_tallies(stored["reviews"])
+        return update_rows(records, tallies, ["restaurant_id"], {"rating_avg": stored_rating()})
+    return records
+
+
+def _store(tx: Transaction, staged: Frames, verdicts: Frames, layout: dict[str, Table]) -> Frames:
+    """Recreate the tables from the good records; return the others, by table."""
+    judged = {name: screening.judged_records(staged[name], verdicts[name]) for name in layout}
+    is_good = screening.is_accepted()
+
+    def store_table(name: str) -> DataFrame:
+        records = screening.respelled(judged[name], layout[name])
+        if "record" in records.columns:
+            records = records.withColumn("record", F.when(~is_good, F.col("record")))
+        records = _recomputed(name, records, tx)
+        if not is_small(staged[name]):
+            # Folders cut by key range let later batches find and rewrite only a few of them.
+            records = records.repartitionByRange(*layout[name].key, "record_id")
+        return tx.append_where(name, records, is_good)
+
+    create_tables(tx)
+    rejected = {}
+    for names in ([name for name in layout if name not in DERIVED_COLUMNS], DERIVED_COLUMNS):
+        largest_first = list(reversed(names))
+        rejected.update(zip(largest_first, run_together(store_table, largest_first)))
+    if "menus" not in layout:
+        tx.append("menus", menus_of(judged["menu_items"].where(is_good)))
+    return rejected
+
+
+def _report(verdicts: Frames, stored: Snapshot) -> DataFrame:
     rows_read = F.coalesce(F.sum("copies"), F.lit(0))
     counts = union_all(
         rows.agg(
@@ -95,7 +117,7 @@ def _report(judged: Frames, stored: Snapshot) -> DataFrame:
             F.count_if(~screening.is_accepted()).alias("rows_rejected"),
             F.count_if(screening.is_accepted()).alias("rows_loaded"),
         )
-        for name, rows in judged.items()
+        for name, rows in verdicts.items()
     )
     control_sums = union_all(
         stored[name].agg(
@@ -106,9 +128,25 @@ def _report(judged: Frames, stored: Snapshot) -> DataFrame:
     return counts.join(control_sums, "table_name", "left")
 
 
+def _load(
+    tx: Transaction, parsed: Frames, layout: dict[str, Table], strict: bool, first_wins: bool
+) -> tuple[Frames, DataFrame]:
+    """Store the parsed tables; return each one's rejected records, and the load report."""
+    staged = run_together(lambda name: screening.stage(parsed[name], layout[name]), layout)
+    staged = dict(zip(layout, staged))
+    verdicts = _judge_parents_first(staged, layout, first_wins)
+    if strict:
+        _refuse_any_rejection(verdicts)
+    return _store(tx, staged, verdicts, layout), _report(verdicts, tx)
+
+
 @short_lived_intermediates()
 def load_csv_folder(
-    spark: SparkSession, folder: str, target: str, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    strict: bool = False,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Recreate the warehouse ``target`` from ``<folder>/<table>.csv``; return the load report.
 
@@ -116,20 +154,48 @@ def load_csv_folder(
     once. A record that breaks a constraint, or whose parent was not loaded, goes to the table
     ``quarantine`` with its reasons; a ``strict`` load fails instead. All tables appear in a single
     commit, so a load that stops has published nothing and can simply be run again.
+
+    ``single_line`` names the tables whose text holds no line breaks, so that their files split.
     """
-    warehouse = Warehouse(spark, target)
     layout = NORMALIZED_TABLES if files.exists(spark, f"{folder}/menus.csv") else EXTRACT_TABLES
-    locations = {name: _find_csv(spark, folder, name) for name in layout}
-    parsed = [parse_csv(spark, locations[name], table.schema) for name, table in layout.items()]
-    staged = dict(zip(layout, run_together(screening.stage, parsed)))
-    judged, loaded = _judge_parents_first(staged, layout)
+    parsed = {
+        name: parse_csv(spark, _find_csv(spark, folder, name), table.schema, name in single_line)
+        for name, table in layout.items()
+    }
+    with Warehouse(spark, target).transaction() as tx:
+        rejected, report = _load(tx, parsed, layout, strict, first_wins=False)
+        described = [screening.rejected(rejected[name], table) for name, table in layout.items()]
+        tx.replace(QUARANTINE_TABLE, union_all(described), QUARANTINE_KEY)
+        return tx.replace(REPORT_TABLE, report, ["table_name"])
 
-    if strict:
-        rejected = _quarantine(judged, layout).groupBy("table_name").count()
-        if counts := dict(rejected.orderBy("table_name").collect()):
-            raise IntegrityError(f"Nothing was loaded. Rejected records per table: {counts}")
-
-    with warehouse.transaction() as tx:
-        create_tables(tx)
-        _store(tx, _final_tables(loaded), judged, layout)
-        return tx.replace(REPORT_TABLE, _report(judged, tx), ["table_name"])
+
+@short_lived_intermediates()
+def load_records(
+    spark: SparkSession, source: DataFrame | str, target: str, strict: bool = False
+) -> DataFrame:
+    """Recreate the warehouse ``target`` from the twelve upstream files; return the load report.
+
+    ``source`` is their raw records, or the folder that holds them. This is ``load_csv_folder``
+    with the upstream database's own rules: no number is rounded to fit, and of several records
+    with one key the first counts. Its quarantine, the table ``rejected_records``, keeps each
+    record's original text, and the report calls each table by its file's name.
+    """
+    layout = NORMALIZED_TABLES
+
+    def parse(name: str) -> DataFrame:
+        file_name = f"{FILE_NAMES.get(name, name)}.csv"
+        if isinstance(source, DataFrame):
+            require_columns(source, RECORD_COLUMNS, "The table of records")
+            records = source.select(*RECORD_COLUMNS).where(F.col("file_name") == file_name)
+        else:
+            first_id = list(layout).index(name) * LINES_PER_FILE
+            records = read_records(spark, _find_csv(spark, source, name), file_name)
+            records = records.withColumn("record_id", F.col("record_id") + first_id)
+        return parse_records(records, layout[name].schema)
+
+    with Warehouse(spark, target).transaction() as tx:
+        parsed = dict(zip(layout, run_together(parse, layout)))
+        rejected, report = _load(tx, parsed, layout, strict, first_wins=True)
+        quarantine = union_all(map(screening.rejected_raw, rejected.values()))
+        tx.replace(REJECTED_RECORDS_TABLE, quarantine, ["record_id"])
+        return tx.replace(REPORT_TABLE, report.replace(FILE_NAMES), ["table_name"])

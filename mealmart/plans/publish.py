@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from mealmart.analytics import customers, deliveries, restaurants
 from mealmart.operators.frames import union_all
 from mealmart.session import run_together, short_lived_intermediates
-from mealmart.sources.tables import Tables, menus_of, open_all, open_tables
+from mealmart.sources.tables import Tables, input_version, menus_of, open_all, open_tables
 from mealmart.sources.warehouse import Warehouse
 
+# The mark under which a warehouse records the version of the input that it was made from.
+INPUT_MARK = "input"
+
 Outputs = dict[str, Callable[[], DataFrame]]
 
 
@@ -60,21 +63,27 @@ def publish(spark: SparkSession, data_dir: str, target: str, as_of: date) -> Dat
     """Write all nine outputs for a date; return the size of each as it was stored.
 
     Inputs are checked before anything is written. Outputs are computed side by side and each is
-    committed as soon as it is whole, so a restart computes only those that are still missing.
+    committed as soon as it is whole, so a restart computes only those that are still missing. If
+    the input has changed since, the edition starts over, and so never mixes two inputs.
     """
     tables = open_all(open_tables(spark, data_dir))
     outputs = reports(tables) | datasets(tables, as_of)
     warehouse = edition(spark, target, as_of)
+    version = input_version(spark, data_dir)
     one_writer = threading.Lock()
 
     def write(name: str) -> None:
         rows = outputs[name]()
         folder = warehouse.stage(name, rows)
         with one_writer, warehouse.transaction() as tx:
+            if tx.marks.get(INPUT_MARK) != version:
+                tx.clear()
+                tx.marks[INPUT_MARK] = version
             tx.create(name, rows.schema, rows.columns[:1])
             tx.attach(name, folder)
 
-    finished = warehouse.snapshot()
+    earlier = warehouse.snapshot()
+    finished = set(earlier) if earlier.marks.get(INPUT_MARK) == version else set()
     run_together(write, [name for name in outputs if name not in finished])
 
     stored = warehouse.snapshot()

@@ -5,19 +5,25 @@ Output goes to ``target``, by default a new folder in the shared working folder.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.analytics.customers import retention_dataset
 from mealmart.functions.numbers import or_zero
-from mealmart.operators.frames import fill_numeric_nulls, union_all
-from mealmart.plans.publish import create_views, publish
+from mealmart.operators.frames import MissingInputError, fill_numeric_nulls, union_all
+from mealmart.plans.load import REJECTED_RECORDS_TABLE, load_records
+from mealmart.plans.publish import INPUT_MARK, create_views, edition, publish
 from mealmart.policy import REPORTING_DATE
 from mealmart.session import work_folder
-from mealmart.sources.csv_files import CsvExport
-from mealmart.sources.tables import open_tables
+from mealmart.sources import files
+from mealmart.sources.csv_files import export_csv
+from mealmart.sources.tables import extract_location, open_tables
+from mealmart.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 # The column of each view whose sum serves as a control total.
 CONTROL_COLUMNS = {
@@ -27,6 +33,66 @@ CONTROL_COLUMNS = {
     "delivery_performance_dataset": "minutes_to_deliver",
     "restaurant_kpi_dataset": "revenue",
 }
+REPORT_CONTROL_COLUMNS = {
+    "customer_spice_ranking": "times_ordered",
+    "courier_performance": "deliveries",
+    "city_spend_ranking": "total_spent",
+    "restaurant_scorecard": "revenue",
+}
+
+
+def _control_total(column: str) -> Column:
+    return or_zero(F.sum(column), "decimal(38,2)").alias("control_total")
+
+
+def _records_location(spark: SparkSession, data_dir: str) -> str:
+    if not files.exists(spark, location := extract_location(data_dir, "csv_records")):
+        raise MissingInputError(f"The input table csv_records is missing: there is no {location}")
+    return location
+
+
+def load_normalized_database(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load the raw records of the twelve upstream files; return the counts per file."""
+    records = spark.read.parquet(_records_location(spark, data_dir))
+    return load_records(spark, records, target or work_folder(spark, "warehouse"))
+
+
+def load_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the raw records; return those rejected, with their text and reasons, to be mended."""
+    warehouse = Warehouse(spark, target or work_folder(spark, "warehouse"))
+    load_normalized_database(spark, data_dir, warehouse.root)
+    return warehouse.snapshot()[REJECTED_RECORDS_TABLE]
+
+
+def load_and_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Load the raw records, then publish from the loaded tables; return each output's totals.
+
+    They go to ``<target>/warehouse`` and ``<target>/reports``. A restart on unchanged records
+    skips a load that was completed, and the outputs that were published from it.
+    """
+    target = target or work_folder(spark, "marketplace")
+    warehouse = Warehouse(spark, f"{target}/warehouse")
+    version = files.version_of(spark, [_records_location(spark, data_dir)])
+    if warehouse.snapshot().marks.get(INPUT_MARK) != version:
+        with warehouse.transaction() as tx:
+            tx.marks.pop(INPUT_MARK, None)
+        for counts in load_normalized_database(spark, data_dir, warehouse.root).collect():
+            log.info("%s", counts.asDict())
+        with warehouse.transaction() as tx:
+            tx.marks[INPUT_MARK] = version
+
+    publish(spark, warehouse.root, f"{target}/reports", as_of)
+    outputs = edition(spark, f"{target}/reports", as_of).snapshot()
+    return union_all(
+        outputs[name].agg(
+            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), _control_total(own)
+        )
+        for name, own in (CONTROL_COLUMNS | REPORT_CONTROL_COLUMNS).items()
+    )
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -37,7 +103,7 @@ def register_views(spark: SparkSession, data_dir: str, as_of: date = REPORTING_D
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             F.lit(len(spark.table(name).columns)).alias("column_count"),
-            or_zero(F.sum(column), "decimal(38,2)").alias("control_total"),
+            _control_total(column),
         )
         for name, column in CONTROL_COLUMNS.items()
     )
@@ -54,6 +120,5 @@ def export_retention_csv(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Export the retention dataset as CSV with numeric gaps set to 0; return it as read back."""
-    export = CsvExport(spark, target or work_folder(spark, "export"))
-    export.write(fill_numeric_nulls(retention_dataset(open_tables(spark, data_dir), as_of)))
-    return export.read()
+    rows = fill_numeric_nulls(retention_dataset(open_tables(spark, data_dir), as_of))
+    return export_csv(rows, target or work_folder(spark, "export"), single_line=True)

@@ -12,59 +12,107 @@ from mealmart.quality import checks
 from mealmart.schema import Table
 from mealmart.session import materialize
 from mealmart.sources.csv_files import MALFORMED
+from mealmart.sources.records import RECORD_COLUMNS
 from mealmart.sources.tables import Tables
 
 QUARANTINE_TABLE = "quarantine"
 QUARANTINE_KEY = ["table_name", "row_key"]
+# The reason of a numbered record whose key is null, or was taken by an earlier record.
+KEY_REFUSED = "primary_key"
 
 
-def stage(records: DataFrame) -> DataFrame:
-    """Read the records once, into distinct ones with their number of ``copies``."""
+def stage(records: DataFrame, table: Table) -> DataFrame:
+    """Read the records once, without a shuffle, noting as ``reason`` the rules that each breaks.
+
+    Raw records bring their ``record_id`` and are copies if their text is equal. Others are
+    numbered here, and are copies if their values are.
+    """
     if MALFORMED not in records.columns:
         records = records.withColumn(MALFORMED, F.lit(None).cast("string"))
-    return materialize(records.groupBy(*records.columns).agg(F.count("*").alias("copies")))
+    if "record_id" in records.columns:
+        identity = {"digest": F.md5("record")}
+    else:
+        # A hash passes over nulls, so it is also told where they are.
+        digest = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
+        identity = {"digest": digest, "record_id": F.monotonically_increasing_id()}
+    faults = [F.when(F.expr(r.broken), f"{r.check}:{r.column}") for r in checks.row_rules(table)]
+    reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(F.concat_ws(" ", *faults))
+    return materialize(records.withColumns({**identity, "reason": reason}))
+
+
+def _contends(table: Table) -> Column:
+    has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
+    return has_key & ~F.col("reason").isin(MALFORMED, KEY_REFUSED)
 
 
-def judge(
-    staged: DataFrame, table: Table, parents: Tables, stored: DataFrame | None = None
+def _first_keeps_key(records: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
+    by_key = staged.where(_contends(table)).groupBy(*table.key)
+    firsts = by_key.agg(F.min("record_id").alias("first_id"))
+    known = lookup(records, firsts, table.key, "left", spread_by=["record_id"], sample_from=staged)
+    stands = (F.col("reason") == MALFORMED) | (F.col("record_id") == F.col("first_id"))
+    reason = F.when(stands, F.col("reason")).otherwise(KEY_REFUSED)
+    return materialize(known.withColumn("reason", reason))
+
+
+def verdicts(
+    staged: DataFrame,
+    table: Table,
+    parents: Tables,
+    stored: DataFrame | None = None,
+    first_wins: bool = False,
 ) -> DataFrame:
-    """Add the ``reason`` for rejecting each record, which is empty for a good one.
+    """The key, ``record_id``, ``copies`` and ``reason`` of each distinct record; empty is good.
 
-    Records that share a key and differ are all rejected, since nothing says which is right. A key
-    or unique value that the ``stored`` rows hold stays theirs. Checks across rows run on the few
-    columns they need, and only their findings are joined back.
+    Records that share a key and differ are all rejected, since nothing says which is right; with
+    ``first_wins``, all but the first are. A key or unique value that the ``stored`` rows hold
+    stays theirs. Only keys, pointers and unique values are read, never the other columns.
     """
-    keyed = staged.where(F.col(MALFORMED).isNull()).dropna(subset=table.key)
-    across_rows = checks.table_violations(
-        {table.name: keyed, **{name: parents[name] for name in table.parents}},
-        table,
-        [checks.PRIMARY_KEYS, checks.UNIQUE, checks.FOREIGN_KEYS],
+    compared = [f.name for f in table.fields if f.name in table.key or f.unique or f.parent]
+    records = staged.groupBy(*compared, "digest", "reason").agg(
+        F.min("record_id").alias("record_id"), F.count("*").alias("copies")
     )
+    if first_wins:
+        staged = records = _first_keeps_key(records, staged, table)
+    contenders = staged.where(_contends(table))
+    tables = {table.name: contenders, **{name: parents[name] for name in table.parents}}
+    found = checks.table_violations(tables, table, [checks.UNIQUE, checks.FOREIGN_KEYS])
+    if not first_wins:
+        distinct = {table.name: records.where(_contends(table))}
+        found += checks.table_violations(distinct, table, [checks.PRIMARY_KEYS])
     if stored is not None:
-        across_rows += checks.already_taken(keyed, table, stored)
-    by_key = (
-        union_all(across_rows)
-        .groupBy(*table.key)
-        .agg(F.collect_set(F.concat_ws(":", "check_name", "column_name")).alias("faults"))
-    )
-    own_faults = [
-        F.when(F.expr(rule.broken), f"{rule.check}:{rule.column}")
-        for rule in checks.row_rules(table)
-    ]
-    faults = F.concat_ws(" ", *own_faults, F.sort_array("faults"))
-    reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(faults)
-    judged = lookup(staged, by_key, table.key, "left", spread_by=staged.columns)
-    return materialize(judged.select(*staged.columns, reason.alias("reason")))
+        found += checks.already_taken(contenders, table, stored)
+
+    fault = F.concat_ws(":", "check_name", "column_name")
+    by_key = union_all(found).groupBy(*table.key).agg(F.collect_set(fault).alias("faults"))
+    judged = lookup(records, by_key, table.key, "left", spread_by=["record_id"], sample_from=staged)
+    further = F.when(_contends(table), F.sort_array("faults"))
+    reason = F.trim(F.concat_ws(" ", "reason", further)).alias("reason")
+    return materialize(judged.select(*table.key, "record_id", "copies", reason))
+
+
+def judged_records(staged: DataFrame, its_verdicts: DataFrame) -> DataFrame:
+    """Each distinct record in full, with its ``copies`` and its ``reason``."""
+    outcomes = its_verdicts.select("record_id", "copies", "reason")
+    return staged.drop("digest", "reason").join(outcomes, "record_id")
 
 
 def is_accepted() -> Column:
     return F.col("reason") == ""
 
 
+def respelled(judged: DataFrame, table: Table) -> DataFrame:
+    """Give the listed values of good records their declared spelling."""
+    spellings = {
+        f.name: F.when(is_accepted(), declared_spelling(f.name, f.values)).otherwise(F.col(f.name))
+        for f in table.fields
+        if f.values
+    }
+    return judged.withColumns(spellings)
+
+
 def accepted(judged: DataFrame, table: Table) -> DataFrame:
-    """The good records as rows of the table, with listed values in their declared spelling."""
-    spellings = {f.name: declared_spelling(f.name, f.values) for f in table.fields if f.values}
-    return judged.where(is_accepted()).select(*table.columns).withColumns(spellings)
+    """The good records as rows of the table."""
+    return respelled(judged.where(is_accepted()), table).select(*table.columns)
 
 
 def rejected(judged: DataFrame, table: Table) -> DataFrame:
@@ -76,3 +124,10 @@ def rejected(judged: DataFrame, table: Table) -> DataFrame:
         "copies",
         F.coalesce(MALFORMED, F.to_json(F.struct(*table.columns))).alias("record"),
     )
+
+
+def rejected_raw(judged: DataFrame) -> DataFrame:
+    """The other raw records as they came, with their sorted ``reasons`` as ``rule:column``."""
+    short = F.regexp_replace("reason", "(?<=^| )check_|(?<=^malformed)_record$", "")
+    reasons = F.sort_array(F.split(short, " ")).alias("reasons")
+    return judged.where(~is_accepted()).select(*RECORD_COLUMNS, reasons)

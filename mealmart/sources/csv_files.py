@@ -2,8 +2,8 @@
 
 Files are UTF-8 with one header line, commas between fields and line feeds between records. Text
 may be in double quotes, a quote inside it is doubled, a backslash is an ordinary character, and
-``NULL`` stands for null. As text may hold line breaks, a file with text columns cannot be split
-among tasks: deliver a large table as a folder of many files.
+``NULL`` stands for null. Spark's parser splits a file among tasks only if it is told that no text
+in it holds a line break. ``mealmart.sources.records`` splits any file, at the cost of a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from mealmart.session import materialize
-from mealmart.sources.files import CommitLog
+from mealmart.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -45,26 +45,36 @@ def write_csv(rows: DataFrame, folder: str, null: str = "NULL") -> None:
     rows.write.options(**options).csv(folder)
 
 
-def parse_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def _reading_options(schema: StructType, single_line: bool) -> dict:
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return {**_FORMAT, "multiLine": has_text and not single_line}
+
+
+def parse_csv(
+    spark: SparkSession, location: str, schema: StructType, single_line: bool = False
+) -> DataFrame:
     """Bind fields to ``schema`` by position, adding the text of each misfit as ``MALFORMED``.
 
     Spark judges a record by the columns that a query reads, so materialize the result with all
-    its columns before looking at misfits.
+    its columns before looking at misfits. ``single_line`` declares that no text holds a line break.
     """
     with_misfits = StructType([*schema.fields, StructField(MALFORMED, StringType())])
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    options = {**_FORMAT, "multiLine": has_text, "columnNameOfCorruptRecord": MALFORMED}
+    options = {**_reading_options(schema, single_line), "columnNameOfCorruptRecord": MALFORMED}
     return spark.read.schema(with_misfits).options(**options).csv(location)
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType, misfits_to: str | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    misfits_to: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
     """The records that fit ``schema``. No other record goes unnoticed.
 
     Misfits raise ``MalformedCsvError``, unless ``misfits_to`` names a new folder to keep them in.
     """
-    records = materialize(parse_csv(spark, location, schema))
+    records = materialize(parse_csv(spark, location, schema, single_line))
     misfits = records.where(F.col(MALFORMED).isNotNull()).select(MALFORMED)
     if count := misfits.count():
         problem = f"{count} record(s) in {location} do not fit {schema.simpleString()}"
@@ -75,29 +85,22 @@ def read_csv(
     return records.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
-class CsvExport:
-    """A CSV export under ``root`` that each ``write`` replaces in one step.
+def export_csv(rows: DataFrame, folder: str, single_line: bool = False) -> DataFrame:
+    """Make the rows the export in ``folder``, with empty fields for nulls; return it as read back.
 
-    Every export gets a folder of its own and becomes the current one only when it is complete.
-    A consumer therefore never sees half an export, or the rows of two.
+    The new files are complete before they take the place of the earlier export's, and ``_SUCCESS``
+    is absent meanwhile. Nothing is deleted: the earlier files are kept under ``_earlier`` with
+    names that no CSV reader picks up, and any other files in the folder are left alone.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
-        self._log = CommitLog(spark, root)
-
-    def write(self, rows: DataFrame) -> str:
-        """Export the rows, with empty fields for nulls; return the folder of CSV files."""
-        version = self._log.latest_version() + 1
-        folder = f"export-{version}-{uuid.uuid4().hex}"
-        write_csv(rows, f"{self._root}/{folder}", null="")
-        self._log.commit(version, {"folder": folder, "schema": rows.schema.jsonValue()})
-        return f"{self._root}/{folder}"
-
-    def read(self) -> DataFrame:
-        """The current export, with the schema that it was written with."""
-        record = self._log.read(self._log.latest_version())
-        options = {**_FORMAT, "nullValue": "", "multiLine": True, "mode": "FAILFAST"}
-        reader = self._spark.read.schema(StructType.fromJson(record["schema"])).options(**options)
-        return reader.csv(f"{self._root}/{record['folder']}")
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    draft = f"{folder}/_drafts/{run}"
+    write_csv(rows, draft, null="")
+    for prefix in ("_SUCCESS", "export-part-"):
+        for name in files.names_in(spark, folder, prefix):
+            files.move(spark, f"{folder}/{name}", f"{folder}/_earlier/{run}/{name}.old")
+    for name in files.names_in(spark, draft, "part-"):
+        files.move(spark, f"{draft}/{name}", f"{folder}/export-{name}")
+    files.write_new(spark, f"{folder}/_SUCCESS", b"")
+
+    options = {**_reading_options(rows.schema, single_line), "nullValue": "", "mode": "FAILFAST"}
+    return spark.read.schema(rows.schema).options(**options).csv(folder, pathGlobFilter="export-*")

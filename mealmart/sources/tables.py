@@ -82,6 +82,14 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
     return with_menus_joined(snapshot) if "menus" in snapshot else snapshot
 
 
+def input_version(spark: SparkSession, folder: str) -> int:
+    """A number that changes whenever the files behind ``open_tables`` do."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.exists():
+        return files.version_of(spark, warehouse.snapshot().folders())
+    return files.version_of(spark, [extract_location(folder, name) for name in EXTRACT_TABLES])
+
+
 def open_all(tables: Tables) -> dict[str, DataFrame]:
     """All of an extract's tables, opened side by side. A missing one is reported at once."""
     return dict(zip(EXTRACT_TABLES, run_together(tables.__getitem__, EXTRACT_TABLES)))

@@ -3,12 +3,12 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
-from mealmart.sources.csv_files import CsvExport, MalformedCsvError, read_csv, write_csv
+from mealmart.sources.csv_files import MalformedCsvError, export_csv, parse_csv, read_csv, write_csv
+from mealmart.sources.records import parse_records, read_records
 from tests.support import by_key, frame, values
 
 COLUMNS = "id long, note string, amount decimal(10,2), at timestamp_ntz"
@@ -60,8 +60,42 @@ def test_misfits_are_reported(spark, tmp_path):
 
 
 def test_an_export_replaces_the_one_before(spark, tmp_path):
-    export = CsvExport(spark, str(tmp_path))
-    export.write(frame(spark, "id long, share decimal(5,4)", [(1, "0.5"), (2, "0.25")]))
-    folder = export.write(frame(spark, "id long, share decimal(5,4)", [(3, None)]).coalesce(1))
-    assert values(export.read()) == [(3, None)]
-    assert [file.read_text() for file in Path(folder).glob("*.csv")] == ["id,share\n3,\n"]
+    schema, folder = "id long, share decimal(5,4)", str(tmp_path)
+    export_csv(frame(spark, schema, [(1, "0.5"), (2, "0.25")]), folder)
+    assert values(export_csv(frame(spark, schema, [(3, None)]).coalesce(1), folder)) == [(3, None)]
+    assert values(spark.read.csv(folder, header=True, recursiveFileLookup=True)) == [("3", None)]
+    assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["id,share\n3,\n"]
+
+
+def test_a_file_without_line_breaks_in_its_text_is_split(spark, tmp_path, small_blocks):
+    path, schema = tmp_path / "notes.csv", StructType.fromDDL(COLUMNS)
+    path.write_text("\n".join(["header", *(f'{n},"a, b",1,NULL' for n in range(500))]))
+    assert parse_csv(spark, str(path), schema, single_line=True).rdd.getNumPartitions() > 5
+    read = read_csv(spark, str(path), schema, single_line=True)
+    assert by_key(read, "id", "note") == dict.fromkeys(range(500), "a, b")
+
+
+def test_records_that_span_lines_and_blocks_are_cut_in_parallel(spark, tmp_path, small_blocks):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(['""', "\n", ",", "é", "\r\n"], k=n % 9)) for n in range(600)]
+    records = [f'{n},"{text}","{text}"' for n, text in enumerate(["long\n" * 900, *texts])]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *records[:400]]) + "\n")
+    (tmp_path / "b.csv").write_text("\n".join(["header", *records[400:]]))
+    read = read_records(spark, str(tmp_path), "notes.csv")
+    assert values(read.orderBy("record_id"), "record") == records
+
+
+def test_raw_records_are_typed_strictly(spark):
+    good = ['"-07","a ""b"",\n\\","1.500","2024-02-29 23:59:59"', '1,"",NULL,"NULL"']
+    # Deliberately broken records.
+    bad = ["1,a,1", "1,a,1,NULL,", '1,"a"b,1,NULL', '1,a"b,1,NULL', "", None, ",a,1,NULL"]
+    bad += [f"{key},a,1,NULL" for key in ("+1", " 1", "1.0", "9" * 19)]
+    bad += [f"1,a,{amount},NULL" for amount in ("1.005", "1e2", "123456789", ".", "-", "")]
+    bad += [f"1,a,1,{at}" for at in ("2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-01-01")]
+    rows = [(number, "notes.csv", record) for number, record in enumerate(good + bad)]
+    records = frame(spark, "record_id long, file_name string, record string", rows)
+    parsed = parse_records(records, StructType.fromDDL(COLUMNS))
+    assert values(parsed.where("malformed_record IS NULL"), "id", "note", "amount", "at") == [
+        (-7, 'a "b",\n\\', Decimal("1.5"), datetime(2024, 2, 29, 23, 59, 59)),
+        (1, "", None, None),
+    ]

@@ -6,13 +6,15 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mealmart.analytics.queries import restaurant_kpi_dataset
 from mealmart.equivalent_sql import equivalent_sql
 from mealmart.operators.frames import MissingInputError
 from mealmart.plans import queries
-from mealmart.plans.load import load_csv_folder
+from mealmart.plans.load import REJECTED_RECORDS_TABLE, load_csv_folder, load_records
 from mealmart.plans.publish import edition
 from mealmart.policy import REPORTING_DATE
 from mealmart.quality import checks
@@ -23,6 +25,7 @@ from mealmart.sources.csv_files import write_csv
 from mealmart.sources.tables import open_tables
 from mealmart.sources.warehouse import Warehouse
 from tests.support import (
+    add_file,
     assert_same_rows,
     by_key,
     run_sql,
@@ -92,6 +95,55 @@ def test_a_load_rejects_cascades_and_recomputes(spark, csv_folder, tmp_path):
     assert sorted(values(kpis, "revenue", "menu_items_count")) == [(0, 0), (Decimal("35.29"), 1)]
 
 
+def test_raw_records_keep_their_text_and_the_first_holds_a_key(spark, csv_folder, tmp_path):
+    report = load_records(spark, csv_folder, str(tmp_path / "warehouse"))
+    counts = by_key(report, *report.columns)
+    assert counts["orders"] == (3, 0, 1, 2, Decimal("35.29"))
+    assert (counts["payments"], counts["order_items"]) == ((2, 0, 1, 1, None), (4, 1, 2, 1, None))
+
+    tables = open_tables(spark, str(tmp_path / "warehouse"))
+    expected = [
+        ("users", 1, ["unique:email"]),
+        ("users", 2, ["malformed"]),
+        ("customers", 1, ["foreign_keys:customer_id"]),
+        ("menus", 1, ["foreign_keys:restaurant_id"]),
+        ("menu_items", 1, ["foreign_keys:menu_id"]),
+        ("orders", 2, ["foreign_keys:customer_id"]),
+        ("order_items", 2, ["foreign_keys:item_id", "ranges:quantity"]),
+        ("order_items", 3, ["foreign_keys:order_id"]),
+        ("payments", 1, ["primary_key"]),
+        ("reviews", 3, ["ranges:rating"]),
+    ]
+    assert values(tables[REJECTED_RECORDS_TABLE].orderBy("record_id").drop("record_id")) == [
+        (f"{name}.csv", CSV_FILES[name][place], reasons) for name, place, reasons in expected
+    ]
+    assert values(tables["addresses"], "address_line") == ["1 Main St,\nrear"]
+    assert values(tables["customers"]) == [(1, "Gold", '{"spicy":true}')]
+
+
+def test_loading_and_reporting_resumes_and_follows_changed_records(spark, tmp_path):
+    def deliver(files: dict) -> None:
+        rows = [(f"{name}.csv", record) for name, own in files.items() for record in own]
+        columns = [range(len(rows)), *map(list, zip(*rows))]
+        records = pa.table(columns, ["record_id", "file_name", "record"])
+        pq.write_table(records, tmp_path / "csv_records.parquet")
+
+    def run() -> dict:
+        report = queries.load_and_report(spark, str(tmp_path), str(tmp_path / "target"))
+        return by_key(report, *report.columns)
+
+    deliver(CSV_FILES | {"notes": ["not a table"]})
+    with stop_before_commit(after_commits=10):
+        run()
+    first = run()
+    assert Warehouse(spark, str(tmp_path / "target" / "warehouse")).snapshot().version == 2
+    assert first["customer_order_summary"] == (1, Decimal("35.29"))
+    assert first["restaurant_performance"] == (2, 3 * Decimal("35.29"))
+    assert len(first) == 9 and first["courier_performance"] == (0, 0)
+    deliver(CSV_FILES | {"order_items": []})
+    assert run()["restaurant_kpi_dataset"] == (2, 40)
+
+
 def test_a_strict_load_of_faulty_files_publishes_nothing(spark, csv_folder, tmp_path):
     with pytest.raises(IntegrityError, match="'users': 2"):
         load_csv_folder(spark, csv_folder, str(tmp_path / "warehouse"), strict=True)
@@ -138,6 +190,15 @@ def test_publishing_resumes_with_the_missing_outputs(spark, small_extract, tmp_p
         assert_same_rows(values(stored[name]), run_sql(small_extract, equivalent_sql(name))[1])
 
 
+def test_publishing_other_input_never_keeps_an_earlier_output(spark, tmp_path):
+    target, data = str(tmp_path / "reports"), write_extract(tmp_path / "data", users=[{}, {}])
+    queries.publish_analytics(spark, data, target)
+    add_file(data, "customers", [{"customer_id": 2}])
+    counts = by_key(queries.publish_analytics(spark, data, target), "output_name", "row_count")
+    assert counts["customer_order_summary"] == 2
+    assert len(list(edition(spark, target, REPORTING_DATE).snapshot(10))) == 1
+
+
 def test_publishing_names_a_missing_table_or_column(spark, tmp_path):
     with pytest.raises(MissingInputError, match="table users is missing"):
         queries.publish_analytics(spark, str(tmp_path))
