@@ -63,13 +63,18 @@ def _with_history(tables: Tables) -> DataFrame:
     return known_customers(tables).join(order_history(tables["food_orders"]), "customer_id", "left")
 
 
-def order_summary(tables: Tables) -> DataFrame:
-    """Every customer's orders and spend. Without orders the counts are 0, the amounts null."""
+def summarize(histories: DataFrame) -> DataFrame:
+    """The summary's columns for customers that are joined to their order history, if any."""
     average = mean("total_spent", "total_orders", places=6)
-    summary = _with_history(tables).withColumn("avg_order_value", average).select(*SUMMARY_COLUMNS)
+    summary = histories.withColumn("avg_order_value", average).select(*SUMMARY_COLUMNS)
     return fill_numeric_nulls(summary, ["total_orders", "delivered_orders"])
 
 
+def order_summary(tables: Tables) -> DataFrame:
+    """Every customer's orders and spend. Without orders the counts are 0, the amounts null."""
+    return summarize(_with_history(tables))
+
+
 def top_by_spend(tables: Tables, limit: int = 10) -> DataFrame:
     return order_summary(tables).orderBy(F.desc("total_spent"), "customer_id").limit(limit)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from mealmart.catalog import describe_queries, ready_made_queries
 from mealmart.maintenance import edits, inserts, placement, ratings, summaries, totals
 from mealmart.operators.frames import MissingInputError, conform, require_columns
-from mealmart.plans.load import load_csv_folder
+from mealmart.plans.load import load_csv_folder, load_records
 from mealmart.plans.publish import create_table_views, create_views, publish
 from mealmart.quality.gate import IntegrityError, run_gate
 from mealmart.schema import (
@@ -39,6 +39,7 @@ BATCH_JOBS = {
     "place-orders": (placement.place_orders, ORDER_REQUESTS.schema),
     "insert-lines": (totals.insert_lines, ORDER_ITEMS.schema),
     "screen-lines": (totals.screen_lines, ORDER_ITEMS.schema),
+    "insert-checked-lines": (totals.insert_checked_lines, ORDER_ITEMS.schema),
     "delete-lines": (totals.delete_lines, ORDER_ITEMS.schema[:2]),
     "change-lines": (totals.apply_line_changes, totals.LINE_CHANGE_SCHEMA),
     "insert-reviews": (ratings.insert_reviews, REVIEWS.schema),
@@ -60,7 +61,9 @@ def _init(spark: SparkSession, args) -> None:
 
 def _load(spark: SparkSession, args) -> DataFrame:
     """Load a folder of CSV files into a warehouse."""
-    return load_csv_folder(spark, args.csv_folder, args.warehouse, args.strict)
+    if args.raw_records:
+        return load_records(spark, args.csv_folder, args.warehouse, args.strict)
+    return load_csv_folder(spark, args.csv_folder, args.warehouse, args.strict, args.single_line)
 
 
 def _pull(spark: SparkSession, args) -> None:
@@ -134,10 +137,10 @@ def _stream(spark: SparkSession, args) -> None:
     follow(feed, Warehouse(spark, args.warehouse), args.job, job, args.every).awaitTermination()
 
 
-def _unused(spark: SparkSession, args) -> None:
-    """List the data folders of a warehouse that its last versions no longer read."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep_versions):
-        print(folder)
+def _rewrite(spark: SparkSession, args) -> None:
+    """Store a table anew in key order, merging the folders that many small batches have left."""
+    with Warehouse(spark, args.warehouse).transaction() as tx:
+        tx.rewrite(args.table_name)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
         "stored_table": {"choices": NORMALIZED_TABLES},
         "data": {"help": "an extract of Parquet tables, or a warehouse"},
         "--strict": {"action": "store_true", "help": "fail on any violation"},
+        "--single-line": {"nargs": "+", "default": (), "help": "tables with no line break in text"},
+        "--raw-records": {"action": "store_true", "help": "parse strictly and keep rejected text"},
         "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
         "--target": {"help": "where a query that stores something does so"},
@@ -158,11 +163,10 @@ def _parser() -> argparse.ArgumentParser:
         "--limit": {"type": int},
         "--every": {"help": "keep running and look for files at this interval, e.g. '1 minute'"},
         "--connections": {"type": int, "default": 8},
-        "--keep-versions": {"type": int, "default": 10},
     }
     for run, usage in (
         (_init, "warehouse"),
-        (_load, "csv_folder warehouse --strict"),
+        (_load, "csv_folder warehouse --strict --single-line --raw-records"),
         (_pull, "table extract --source-table --query --connections"),
         (_check, "data evidence --strict"),
         (_publish, "data target --as-of"),
@@ -171,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         (_insert, "stored_table warehouse batch"),
         (_apply, "job warehouse batch"),
         (_stream, "job warehouse feed --every"),
-        (_unused, "warehouse --keep-versions"),
+        (_rewrite, "table_name warehouse"),
     ):
         command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, output=None)

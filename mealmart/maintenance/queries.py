@@ -16,6 +16,7 @@ from mealmart.functions.documents import key_count, with_document
 from mealmart.functions.text import is_one_of
 from mealmart.functions.times import on_or_after
 from mealmart.maintenance import baskets, edits, inserts, placement, ratings, summaries, totals
+from mealmart.maintenance.retirement import TABLES_READ, retire_dormant
 from mealmart.policy import ORDER_ID_BASE, PAYMENT_ID_BASE, RECENT_DAYS, REPORTING_DATE
 from mealmart.schema import ORDERS, PAYMENTS
 from mealmart.session import materialize
@@ -23,6 +24,7 @@ from mealmart.sources.tables import once, open_tables, warehouse_over_extract
 
 # Jobs that split an extract into stored history and a new batch start the batch on this day.
 BATCH_START = REPORTING_DATE - timedelta(days=RECENT_DAYS)
+DELIVERY_OUTCOMES_TABLE = "delivery_insert_outcomes"
 
 
 def _flagged(rows: DataFrame, changed: DataFrame, key: str, name: str) -> DataFrame:
@@ -135,8 +137,12 @@ def checked_delivery_insert(
     with warehouse.transaction() as tx:
         if tx.claim("delivery_history"):
             tx.append("deliveries", deliveries.where(~in_batch))
-        judged = inserts.insert_rows(tx, "deliveries", deliveries.where(in_batch))
-    return judged.select("delivery_id", "order_id", F.nullif("reason", F.lit("")).alias("reason"))
+        if tx.claim(DELIVERY_OUTCOMES_TABLE):
+            judged = inserts.insert_rows(tx, "deliveries", deliveries.where(in_batch))
+            reason = F.nullif("reason", F.lit("")).alias("reason")
+            outcomes = judged.select("delivery_id", "order_id", reason)
+            tx.replace(DELIVERY_OUTCOMES_TABLE, outcomes, ["delivery_id"])
+    return warehouse.snapshot()[DELIVERY_OUTCOMES_TABLE]
 
 
 def append_customers_with_defaults(
@@ -172,6 +178,14 @@ def delete_orders_cascade(
         return edits.delete_orders(tx, tx["food_orders"].where(is_one_of("status", "cancelled")))
 
 
+def delete_parents_guarded(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Delete withdrawn, inactive and dormant rows that nothing refers to; return each outcome."""
+    with warehouse_over_extract(spark, data_dir, target, TABLES_READ).transaction() as tx:
+        return retire_dormant(tx, as_of)
+
+
 def set_json_preference(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Record that customers who ordered a hot dish like it spicy; return all preferences."""
     chosen = edits.customers_who_ordered(open_tables(spark, data_dir), spice_level="hot")

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from mealmart.analytics import customers, deliveries
 from mealmart.functions.numbers import mean, or_zero, share
-from mealmart.operators.frames import empty
 from mealmart.operators.merge import near
 from mealmart.schema import CUSTOMERS, MONEY_SUM, ORDERS, RESTAURANTS
 from mealmart.session import materialize
 from mealmart.sources.warehouse import Transaction
 
 CUSTOMER_SUMMARY_TABLE = "customer_order_summary"
+EARLY_ORDERS_TABLE = "orders_awaiting_customer"
 COURIER_DAYS_TABLE = "courier_daily_performance"
 RESTAURANT_KPIS_TABLE = "restaurant_kpis"
 PATRONAGE_TABLE = "restaurant_patronage"
@@ -27,25 +27,34 @@ COURIER_DAY_KEY = ["pickup_date", "courier_id"]
 PATRONAGE_KEY = ["customer_id", "restaurant_id"]
 
 
+def _admit_new_customers(tx: Transaction) -> None:
+    """Give customers who are not in the summary a row, with any orders that came before them."""
+    known, first_batch = customers.known_customers(tx), CUSTOMER_SUMMARY_TABLE not in tx
+    new = known if first_batch else known.join(tx[CUSTOMER_SUMMARY_TABLE], "customer_id", "anti")
+    rows = customers.summarize(new.join(tx[EARLY_ORDERS_TABLE], "customer_id", "left"))
+    if first_batch:
+        tx.create(CUSTOMER_SUMMARY_TABLE, rows.schema, CUSTOMERS.key)
+    tx.append(CUSTOMER_SUMMARY_TABLE, rows)
+
+
 def add_to_customer_summary(tx: Transaction, orders: DataFrame) -> None:
     """Count new orders towards their customers.
 
-    The summary covers the customers who were known at its first batch, with or without orders.
-    Orders of anyone else are left out.
+    After each batch the summary covers all customers known by then, with or without orders. The
+    orders of anyone else are tallied aside, and count once that customer is known.
     """
-    if CUSTOMER_SUMMARY_TABLE not in tx:
-        tables = {name: tx[name] for name in ("customers", "users")}
-        summary = customers.order_summary({**tables, ORDERS.name: empty(tx.spark, ORDERS.schema)})
-        tx.replace(CUSTOMER_SUMMARY_TABLE, summary, CUSTOMERS.key)
+    renamed = {
+        "total_orders": "new_orders",
+        "total_spent": "newly_spent",
+        "delivered_orders": "newly_delivered",
+    }
+    tallies = materialize(customers.order_history(orders).select("customer_id", *renamed))
+    if EARLY_ORDERS_TABLE not in tx:
+        tx.create(EARLY_ORDERS_TABLE, tallies.schema, CUSTOMERS.key)
+    _admit_new_customers(tx)
+    early = materialize(tallies.join(tx[CUSTOMER_SUMMARY_TABLE], "customer_id", "anti"))
+    tx.accumulate(EARLY_ORDERS_TABLE, early)
 
-    added = materialize(
-        customers.order_history(orders).select(
-            "customer_id",
-            F.col("total_orders").alias("new_orders"),
-            F.col("total_spent").alias("newly_spent"),
-            F.col("delivered_orders").alias("newly_delivered"),
-        )
-    )
     count = F.col("total_orders") + F.col("new_orders")
     spent = or_zero("total_spent", MONEY_SUM) + F.col("newly_spent")
     assignments = {
@@ -54,7 +63,7 @@ def add_to_customer_summary(tx: Transaction, orders: DataFrame) -> None:
         "avg_order_value": mean(spent, count, places=6),
         "delivered_orders": F.col("delivered_orders") + F.col("newly_delivered"),
     }
-    tx.update(CUSTOMER_SUMMARY_TABLE, added, assignments)
+    tx.update(CUSTOMER_SUMMARY_TABLE, tallies.withColumnsRenamed(renamed), assignments)
 
 
 def add_to_courier_days(tx: Transaction, batch: DataFrame) -> None:

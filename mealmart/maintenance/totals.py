@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from mealmart.functions.numbers import or_zero, order_amounts
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near, with_parents_known
-from mealmart.operators.skew import lookup
+from mealmart.operators.skew import distinct_by, lookup
 from mealmart.quality.checks import in_range
 from mealmart.schema import MONEY, ORDER_ITEMS, ORDERS
 from mealmart.session import materialize, run_together
-from mealmart.sources.warehouse import Transaction
+from mealmart.sources.warehouse import Snapshot, Transaction
 
 QUARANTINE_TABLE = "quarantined_lines"
 SEQUENCES_TABLE = "line_sequences"
@@ -31,9 +31,12 @@ def _reprice(tx: Transaction, changed: DataFrame, others: DataFrame) -> DataFram
         lines.select("order_id", "line_total", F.lit(touched).alias("touched"))
         for lines, touched in ((changed, True), (others, False))
     ]
+    return _reprice_touched(tx, union_all(marked))
+
+
+def _reprice_touched(tx: Transaction, lines: DataFrame) -> DataFrame:
     sums = materialize(
-        union_all(marked)
-        .groupBy("order_id")
+        lines.groupBy("order_id")
         .agg(F.sum("line_total").alias("line_sum"), F.max("touched").alias("touched"))
         .where("touched")
         .drop("touched")
@@ -58,17 +61,17 @@ def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
 
     ``keys`` has ``order_id``, ``item_id`` or both.
     """
-    stored = tx[ORDER_ITEMS.name].select(*ORDER_ITEMS.key)
+    key, keys = ORDER_ITEMS.key, materialize(keys.distinct())
+    stored = tx[ORDER_ITEMS.name].select(*key, "line_total")
     if "order_id" in keys.columns:
         stored = near(stored, keys, "order_id")
-    matches = lookup(
-        stored, keys.distinct(), keys.columns, "semi", spread_by=ORDER_ITEMS.key, merge_copies=True
-    )
-    deleted = materialize(matches.select(*ORDER_ITEMS.key).distinct())
-    tx.delete(ORDER_ITEMS.name, deleted)
-    remaining = _stored_near(tx[ORDER_ITEMS.name], deleted).distinct()
+    marks = keys.withColumn("touched", F.lit(True))
+    lines = lookup(stored, marks, keys.columns, "left", spread_by=key, merge_copies=True)
+    tx.delete(ORDER_ITEMS.name, keys)
     # A deleted line marks its order as changed and adds nothing, so an emptied order sums to 0.
-    return _reprice(tx, deleted.withColumn("line_total", F.lit(0).cast(MONEY)), remaining)
+    charge = or_zero(F.when(F.col("touched").isNull(), F.col("line_total")), MONEY)
+    once = distinct_by(lines, "order_id", sample_from=stored)
+    return _reprice_touched(tx, once.withColumn("line_total", charge))
 
 
 def _latest_changes(changes: DataFrame) -> DataFrame:
@@ -124,6 +127,29 @@ def screen_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     return accepted
 
 
+def insert_checked_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
+    """Screen new lines and reprice by those accepted; return the ids of their orders."""
+    earlier = tx[ORDER_ITEMS.name]
+    accepted = screen_lines(tx, lines)
+    return _reprice(tx, accepted, _stored_near(earlier, accepted).distinct())
+
+
+def screening_report(stored: Snapshot) -> DataFrame:
+    """The accepted and rejected lines and the amounts of every order, known or only named."""
+    counted = {"accepted_lines": ORDER_ITEMS.name, "rejected_lines": QUARANTINE_TABLE}
+    lines = union_all(
+        stored[table].select("order_id", F.lit(name).alias("counts_as"))
+        for name, table in counted.items()
+    )
+    counts = [F.count_if(F.col("counts_as") == name).alias(name) for name in counted]
+    return (
+        stored[ORDERS.name]
+        .join(lines.groupBy("order_id").agg(*counts), "order_id", "full")
+        .select("order_id", *counted, "subtotal", "tax", "delivery_fee", "total")
+        .fillna(0, list(counted))
+    )
+
+
 def amounts_report(orders: DataFrame, touched: DataFrame) -> DataFrame:
     """Every order's amounts, and whether its id is among the ``touched`` rows."""
     flagged = touched.select("order_id", F.lit(True).alias("touched")).distinct()

@@ -53,6 +53,17 @@ def stream_validated_lines(
     return accepted.unionByName(stored[totals.QUARANTINE_TABLE]).drop("unit_price")
 
 
+def stream_checked_order_totals(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Screen arriving order lines and reprice by the valid ones; return every order's state."""
+    warehouse = warehouse_over_extract(
+        spark, data_dir, target, ["food_orders", "menu_items"], empty=["order_items"]
+    )
+    stored = _catch_up(warehouse, data_dir, "order_items", totals.insert_checked_lines)
+    return totals.screening_report(stored)
+
+
 def stream_restaurant_ratings(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

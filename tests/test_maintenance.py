@@ -217,6 +217,63 @@ def test_a_customer_repeats_across_batches_and_a_rerun_adds_nothing(spark, tmp_p
     assert by_key(stored, "restaurant_id", "orders_count") == {1: 3, 2: 1, 3: 1}
 
 
+def test_a_customer_who_joins_later_gets_all_their_orders(spark, make_warehouse):
+    warehouse = make_warehouse(users=[{}] * 3)
+    with warehouse.transaction() as tx:
+        early = [{"total": 1}, {"customer_id": 2, "total": 10}]
+        summaries.add_to_customer_summary(tx, rows_of(spark, "food_orders", early))
+        tx.append("customers", rows_of(spark, "customers", [{"customer_id": n} for n in (2, 3)]))
+    for total in (20, 30):
+        with warehouse.transaction() as tx:
+            later = rows_of(spark, "food_orders", [{"customer_id": 2, "total": total}])
+            summaries.add_to_customer_summary(tx, later)
+    summary = warehouse.snapshot()[summaries.CUSTOMER_SUMMARY_TABLE]
+    expected = {1: (1, 1), 2: (3, 20), 3: (0, None)}
+    assert by_key(summary, "customer_id", "total_orders", "avg_order_value") == expected
+
+
+def test_a_second_checked_insert_of_deliveries_changes_no_table(spark, tmp_path, target):
+    trips = [{}, {"pickup_time": NOON}, {"order_id": 2, "pickup_time": NOON}]
+    data = write_extract(tmp_path / "data", food_orders=[{}, {}], deliveries=trips)
+    for _ in range(2):
+        outcomes = queries.checked_delivery_insert(spark, data, target)
+        assert by_key(outcomes, "delivery_id", "reason") == {2: "check_unique:order_id", 3: None}
+        assert open_tables(spark, target).version == 2
+
+
+def test_parents_go_only_once_nothing_refers_to_them(spark, tmp_path, target):
+    data = write_extract(
+        tmp_path / "data",
+        users=[{}] * 5,
+        customers=[{}] * 3,
+        addresses=[{"customer_id": n} for n in (1, 2, 3)],
+        restaurants=[{}, {"owner_user_id": 4}],
+        menu_items=[{"menu_is_active": 0}, {"menu_is_active": 0, "restaurant_id": 2}],
+        couriers=[{"is_active": 0}, {"user_id": 5, "is_active": None}],
+        food_orders=[{}, {"customer_id": 2, "address_id": 2, "order_time": "2025-05-01 23:59"}],
+        order_items=[{"item_id": 1}] * 2,
+    )
+    outcomes = queries.delete_parents_guarded(spark, data, target)
+    assert sorted(values(outcomes)) == [
+        ("addresses", 2, "blocked", 1),
+        ("addresses", 3, "deleted", 0),
+        ("couriers", 1, "deleted", 0),
+        ("customers", 2, "blocked", 2),
+        ("customers", 3, "deleted", 0),
+        ("menu_items", 1, "blocked", 1),
+        ("menu_items", 2, "deleted", 0),
+        ("restaurants", 2, "deleted", 0),
+        ("users", 1, "blocked", 2),
+        ("users", 2, "blocked", 1),
+        ("users", 3, "deleted", 0),
+        ("users", 4, "deleted", 0),
+    ]
+    stored = open_tables(spark, target)
+    assert sorted(values(stored["users"], "user_id")) == [1, 2, 5]
+    again = queries.delete_parents_guarded(spark, data, target)
+    assert set(values(again, "outcome")) == {"blocked"}
+
+
 def test_a_restart_adds_no_note_twice(spark, tmp_path, target):
     note = "<note>Leave at door</note>"
     data = write_extract(

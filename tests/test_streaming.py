@@ -137,6 +137,22 @@ def test_each_line_is_accepted_or_quarantined_once(spark, tmp_path, target):
     assert values(open_tables(spark, target)["order_items"], "order_id", "item_id") == [(1, 1)]
 
 
+def test_only_accepted_lines_reach_the_totals_even_after_a_stop(spark, tmp_path, target):
+    first = [line(1, 1, 10), line(2, 1, 99, quantity=0)]
+    data = write_extract(
+        tmp_path / "data", menu_items=[{}, {}], food_orders=[{}, {}], order_items=first
+    )
+    queries.stream_checked_order_totals(spark, data, target)
+    add_file(data, "order_items", [*first, line(1, 2, 5), line(1, 9, 99), line(9, 1)])
+    with stop_before_commit():
+        queries.stream_checked_order_totals(spark, data, target)
+    assert sorted(values(queries.stream_checked_order_totals(spark, data, target))) == [
+        (1, 2, 1, 15, Decimal("1.95"), 1, Decimal("17.95")),
+        (2, 0, 1, 1, 1, 1, 1),
+        (9, 0, 1, None, None, None, None),
+    ]
+
+
 def test_late_and_repeated_reviews(spark, tmp_path, target):
     data = write_extract(tmp_path / "data", reviews=[{"rating": 5}])
     queries.stream_restaurant_ratings(spark, data, target)
