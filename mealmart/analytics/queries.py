@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.analytics import customers, deliveries, menus, restaurants
+from mealmart.analytics import customers, deliveries, demand, menus, restaurants
 from mealmart.operators.frames import fill_numeric_nulls, value_counts
 from mealmart.operators.histogram import histogram
 from mealmart.policy import REPORTING_DATE
@@ -211,6 +211,13 @@ def demand_by_time_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.demand_by_time_slot(open_tables(spark, data_dir))
 
 
+def demand_forecast_dataset(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Each restaurant's daily orders and revenue, beside the calendar and its earlier demand."""
+    return demand.forecast_dataset(open_tables(spark, data_dir), as_of)
+
+
 def menu_term_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the keyword index over all dishes, store it in the warehouse ``target``, return it."""
     with Warehouse(spark, target or work_folder(spark, "index")).transaction() as tx:
