@@ -48,7 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the BPE ``ids``, and a digest of the text that they decode to."""
     vocabulary = bpe.Vocabulary(tokenizer_file(BYTE_VOCABULARY))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -64,48 +64,21 @@ def _require_plain_byte_level(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE vocabularies are supported.")
 
 
-class Vocabulary:
-    """The tokens and merges in a ``tokenizers`` JSON file. Only the submitting machine reads it.
-
-    With ``match_special``, a special token's string in a text becomes that token, as it does by
-    default in the tokenizers library. Without, it is ordinary text.
-    """
-
-    def __init__(self, path: str, match_special: bool = True):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _require_plain_byte_level(spec)
-        ids = spec["model"]["vocab"]
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        to_byte = {0x100 + index: byte for index, byte in enumerate(hidden)}
+class Merges:
+    """The merges that can ever apply: those whose halves survive side by side until their turn."""
 
-        self._bytes = [b""] * (1 + max([*ids.values(), *special.values()]))
-        for spelling, token in ids.items():
-            if spelling not in special:
-                self._bytes[token] = spelling.translate(to_byte).encode("latin-1")
+    def __init__(self, byte_tokens: list[int], merges: list[tuple[int, int, int]]):
         # For each token that encoding can produce: the rank of its merge, and its two halves.
-        self._origins = {t: (-1, t, t) for t, own in enumerate(self._bytes) if len(own) == 1}
-        if len(self._origins) != 256:
-            raise ValueError("The vocabulary lacks a token for some byte.")
-        for content, token in special.items():
-            self._bytes[token] = content.encode()
-
+        self.origins = {token: (-1, token, token) for token in byte_tokens}
         self._ranks: dict[tuple[int, int], int] = {}
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self._add_merges([(ids[left], ids[right], ids[left + right]) for left, right in merges])
-        self._special = special if match_special else {}
-        self._split_patterns = _split_pattern(0xFFFF), _split_pattern(sys.maxunicode)
-
-    def _add_merges(self, merges: list[tuple[int, int, int]]) -> None:
-        """Keep the merges that can ever apply: those whose halves survive side by side."""
-        made = set(self._origins)
+        made = set(byte_tokens)
         for rank, (left, right, token) in enumerate(merges):
             if not {left, right} <= made:
                 raise ValueError(f"Merge {rank} uses a token that no earlier merge makes.")
             made.add(token)
-            if left in self._origins and right in self._origins and self.compatible(left, right):
+            if left in self.origins and right in self.origins and self.compatible(left, right):
                 self._ranks[left, right] = rank
-                self._origins[token] = rank, left, right
+                self.origins[token] = rank, left, right
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE turns the bytes of two tokens into just these two tokens.
@@ -115,8 +88,8 @@ class Vocabulary:
         """
         deadline = math.inf
         while self._ranks.get((left, right), math.inf) >= deadline:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
+            left_rank, _, left_tail = self.origins[left]
+            right_rank, right_head, _ = self.origins[right]
             if left_rank > right_rank:
                 deadline, left = left_rank, left_tail
             elif right_rank >= 0:
@@ -126,6 +99,37 @@ class Vocabulary:
                 return True
         return False
 
+
+class Vocabulary:
+    """The tokens and merges in a ``tokenizers`` JSON file. Only the submitting machine reads it.
+
+    With ``match_special``, a special token's string in a text becomes that token, as it does by
+    default in the tokenizers library. Without, it is ordinary text.
+    """
+
+    def __init__(self, path: str, match_special: bool = True):
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
+        _require_plain_byte_level(spec)
+        ids = spec["model"]["vocab"]
+        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+        to_byte = {0x100 + index: byte for index, byte in enumerate(hidden)}
+
+        self._bytes = [b""] * (1 + max([*ids.values(), *special.values()]))
+        for spelling, token in ids.items():
+            if spelling not in special:
+                self._bytes[token] = spelling.translate(to_byte).encode("latin-1")
+        byte_tokens = [token for token, own in enumerate(self._bytes) if len(own) == 1]
+        if len(byte_tokens) != 256:
+            raise ValueError("The vocabulary lacks a token for some byte.")
+        for content, token in special.items():
+            self._bytes[token] = content.encode()
+
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        self._merges = Merges(byte_tokens, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._special = special if match_special else {}
+        self._split_patterns = _split_pattern(0xFFFF), _split_pattern(sys.maxunicode)
+
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one piece, across whose ends nothing merges."""
         if piece in self._special:
@@ -145,7 +149,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = [self._split(text) for text in texts.to_pylist()]
-        return self._cache.encode(pa.array(pieces, pa.list_(pa.string())))
+        return self._cache.encode(pa.array(pieces, pa.list_(pa.string())), self._encode_pieces)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Null and unknown ids are skipped. Broken UTF-8 becomes replacement characters."""
@@ -155,6 +159,9 @@ class Vocabulary:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [array("i", self.encode_piece(piece)).tobytes() for piece in pieces]
+
     def _split(self, text: str) -> list[str]:
         # Classes within the basic plane compile to bitmaps, which match many times faster.
         pattern = self._split_patterns[_BEYOND_BASIC_PLANE.search(text) is not None]
@@ -171,7 +178,7 @@ class Vocabulary:
     @cached_property
     def _suffix_matcher(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        for token in self._origins:
+        for token in self._merges.origins:
             data = self._bytes[token]
             automaton.add_word(data.decode("latin-1"), (token, len(data)))
         automaton.make_automaton()
@@ -179,11 +186,11 @@ class Vocabulary:
 
     @cached_property
     def _compatible(self):
-        return lru_cache(MAX_CACHED_PAIRS)(self.compatible)
+        return lru_cache(MAX_CACHED_PAIRS)(self._merges.compatible)
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(lambda new: [array("i", self.encode_piece(p)).tobytes() for p in new])
+        return PieceCache()
 
     @cached_property
     def _bytes_or_nothing(self) -> pa.Array:
@@ -194,8 +201,12 @@ class Vocabulary:
         return {name: value for name, value in vars(self).items() if name not in vars(Vocabulary)}
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each document's whole text."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
+    """``doc_id`` and the ``ids`` of each document's whole text.
+
+    ``round_trip`` adds the ``text`` that the ids decode to. That equals a ``decode`` afterwards,
+    but needs one Python worker per task instead of two.
+    """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -203,10 +214,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for batch in batches:
             for part in chunks(batch["text"]):
                 ids = shared.value.encode(batch["text"][part])
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+                decoded = {"text": shared.value.decode(ids)} if round_trip else {}
+                yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids, **decoded})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>"
+    return texts.mapInArrow(encode_batches, f"{schema}, text string" if round_trip else schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

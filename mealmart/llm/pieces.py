@@ -15,6 +15,9 @@ from mealmart.llm.words import flat_bytes
 MAX_CACHED_PIECES = 1_000_000
 MAX_CACHED_CHARACTERS = 16_000_000
 
+# Gives, for each piece, the bytes of its ids as 32-bit integers.
+PieceEncoder = Callable[[list[str]], Iterable[bytes]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -25,25 +28,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceCache:
-    """Remembers what ``encode_new`` returned: for each piece, its ids as 32-bit integers' bytes.
-
-    A full cache is emptied, which costs time and changes no result.
-    """
+    """Remembers the ids of pieces. Once full it is emptied, which changes no result."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_new = encode_new
+    def __init__(self):
         self._known: dict[str, bytes] = {}
         self._characters = 0
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+    def encode(self, texts: pa.ListArray, encode_new: PieceEncoder) -> pa.ListArray:
         """The ids of texts that are given as lists of pieces."""
         pieces = texts.flatten().dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
+        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False), encode_new)
         data, piece_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
         text_bounds = piece_bounds[bounds_of(texts.value_lengths().to_numpy())] // 4
         return pa.ListArray.from_arrays(pa.array(text_bounds, pa.int32()), data.view(np.int32))
 
-    def _look_up(self, pieces: np.ndarray) -> np.ndarray:
+    def _look_up(self, pieces: np.ndarray, encode_new: PieceEncoder) -> np.ndarray:
         known = self._known
         if len(known) > MAX_CACHED_PIECES or self._characters > MAX_CACHED_CHARACTERS:
             known.clear()
@@ -51,7 +50,7 @@ class PieceCache:
         found = np.fromiter(map(known.get, pieces), object, len(pieces))
         is_new = np.equal(found, None)
         new = pieces[is_new].tolist()
-        found[is_new] = encoded = np.fromiter(self._encode_new(new), object, len(new))
+        found[is_new] = encoded = np.fromiter(encode_new(new), object, len(new))
         known.update(zip(new, encoded))
         self._characters += sum(map(len, new))
         return found

@@ -76,8 +76,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None):
     """Digests of each document's byte-level BPE ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

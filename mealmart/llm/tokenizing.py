@@ -64,11 +64,11 @@ class Encoder:
     """A tokenizer's JSON, which each worker loads on first use."""
 
     def __init__(self, spec: str, by_word: bool):
-        self._spec, self._by_word = spec, by_word
+        self._spec, self._by_word, self._cache = spec, by_word, PieceCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
-            return self._cache.encode(_words(texts))
+            return self._cache.encode(_words(texts), self._encode_words)
         ids = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
@@ -89,10 +89,6 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         return _load(self._spec)
 
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_words)
-
 
 def tokenize(docs: DataFrame, tokenizer_path: str, *, by_word: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, without added tokens, truncation or padding.
