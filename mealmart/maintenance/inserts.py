@@ -36,8 +36,8 @@ def insert_rows(
     """
     table = NORMALIZED_TABLES[name]
     batch = screening.stage(with_defaults(rows, table, now), table)
-    verdicts = screening.verdicts(batch, table, _parents_near(tx, table, batch), stored=tx[name])
-    judged = materialize(screening.judged_records(batch, verdicts))
+    screened = screening.screen(batch, table, _parents_near(tx, table, batch), stored=tx[name])
+    judged = materialize(screening.distinct_records(screened.records()))
 
     good, bad = screening.accepted(judged, table), screening.rejected(judged, table)
     if name in WITH_EFFECTS:

@@ -1,7 +1,7 @@
 """Loading CSV files or their raw records into a warehouse of typed, valid, normalized tables.
 
 Records are parsed once and written down unshuffled. All checks across rows then run on their keys
-and pointers, and the verdicts meet the full records only in the write that stores the table.
+and pointers, and their findings meet the full records only in the write that stores the table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from mealmart.operators.frames import MissingInputError, require_columns, union_
 from mealmart.operators.merge import update_rows
 from mealmart.quality import screening
 from mealmart.quality.gate import IntegrityError
-from mealmart.quality.screening import QUARANTINE_KEY, QUARANTINE_TABLE
+from mealmart.quality.screening import QUARANTINE_KEY, QUARANTINE_TABLE, Screened
 from mealmart.schema import EXTRACT_TABLES, MONEY_SUM, NORMALIZED_TABLES, Table
 from mealmart.session import is_small, run_together, short_lived_intermediates
 from mealmart.sources import files
@@ -46,26 +46,31 @@ def _find_csv(spark: SparkSession, folder: str, name: str) -> str:
     raise MissingInputError(f"The input table {name} is missing: there is no {folder}/{name}.csv")
 
 
-def _judge_parents_first(staged: Frames, layout: dict[str, Table], first_wins: bool) -> Frames:
-    """Judge each table against its parents' accepted keys, so that rejections cascade."""
-    verdicts, loaded = {}, {}
+def _screen_parents_first(
+    parsed: Frames, layout: dict[str, Table], first_wins: bool
+) -> dict[str, Screened]:
+    """Screen each table against its parents' accepted keys, so that rejections cascade."""
+    staged = run_together(lambda name: screening.stage(parsed[name], layout[name]), layout)
+    staged, screened, loaded = dict(zip(layout, staged)), {}, {}
 
     def judge(name: str) -> None:
-        own = screening.verdicts(staged[name], layout[name], loaded, first_wins=first_wins)
-        verdicts[name], loaded[name] = own, own.where(screening.is_accepted())
+        screened[name] = screening.screen(staged[name], layout[name], loaded, first_wins=first_wins)
+        loaded[name] = screened[name].accepted_keys()
 
     order = TopologicalSorter({name: table.parents for name, table in layout.items()})
     order.prepare()
     while ready := order.get_ready():
         run_together(judge, ready)
         order.done(*ready)
-    return verdicts
+    return {name: screened[name] for name in layout}
 
 
-def _refuse_any_rejection(verdicts: Frames) -> None:
+def _refuse_any_rejection(screened: dict[str, Screened]) -> None:
     rejected = union_all(
-        rows.where(~screening.is_accepted()).select(F.lit(name).alias("table_name"))
-        for name, rows in verdicts.items()
+        screening.distinct_records(own.records().where(~screening.is_accepted())).select(
+            F.lit(name).alias("table_name")
+        )
+        for name, own in screened.items()
     )
     if counts := dict(sorted(rejected.groupBy("table_name").count().collect())):
         raise IntegrityError(f"Nothing was loaded. Rejected records per table: {counts}")
@@ -82,42 +87,47 @@ def _recomputed(name: str, records: DataFrame, stored: Snapshot) -> DataFrame:
     return records
 
 
-def _store(tx: Transaction, staged: Frames, verdicts: Frames, layout: dict[str, Table]) -> Frames:
-    """Recreate the tables from the good records; return the others, by table."""
-    judged = {name: screening.judged_records(staged[name], verdicts[name]) for name in layout}
+def _store(tx: Transaction, screened: dict[str, Screened]) -> Frames:
+    """Recreate the tables from the good records; return the others, by table and each once."""
     is_good = screening.is_accepted()
 
     def store_table(name: str) -> DataFrame:
-        records = screening.respelled(judged[name], layout[name])
+        own = screened[name]
+        records = screening.respelled(own.records(), own.table)
+        if name == "menu_items" and "menus" not in screened:
+            tx.append("menus", menus_of(records.where(is_good)))
         if "record" in records.columns:
             records = records.withColumn("record", F.when(~is_good, F.col("record")))
-        records = _recomputed(name, records, tx)
-        if not is_small(staged[name]):
+        records = _recomputed(name, records.drop("digest"), tx)
+        records = records.withColumn("record_id", F.when(~is_good, F.col("record_id")))
+        if not is_small(own.staged):
             # Folders cut by key range let later batches find and rewrite only a few of them.
-            records = records.repartitionByRange(*layout[name].key, "record_id")
-        return tx.append_where(name, records, is_good)
+            records = records.repartitionByRange(*own.table.key, "record_id")
+        return screening.distinct_records(tx.append_where(name, records, is_good))
 
     create_tables(tx)
     rejected = {}
-    for names in ([name for name in layout if name not in DERIVED_COLUMNS], DERIVED_COLUMNS):
+    for names in ([name for name in screened if name not in DERIVED_COLUMNS], DERIVED_COLUMNS):
         largest_first = list(reversed(names))
         rejected.update(zip(largest_first, run_together(store_table, largest_first)))
-    if "menus" not in layout:
-        tx.append("menus", menus_of(judged["menu_items"].where(is_good)))
     return rejected
 
 
-def _report(verdicts: Frames, stored: Snapshot) -> DataFrame:
-    rows_read = F.coalesce(F.sum("copies"), F.lit(0))
-    counts = union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            rows_read.alias("rows_read"),
-            (rows_read - F.count("*")).alias("rows_repeated"),
-            F.count_if(~screening.is_accepted()).alias("rows_rejected"),
-            F.count_if(screening.is_accepted()).alias("rows_loaded"),
-        )
-        for name, rows in verdicts.items()
+def _report(screened: dict[str, Screened], rejected: Frames, stored: Snapshot) -> DataFrame:
+    staged = {name: own.staged for name, own in screened.items()}
+    counted = {"rows_read": staged, "rows_rejected": rejected, "rows_loaded": stored}
+    listed = union_all(
+        tables[name].select(F.lit(name).alias("table_name"), F.lit(count).alias("counts_as"))
+        for count, tables in counted.items()
+        for name in screened
+    )
+    names = stored.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(screened))))
+    repeated = "rows_read - rows_rejected - rows_loaded AS rows_repeated"
+    counts = (
+        listed.union(names.withColumn("counts_as", F.lit("nothing")))
+        .groupBy("table_name")
+        .agg(*[F.count_if(F.col("counts_as") == count).alias(count) for count in counted])
+        .selectExpr("table_name", "rows_read", repeated, "rows_rejected", "rows_loaded")
     )
     control_sums = union_all(
         stored[name].agg(
@@ -132,12 +142,11 @@ def _load(
     tx: Transaction, parsed: Frames, layout: dict[str, Table], strict: bool, first_wins: bool
 ) -> tuple[Frames, DataFrame]:
     """Store the parsed tables; return each one's rejected records, and the load report."""
-    staged = run_together(lambda name: screening.stage(parsed[name], layout[name]), layout)
-    staged = dict(zip(layout, staged))
-    verdicts = _judge_parents_first(staged, layout, first_wins)
+    screened = _screen_parents_first(parsed, layout, first_wins)
     if strict:
-        _refuse_any_rejection(verdicts)
-    return _store(tx, staged, verdicts, layout), _report(verdicts, tx)
+        _refuse_any_rejection(screened)
+    rejected = _store(tx, screened)
+    return rejected, _report(screened, rejected, tx)
 
 
 @short_lived_intermediates()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ def stage(records: DataFrame, table: Table) -> DataFrame:
     """Read the records once, without a shuffle, noting as ``reason`` the rules that each breaks.
 
     Raw records bring their ``record_id`` and are copies if their text is equal. Others are
-    numbered here, and are copies if their values are.
+    numbered here, and are copies if their values are. ``digest`` tells apart those with one key.
     """
     if MALFORMED not in records.columns:
         records = records.withColumn(MALFORMED, F.lit(None).cast("string"))
     if "record_id" in records.columns:
-        identity = {"digest": F.md5("record")}
+        identity = {"digest": F.xxhash64("record")}
     else:
         # A hash passes over nulls, so it is also told where they are.
         digest = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
@@ -40,60 +42,94 @@ def stage(records: DataFrame, table: Table) -> DataFrame:
     return materialize(records.withColumns({**identity, "reason": reason}))
 
 
-def _contends(table: Table) -> Column:
-    has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
-    return has_key & ~F.col("reason").isin(MALFORMED, KEY_REFUSED)
+def _has_key(table: Table) -> Column:
+    is_whole = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
+    return is_whole & (F.col("reason") != MALFORMED)
+
+
+@dataclass(frozen=True)
+class Screened:
+    """Staged records, those that compete for their key, and what was found about some keys."""
 
+    table: Table
+    staged: DataFrame
+    contenders: DataFrame
+    findings: DataFrame
+    first_wins: bool
 
-def _first_keeps_key(records: DataFrame, staged: DataFrame, table: Table) -> DataFrame:
-    by_key = staged.where(_contends(table)).groupBy(*table.key)
-    firsts = by_key.agg(F.min("record_id").alias("first_id"))
-    known = lookup(records, firsts, table.key, "left", spread_by=["record_id"], sample_from=staged)
-    stands = (F.col("reason") == MALFORMED) | (F.col("record_id") == F.col("first_id"))
-    reason = F.when(stands, F.col("reason")).otherwise(KEY_REFUSED)
-    return materialize(known.withColumn("reason", reason))
+    def accepted_keys(self) -> DataFrame:
+        """The keys of the good records, some perhaps more than once."""
+        key, faulty = self.table.key, self.findings.where("size(faults) > 0")
+        return self.contenders.where(is_accepted()).select(*key).join(faulty, key, "anti")
 
+    def records(self) -> DataFrame:
+        """Each good record once, and every copy of the others, with their full ``reason``."""
+        rows = lookup(self.staged, self.findings, self.table.key, "left", spread_by=["record_id"])
+        further = F.when(_has_key(self.table), F.sort_array("faults"))
+        reason = F.trim(F.concat_ws(" ", "reason", further))
+        if self.first_wins:
+            is_refused = ~_has_key(self.table) | (F.col("digest") != F.col("first_digest"))
+            reason = F.when(is_refused & (reason != MALFORMED), KEY_REFUSED).otherwise(reason)
+        judged = rows.withColumn("reason", reason)
+        is_copy = is_accepted() & (F.col("record_id") > F.col("first_id"))
+        return judged.where(~is_copy.eqNullSafe(True)).select(*self.staged.columns)
 
-def verdicts(
+
+def screen(
     staged: DataFrame,
     table: Table,
     parents: Tables,
     stored: DataFrame | None = None,
     first_wins: bool = False,
-) -> DataFrame:
-    """The key, ``record_id``, ``copies`` and ``reason`` of each distinct record; empty is good.
+) -> Screened:
+    """Run the checks across rows. They read only keys, pointers and unique values.
 
     Records that share a key and differ are all rejected, since nothing says which is right; with
     ``first_wins``, all but the first are. A key or unique value that the ``stored`` rows hold
-    stays theirs. Only keys, pointers and unique values are read, never the other columns.
+    stays theirs.
     """
-    compared = [f.name for f in table.fields if f.name in table.key or f.unique or f.parent]
-    records = staged.groupBy(*compared, "digest", "reason").agg(
-        F.min("record_id").alias("record_id"), F.count("*").alias("copies")
+    key, contenders = table.key, staged.where(_has_key(table))
+    repeated = (
+        contenders.groupBy(*key)
+        .agg(
+            F.min("record_id").alias("first_id"),
+            F.min_by("digest", "record_id").alias("first_digest"),
+            (F.min("digest") < F.max("digest")).alias("differ"),
+            F.count("*").alias("holders"),
+        )
+        .where("holders > 1")
     )
     if first_wins:
-        staged = records = _first_keeps_key(records, staged, table)
-    contenders = staged.where(_contends(table))
+        repeated = materialize(repeated.withColumn("differ", F.lit(False)))
+        compared = [f.name for f in table.fields if f.name in key or f.unique or f.parent]
+        placed = lookup(contenders, repeated, key, "left", spread_by=["record_id"])
+        firsts = placed.where("first_id IS NULL OR record_id = first_id")
+        contenders = materialize(firsts.select(*compared, "reason"))
+
     tables = {table.name: contenders, **{name: parents[name] for name in table.parents}}
     found = checks.table_violations(tables, table, [checks.UNIQUE, checks.FOREIGN_KEYS])
-    if not first_wins:
-        distinct = {table.name: records.where(_contends(table))}
-        found += checks.table_violations(distinct, table, [checks.PRIMARY_KEYS])
     if stored is not None:
         found += checks.already_taken(contenders, table, stored)
-
-    fault = F.concat_ws(":", "check_name", "column_name")
-    by_key = union_all(found).groupBy(*table.key).agg(F.collect_set(fault).alias("faults"))
-    judged = lookup(records, by_key, table.key, "left", spread_by=["record_id"], sample_from=staged)
-    further = F.when(_contends(table), F.sort_array("faults"))
-    reason = F.trim(F.concat_ws(" ", "reason", further)).alias("reason")
-    return materialize(judged.select(*table.key, "record_id", "copies", reason))
+    clash = F.when(F.col("differ"), f"{checks.PRIMARY_KEYS}:{','.join(key)}").alias("fault")
+    findings = (
+        union_all(found)
+        .select(*key, F.concat_ws(":", "check_name", "column_name").alias("fault"))
+        .unionByName(repeated.select(*key, clash, "first_id", "first_digest"), True)
+        .groupBy(*key)
+        .agg(
+            F.collect_set("fault").alias("faults"),
+            F.max("first_id").alias("first_id"),
+            F.max("first_digest").alias("first_digest"),
+        )
+    )
+    return Screened(table, staged, contenders, materialize(findings), first_wins)
 
 
-def judged_records(staged: DataFrame, its_verdicts: DataFrame) -> DataFrame:
-    """Each distinct record in full, with its ``copies`` and its ``reason``."""
-    outcomes = its_verdicts.select("record_id", "copies", "reason")
-    return staged.drop("digest", "reason").join(outcomes, "record_id")
+def distinct_records(judged: DataFrame) -> DataFrame:
+    """Merge the copies of each record under their lowest ``record_id``, and count them."""
+    return judged.groupBy(*judged.drop("record_id").columns).agg(
+        F.min("record_id").alias("record_id"), F.count("*").alias("copies")
+    )
 
 
 def is_accepted() -> Column:
