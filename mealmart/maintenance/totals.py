@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mealmart.functions.numbers import or_zero, order_amounts
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near, with_parents_known
-from mealmart.operators.skew import distinct_by, lookup
+from mealmart.operators.skew import distinct_by
 from mealmart.quality.checks import in_range
 from mealmart.schema import MONEY, ORDER_ITEMS, ORDERS
 from mealmart.session import materialize, run_together
@@ -26,17 +26,14 @@ LINE_CHANGE_SCHEMA = ORDER_ITEMS.schema.add("operation", "string").add("sequence
 
 
 def _reprice(tx: Transaction, changed: DataFrame, others: DataFrame) -> DataFrame:
-    """Reset each order with a ``changed`` line to the sum of its lines in both frames."""
-    marked = [
-        lines.select("order_id", "line_total", F.lit(touched).alias("touched"))
+    """Reset each order with a ``changed`` line to the sum of its distinct lines in both frames."""
+    marked = union_all(
+        lines.select(*ORDER_ITEMS.key, "line_total", F.lit(touched).alias("touched"))
         for lines, touched in ((changed, True), (others, False))
-    ]
-    return _reprice_touched(tx, union_all(marked))
-
-
-def _reprice_touched(tx: Transaction, lines: DataFrame) -> DataFrame:
+    )
     sums = materialize(
-        lines.groupBy("order_id")
+        distinct_by(marked, "order_id", sample_from=tx[ORDER_ITEMS.name])
+        .groupBy("order_id")
         .agg(F.sum("line_total").alias("line_sum"), F.max("touched").alias("touched"))
         .where("touched")
         .drop("touched")
@@ -53,7 +50,7 @@ def insert_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """Store the lines that are not stored yet; return the ids of the orders they belong to."""
     earlier = tx[ORDER_ITEMS.name]
     inserted = tx.append(ORDER_ITEMS.name, tx.unseen(lines, ORDER_ITEMS.name))
-    return _reprice(tx, inserted, _stored_near(earlier, inserted).distinct())
+    return _reprice(tx, inserted, _stored_near(earlier, inserted))
 
 
 def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
@@ -61,17 +58,10 @@ def delete_lines(tx: Transaction, keys: DataFrame) -> DataFrame:
 
     ``keys`` has ``order_id``, ``item_id`` or both.
     """
-    key, keys = ORDER_ITEMS.key, materialize(keys.distinct())
-    stored = tx[ORDER_ITEMS.name].select(*key, "line_total")
-    if "order_id" in keys.columns:
-        stored = near(stored, keys, "order_id")
-    marks = keys.withColumn("touched", F.lit(True))
-    lines = lookup(stored, marks, keys.columns, "left", spread_by=key, merge_copies=True)
-    tx.delete(ORDER_ITEMS.name, keys)
+    deleted = tx.delete(ORDER_ITEMS.name, materialize(keys.distinct()))
+    remaining = _stored_near(tx[ORDER_ITEMS.name], deleted)
     # A deleted line marks its order as changed and adds nothing, so an emptied order sums to 0.
-    charge = or_zero(F.when(F.col("touched").isNull(), F.col("line_total")), MONEY)
-    once = distinct_by(lines, "order_id", sample_from=stored)
-    return _reprice_touched(tx, once.withColumn("line_total", charge))
+    return _reprice(tx, deleted.withColumn("line_total", F.lit(0).cast(MONEY)), remaining)
 
 
 def _latest_changes(changes: DataFrame) -> DataFrame:
@@ -131,7 +121,7 @@ def insert_checked_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     """Screen new lines and reprice by those accepted; return the ids of their orders."""
     earlier = tx[ORDER_ITEMS.name]
     accepted = screen_lines(tx, lines)
-    return _reprice(tx, accepted, _stored_near(earlier, accepted).distinct())
+    return _reprice(tx, accepted, _stored_near(earlier, accepted))
 
 
 def screening_report(stored: Snapshot) -> DataFrame:

@@ -166,14 +166,17 @@ class Transaction(Snapshot):
         """Apply ``update_rows`` to the rows whose primary key is in ``changes``."""
         key = self._table(name).key
         if (rows := self._take_out(name, changes.select(*key))) is not None:
-            self._put_back(name, update_rows(rows, changes, key, assignments), [changes])
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal one of the distinct ``keys`` in all of its columns."""
-        key = self._table(name).key
-        if (rows := self._take_out(name, keys)) is not None:
-            kept = lookup(rows, keys, keys.columns, "anti", spread_by=key, merge_copies=True)
-            self._put_back(name, kept, [keys])
+            updated = update_rows(rows, changes, key, assignments)
+            self.append(name, self._in_key_order(name, updated, [changes]))
+
+    def delete(self, name: str, keys: DataFrame) -> DataFrame:
+        """Remove and return the rows that equal one of the distinct ``keys`` in all its columns."""
+        table, marks = self._table(name), keys.withColumn("_deleted", F.lit(True))
+        if (rows := self._take_out(name, keys)) is None:
+            return empty(self.spark, table.schema)
+        marked = lookup(rows, marks, keys.columns, "left", spread_by=table.key, merge_copies=True)
+        ordered = self._in_key_order(name, marked, [keys])
+        return self.append_where(name, ordered, F.isnull("_deleted")).select(*table.schema.names)
 
     def accumulate(
         self, name: str, increments: DataFrame, derived: Mapping[str, Column] | None = None
@@ -183,7 +186,7 @@ class Transaction(Snapshot):
         rows = self._take_out(name, increments.select(*key))
         parts = [increments] if rows is None else [increments, rows]
         tallies = increments if rows is None else add_tallies(rows, increments, key)
-        self._put_back(name, tallies.withColumns(dict(derived or {})), parts)
+        self.append(name, self._in_key_order(name, tallies.withColumns(dict(derived or {})), parts))
 
     def rewrite(self, name: str) -> None:
         """Store a table anew in key order, which merges the folders of many small batches."""
@@ -220,13 +223,13 @@ class Transaction(Snapshot):
         table.folders = [folder for folder in table.folders if folder not in taken]
         return self._read(table.schema, taken) if taken else None
 
-    def _put_back(self, name: str, rows: DataFrame, inputs: list[DataFrame]) -> None:
-        """Append edited rows. If a large input made Spark shuffle them, cut them by key range.
+    def _in_key_order(self, name: str, rows: DataFrame, inputs: list[DataFrame]) -> DataFrame:
+        """Cut edited rows by key range again if a large input made Spark shuffle them.
 
         That way the next batch again finds its keys in few folders.
         """
         shuffled = not all(map(is_small, inputs))
-        self.append(name, rows.repartitionByRange(*self._table(name).key) if shuffled else rows)
+        return rows.repartitionByRange(*self._table(name).key) if shuffled else rows
 
 
 class Warehouse:
