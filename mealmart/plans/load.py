@@ -7,7 +7,7 @@ and pointers, and their findings meet the full records only in the write that st
 from __future__ import annotations
 
 from collections.abc import Collection
-from graphlib import TopologicalSorter
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,20 +49,24 @@ def _find_csv(spark: SparkSession, folder: str, name: str) -> str:
 def _screen_parents_first(
     parsed: Frames, layout: dict[str, Table], first_wins: bool
 ) -> dict[str, Screened]:
-    """Screen each table against its parents' accepted keys, so that rejections cascade."""
-    staged = run_together(lambda name: screening.stage(parsed[name], layout[name]), layout)
-    staged, screened, loaded = dict(zip(layout, staged)), {}, {}
+    """Screen each table against its parents' accepted keys, so that rejections cascade.
 
-    def judge(name: str) -> None:
-        screened[name] = screening.screen(staged[name], layout[name], loaded, first_wins=first_wins)
-        loaded[name] = screened[name].accepted_keys()
+    Tables start in the layout's order, parents first, and each waits only for its own parents.
+    """
+    loaded = {name: Future() for name in layout}
+
+    def screen(table: Table) -> Screened:
+        try:
+            staged = screening.stage(parsed[table.name], table)
+            parents = {name: loaded[name].result() for name in table.parents}
+            screened = screening.screen(staged, table, parents, first_wins=first_wins)
+            loaded[table.name].set_result(screened.accepted_keys())
+            return screened
+        except BaseException as error:
+            loaded[table.name].set_exception(error)
+            raise
 
-    order = TopologicalSorter({name: table.parents for name, table in layout.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        run_together(judge, ready)
-        order.done(*ready)
-    return {name: screened[name] for name in layout}
+    return dict(zip(layout, run_together(screen, layout.values())))
 
 
 def _refuse_any_rejection(screened: dict[str, Screened]) -> None:
@@ -149,6 +153,14 @@ def _load(
     return rejected, _report(screened, rejected, tx)
 
 
+def _store_outcome(
+    tx: Transaction, report: DataFrame, name: str, rejected: DataFrame, key: list[str]
+) -> DataFrame:
+    """Store the report and, as ``name``, the rejected records; return the stored report."""
+    tables = [(REPORT_TABLE, report, ["table_name"]), (name, rejected, key)]
+    return run_together(lambda table: tx.replace(*table), tables)[0]
+
+
 @short_lived_intermediates()
 def load_csv_folder(
     spark: SparkSession,
@@ -174,8 +186,7 @@ def load_csv_folder(
     with Warehouse(spark, target).transaction() as tx:
         rejected, report = _load(tx, parsed, layout, strict, first_wins=False)
         described = [screening.rejected(rejected[name], table) for name, table in layout.items()]
-        tx.replace(QUARANTINE_TABLE, union_all(described), QUARANTINE_KEY)
-        return tx.replace(REPORT_TABLE, report, ["table_name"])
+        return _store_outcome(tx, report, QUARANTINE_TABLE, union_all(described), QUARANTINE_KEY)
 
 
 @short_lived_intermediates()
@@ -206,5 +217,5 @@ def load_records(
         parsed = dict(zip(layout, run_together(parse, layout)))
         rejected, report = _load(tx, parsed, layout, strict, first_wins=True)
         quarantine = union_all(map(screening.rejected_raw, rejected.values()))
-        tx.replace(REJECTED_RECORDS_TABLE, quarantine, ["record_id"])
-        return tx.replace(REPORT_TABLE, report.replace(FILE_NAMES), ["table_name"])
+        by_file = report.replace(FILE_NAMES)
+        return _store_outcome(tx, by_file, REJECTED_RECORDS_TABLE, quarantine, ["record_id"])

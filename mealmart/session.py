@@ -26,8 +26,12 @@ SQL_DEFAULTS = {
     # A JSON object that repeats a key is valid, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
-# Recording a Python call site for every column expression triples the time to build a plan.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job over twelve tables generates far more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 MAX_CONCURRENT_JOBS = 8
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
