@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -16,15 +17,23 @@ PAGES = "page_id long, url string, html string"
 VERDICT = "page_id", "host", "path", "rule", "verdict"
 
 
-def plain_verdict(url: str | None, rules) -> tuple:
-    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-    host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [
-        (len(suffix + prefix), action == "allow", suffix + prefix, action)
-        for action, suffix, prefix in rules
-        if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
-    ]
-    return host, path, *max(fitting, default=(None, "allow"))[-2:]
+def plain_verdicts(pages: list[tuple], rules) -> list[tuple]:
+    """Try every rule on every URL, then share decisions among the spellings of one address."""
+    judged, shared = [], defaultdict(set)
+    for page_id, url, *_ in pages:
+        parts = re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url or "")
+        host, path, query = parts.groups() if parts else ("", "", "")
+        host = host.encode().lower().decode()
+        fitting = [
+            (len(suffix + prefix), action == "allow", suffix + prefix, action)
+            for action, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
+        rule, action = max(fitting, default=(None, None))[-2:]
+        address = host.removeprefix("www.").removesuffix(":80"), path or "/", query
+        shared[address] |= {action} - {None}
+        judged.append(((page_id, host, path, rule), action, address))
+    return [(*row, own or min(shared[address], default="allow")) for row, own, address in judged]
 
 
 def canonical(url: str) -> str:
@@ -41,13 +50,7 @@ def test_the_longest_fitting_rule_wins(spark, large_tables):
     rows += [(None, "ftp://hot.net/", "")] * 400
     pages = frame(spark, PAGES, rows).withColumns({"host": F.lit(1), "rule": F.lit(2)})
     found = values(judge_urls(pages, rule_table(spark, rules)), *VERDICT)
-    expected = []
-    for page_id, url, _ in rows:
-        # A bare host fits no rule, but it is an alias of its root page.
-        deciding = f"{url}/" if url in [f"http://{host}" for host in hosts] else url
-        *place_and_rule, _ = plain_verdict(url, rules)
-        expected.append((page_id, *place_and_rule, plain_verdict(deciding, rules)[-1]))
-    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sorted(found, key=str) == sorted(plain_verdicts(rows, rules), key=str)
 
 
 def test_decisions_spread_to_aliases_and_allow_has_precedence(spark):
@@ -92,5 +95,5 @@ def test_empty_tables(spark):
 
 def test_the_query_on_the_sample(spark, medium_extract):
     pages = table(medium_extract, "pages")
-    expected = [(page["page_id"], *plain_verdict(page["url"], queries.URL_RULES)) for page in pages]
+    expected = plain_verdicts([(page["page_id"], page["url"]) for page in pages], queries.URL_RULES)
     assert sorted(values(queries.url_verdicts(spark, medium_extract), *VERDICT)) == sorted(expected)
