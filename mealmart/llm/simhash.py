@@ -27,7 +27,7 @@ SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 4, 4, 42
 SHARD_SIZE = 20_000
 # An oversized shard is split by a tree grown on about this many of its points. They decide where
 # points go, never which pairs are found.
-GUIDE_SIZE, MIN_GUIDE_LEAF = 2000, 8
+GUIDE_SIZE, MIN_GUIDE_LEAF = 2000, 32
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,8 @@ def group_fingerprints(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id``
     is the smallest ``doc_id`` that links lead to. Repeated rows stay repeated, and a row without
-    an id links nothing and has no component. Other than that, an id must name one document.
+    an id links nothing and has no component. Rows with one id and different fingerprints
+    may join their components through it.
     ``shard_size`` bounds the points that a task holds at once and has no effect on the result.
     """
     if not 0 <= max_distance < 64 or shard_size < 16:

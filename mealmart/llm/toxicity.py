@@ -36,6 +36,8 @@ SIGNIFICANCE = 0.05
 # The pooled words must lose ground, or one segment would span every text.
 MAX_POOLED_SCORE = -0.005
 EVIDENCE_STEPS = 50
+# A longer run of letters is data, not a word. It is pooled, which bounds the size of a model.
+MAX_WORD_LENGTH = 64
 PASSAGE = "struct<start long, end long, score double, p_value double>"
 
 
@@ -217,7 +219,8 @@ def _fit_lexicon(training: DataFrame, prior: float, min_log_odds: float, max_wor
     # A word is listed if it tells even with one clean document left out, as in calibration.
     fewest_clean = F.greatest(F.col("clean") - 1, F.lit(0))
     odds = F.log1p(F.col("toxic") / toxic_prior) - F.log1p(fewest_clean / clean_prior)
-    telling = counts.where(odds >= min_log_odds).orderBy(odds.desc(), "word").limit(max_words)
+    is_telling = (odds >= min_log_odds) & (F.length("word") <= MAX_WORD_LENGTH)
+    telling = counts.where(is_telling).orderBy(odds.desc(), "word").limit(max_words)
     words, toxic, clean = (column.to_numpy() for column in telling.toArrow().columns)
 
     pooled = math.log1p(-toxic.sum() / all_toxic) - math.log1p(-clean.sum() / all_clean)
