@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -16,9 +15,8 @@ from mealmart.llm.batches import map_texts
 from mealmart.llm.pieces import PieceCache
 from mealmart.llm.words import flat_bytes, runs_between
 
-# A call into the library costs as much as a word, so new words go in together, with a separator.
+# A call into the library costs as much as two words, so new words go in together.
 WORDS_PER_CALL = 100
-SEPARATOR = "~"
 _PROBE = " It's 42 \t degrees,\r\nisn't  it? Yes. "
 
 
@@ -57,7 +55,8 @@ def _words(texts: pa.Array) -> pa.ListArray:
 def _can_go_by_word(tokenizer: Tokenizer) -> bool:
     words = _words(pa.array([_PROBE]))[0].as_py()
     by_word = [token for word in words for token in _ids(tokenizer, word)]
-    return by_word == _ids(tokenizer, _PROBE) and len(_ids(tokenizer, SEPARATOR)) == 1
+    marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+    return marks_word_ends and by_word == _ids(tokenizer, _PROBE)
 
 
 class Encoder:
@@ -72,18 +71,27 @@ class Encoder:
         ids = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        tokenizer = self._tokenizer
-        (separator,) = _ids(tokenizer, SEPARATOR)
-        for first in range(0, len(words), WORDS_PER_CALL):
-            group = words[first : first + WORDS_PER_CALL]
-            ids = np.array(_ids(tokenizer, f" {SEPARATOR} ".join(group)), np.int32)
-            cuts = [-1, *np.flatnonzero(ids == separator).tolist(), len(ids)]
-            if len(cuts) == len(group) + 1:
-                data = ids.tobytes()
-                yield from (data[4 * before + 4 : 4 * end] for before, end in pairwise(cuts))
-            else:  # One of the words holds the separator itself.
-                yield from (np.array(_ids(tokenizer, word), np.int32).tobytes() for word in group)
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        plain, known = [word for word in words if word.isalpha()], {}
+        for first in range(0, len(plain), WORDS_PER_CALL):
+            group = plain[first : first + WORDS_PER_CALL]
+            ids = self._array(" ".join(group))
+            ends = 4 * np.flatnonzero(self._ends_word[ids]) + 4
+            # A run of letters has at least one word end, so equal numbers mean one each.
+            if len(ends) == len(group):
+                data, cuts = ids.tobytes(), pairwise([0, *ends.tolist()])
+                known.update(zip(group, [data[start:end] for start, end in cuts]))
+        return [known.get(word) or self._array(word).tobytes() for word in words]
+
+    def _array(self, text: str) -> np.ndarray:
+        return np.array(_ids(self._tokenizer, text), np.int32)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token is the last of a word."""
+        ids, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+        last = [token for spelling, token in ids.items() if spelling.endswith(suffix)]
+        return np.isin(np.arange(max(ids.values()) + 1), last)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -94,8 +102,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, *, by_word: bool = False) ->
     """``doc_id`` and the ``ids`` of each whole text, without added tokens, truncation or padding.
 
     There is one row per input row, and a null or empty text has no ids. Pass ``by_word`` for a
-    tokenizer that ignores case, drops white space and splits punctuation from letters: each
-    distinct word is then encoded once, which gives the same ids several times faster.
+    tokenizer that marks word ends, ignores case, drops white space and splits punctuation from
+    letters: each distinct word is then encoded once, which gives the same ids several times faster.
     """
     spec = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word and not _can_go_by_word(_load(spec)):
