@@ -40,10 +40,15 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class Chains:
-    """After each anchor, a chain takes every ``spacing``-th content word, ``length`` times."""
+    """After each anchor, a chain takes every ``spacing``-th content word, ``length`` times.
+
+    In a stretch of more than ``max_gap`` content words, such as a table or a passage in another
+    language, every word anchors a chain.
+    """
 
     length: int = 3
     spacing: int = 2
+    max_gap: int = 32
     anchors: tuple[str, ...] = tuple(ANCHORS)
     fillers: tuple[str, ...] = tuple(FILLERS)
 
@@ -51,9 +56,8 @@ class Chains:
 def signatures(text: Column | str, chains: Chains = Chains()) -> Column:
     """The sorted, distinct 64-bit signatures of a text.
 
-    A chain that the end of the text cuts short still counts. In a text without a chain, such as a
-    list or another language, every word anchors a chain of the words after it. So only a text
-    without words, null or not, has no signatures.
+    A chain that the end of the text cuts short still counts. In a text that would have no chain,
+    every word anchors one. So only a text without words, null or not, has no signatures.
     """
     common = sorted({*chains.anchors, *chains.fillers})
 
@@ -61,22 +65,38 @@ def signatures(text: Column | str, chains: Chains = Chains()) -> Column:
         steps = range(0, chains.length * chains.spacing, chains.spacing)
         return F.xxhash64(anchor, *[F.get(words, first + step) for step in steps])
 
-    def anchored(words: Column, content: Column) -> Column:
+    def anchored(words: Column, places: Column, content: Column) -> Column:
         def from_common_word(at: Column, common_before: Column) -> Column:
             next_content = at - common_before
             has_chain = words[at].isin(*chains.anchors) & (next_content < F.size(content))
             return F.when(has_chain, signature(words[at], content, next_content))
 
-        places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(common), at)))
         return F.array_compact(F.transform(places, from_common_word))
 
+    def from_every_word(words: Column, first: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda at: signature(words[at], words, at + 1))
+
+    def in_long_gaps(words: Column, places: Column) -> Column:
+        def in_gap(before: Column, after: Column) -> Column:
+            is_long = after - before - 1 > chains.max_gap
+            return F.when(is_long, from_every_word(words, before + 1, after - 1))
+
+        ends = F.array_prepend(places, -1), F.array_append(places, F.size(words))
+        return F.flatten(F.array_compact(F.zip_with(*ends, in_gap)))
+
     def of_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~word.isin(common))
-        from_any_word = F.transform(words, lambda word, at: signature(word, words, at + 1))
-        return bind(
-            bind(content, lambda content: anchored(words, content)),
-            lambda found: F.when(F.size(found) > 0, found).otherwise(from_any_word),
-        )
+        places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(common), at)))
+
+        def around(places: Column) -> Column:
+            after_anchors = bind(content, lambda content: anchored(words, places, content))
+            return F.concat(after_anchors, in_long_gaps(words, places))
+
+        def or_from_every_word(found: Column) -> Column:
+            everywhere = from_every_word(words, F.lit(0), F.size(words) - 1)
+            return F.when((F.size(found) == 0) & (F.size(words) > 0), everywhere).otherwise(found)
+
+        return bind(bind(places, around), or_from_every_word)
 
     words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(WORD), 0)
     return F.sort_array(F.array_distinct(bind(words, of_words)))

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 import regex
@@ -20,8 +20,12 @@ def plain_signatures(text: str | None) -> set[tuple]:
         for at, word in enumerate(words)
         if word in spotsigs.ANCHORS
     }
-    anchored = {chain for chain in chains if len(chain) > 1}
-    return anchored or {(word, *words[at + 1 : at + 7 : 2]) for at, word in enumerate(words)}
+    found = {chain for chain in chains if len(chain) > 1}
+    everywhere = [(word, *words[at + 1 : at + 7 : 2]) for at, word in enumerate(words)]
+    for is_common, run in groupby(everywhere, lambda chain: chain[0] in COMMON):
+        if len(stretch := list(run)) > 32 and not is_common:
+            found.update(stretch)
+    return found or set(everywhere)
 
 
 def jaccard(ours: set, theirs: set) -> float:
@@ -52,6 +56,14 @@ def test_navigation_around_an_article_leaves_its_fingerprint_alone(spark):
     assert found[0] == found[1] != found[2]
 
 
+def test_a_long_stretch_without_common_words_has_signatures(spark):
+    table = " | ".join(f"cell{number}" for number in range(100))
+    pairs = [(table, f"{table[:cut]} is the end") for cut in (250, 280, 290, 500)]
+    compared = spotsigs.compare_texts(frame(spark, "text string, cut string", pairs), ["cut"], 0.01)
+    expected = [jaccard(*map(plain_signatures, pair)) for pair in pairs]
+    assert values(compared, "near_cut") == expected and expected[0] == 0 < expected[-1]
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.5, 1.0])
 def test_pruning_loses_no_pair_that_reaches_the_threshold(spark, threshold):
     pairs = list(combinations([None, "", "x", "x", *variants(random.Random(8), 20)], 2))
