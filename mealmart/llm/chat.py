@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.llm.expressions import or_empty
+from mealmart.session import materialize, shuffle_partitions
 
 PART_TYPE = (
     "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
@@ -25,7 +26,8 @@ PART_TYPE = (
 TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
 # The ampersand is escaped first and restored last.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
-TURNS_PER_SEGMENT = 256
+TURNS_PER_SEGMENT, ROWS_PER_BLOCK = 256, 1024
+_BLOCK_KEY, _TURN_ORDER = ("conv_id", "segment", "block"), ("turn", "role", "pieces")
 
 
 def escape(text: Column) -> Column:
@@ -120,17 +122,65 @@ def _placed(pieces: Column, start: Column) -> Column:
     return F.zip_with(pieces, F.slice(starts, 1, F.size(pieces)), place)
 
 
+def _running_sum(amount: Column, group: Sequence[str], order: Sequence[str]) -> Column:
+    """The total of ``amount`` over the earlier rows of the group."""
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(so_far) - amount
+
+
+def _cut_into_blocks(crowd: DataFrame, size: int) -> DataFrame:
+    """Number the blocks of crowded segments, without sorting any of them in one task.
+
+    Copies are merged and the distinct rows dealt into ordered slices, whose exact sizes say where
+    each starts. The slices are written down, so that a retried task cannot cut them elsewhere.
+    """
+    order = "place", *_TURN_ORDER
+    merged = crowd.groupBy(*order).agg(F.count("*").alias("copies")).repartitionByRange(*order)
+    sliced = materialize(merged.withColumn("slice", F.spark_partition_id()))
+    in_slice, copies, first = ["place", "slice"], F.col("copies"), F.col("first")
+    starts = (
+        sliced.groupBy(in_slice)
+        .agg(F.sum(copies).alias("copies"))
+        .select(*in_slice, _running_sum(copies, ["place"], ["slice"]).alias("start"))
+    )
+    last, block_start = first + copies - 1, F.col("block") * size
+    in_block = F.sequence(F.greatest(first, block_start), F.least(last, block_start + size - 1))
+    return (
+        sliced.join(starts, in_slice)
+        .withColumn("first", F.col("start") + _running_sum(copies, in_slice, _TURN_ORDER))
+        .withColumn("block", F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
+        .repartition(shuffle_partitions(crowd.sparkSession), "place", "block")
+        .withColumn("position", F.explode(in_block))
+        .select("place.*", "block", *_TURN_ORDER)
+    )
+
+
+def _in_blocks(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``block``, which counts each segment's rows, in their order, in runs of ``size``."""
+    place = F.struct("conv_id", "segment").alias("place")
+    counts = turns.groupBy("conv_id", "segment").count()
+    crowded = materialize(counts.where(F.col("count") > size).select(place))
+    turns = turns.withColumn("block", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return turns
+    placed = turns.select("*", place)
+    roomy, crowd = (placed.join(crowded, "place", how) for how in ("anti", "semi"))
+    return roomy.drop("place").unionByName(_cut_into_blocks(crowd, size))
+
+
 def format_chats(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_segment: int = TURNS_PER_SEGMENT,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART_TYPE``.
 
     So that no conversation has to fit in one task, there is a row for each ``conv_id`` and
-    ``segment`` of ``turns_per_segment`` turn numbers. The segments' texts, in order, make the whole
-    conversation. A row also has ``n_turns``, ``text``, and:
+    ``segment`` of ``turns_per_segment`` turn numbers. A segment that repeated or missing numbers
+    swell beyond ``rows_per_block`` has a row for each ``block`` of that many, counted from 0. The
+    texts, in that order, make the whole conversation. A row also has ``n_turns``, ``text``, and:
 
     - ``loss_spans``: ``start`` and ``length`` of each non-empty text part of the ``loss_roles``,
       in code points of ``text`` from 0;
@@ -151,12 +201,8 @@ def format_chats(
         pieces.alias("pieces"),
     )
     text = F.concat(header, F.array_join("pieces.text", ""), F.lit(TURN_END))
-    earlier = (
-        Window.partitionBy("conv_id", "segment")
-        .orderBy("turn", "role", "pieces")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    located = turns.withColumn("start", F.sum(F.length(text)).over(earlier) - F.length(text))
+    start = _running_sum(F.length(text), _BLOCK_KEY, _TURN_ORDER)
+    located = _in_blocks(turns, rows_per_block).withColumn("start", start)
 
     placed = _placed(F.col("pieces"), F.col("start") + F.length(header))
     is_learned = F.col("role").isin(*loss_roles)
@@ -170,11 +216,10 @@ def format_chats(
     attachments = F.flatten("turns.attachments")
     tokens = F.aggregate(attachments, F.lit(0).cast("long"), lambda n, one: n + one["tokens"])
     return (
-        located.groupBy("conv_id", "segment")
+        located.groupBy(*_BLOCK_KEY)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
-            "conv_id",
-            "segment",
+            *_BLOCK_KEY,
             F.size("turns").cast("long").alias("n_turns"),
             F.array_join("turns.text", "").alias("text"),
             F.flatten("turns.spans").alias("loss_spans"),

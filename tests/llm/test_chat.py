@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from mealmart.llm import chat
@@ -14,6 +15,14 @@ TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>"
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffle partitions apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def formatted(spark, rows, **options):
     turns = frame(spark, TURNS, rows).withColumns({"segment": F.lit("x"), "parts": F.lit("x")})
     return chat.format_chats(chat.text_messages(turns), **options)
@@ -71,5 +80,23 @@ def test_ties_repeats_and_nulls_have_a_fixed_order_at_any_segment_size(spark):
         assert (len(texts), "".join(texts)) == (segments, expected)
 
 
+def test_a_crowded_segment_is_cut_into_ordered_blocks(spark, either_size, many_partitions):
+    tied = [(None, 3, "assistant", f"answer {n:03d}") for n in range(150)]
+    unnumbered = [(1, None, "user", f"question {n:02d}") for n in range(21)]
+    rows = [*tied, *[tied[70]] * 95, *unnumbered, *[(2, 0, "user", "hello")] * 20]
+    blocks = formatted(spark, random.Random(1).sample(rows, len(rows)), rows_per_block=20)
+    text, spans = F.col("text"), F.col("loss_spans")
+    found = blocks.orderBy("conv_id", "block").select(
+        "conv_id", "block", chat.parse_turns(text)["text"], chat.loss_text(text, spans)
+    )
+    expected = []
+    for conv_id in (None, 1, 2):
+        own = sorted(row[3] for row in rows if row[0] == conv_id)
+        for block, first in enumerate(range(0, len(own), 20)):
+            texts = own[first : first + 20]
+            expected.append((conv_id, block, texts, "" if conv_id else "".join(texts)))
+    assert [tuple(row) for row in found.collect()] == expected
+
+
 def test_an_empty_table(spark):
     assert formatted(spark, []).count() == 0
