@@ -30,6 +30,7 @@ MAX_FILTER_CELLS = 1 << 22
 FILTER_CELLS_PER_SEED = 4
 _CELL_SHIFT, _BIT_SHIFTS = 16, (40, 46, 52, 58)
 _NO_WORD = -1
+_POSTING_BITS = 56
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,9 @@ def _verified_words(hits: DataFrame, seeds: Seeds) -> DataFrame:
         .withColumn("verified", verified)
         .select(
             "doc_id",
+            "place",
+            "seed",
+            "posting",
             "item_id",
             (F.col("place") - F.col("item_place")).alias("alignment"),
             F.when(bits > 0, origin + F.length(F.bin(bits.bitwiseAND(-bits)))).alias("first_word"),
@@ -150,29 +154,41 @@ def _verified_words(hits: DataFrame, seeds: Seeds) -> DataFrame:
     )
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """A row for each alignment in which a document overlaps an item of ``item_id`` and ``text``.
+def _checked_hits(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:
+    """A row for each pair of equal seeds. Its ``first_word`` is null unless it is an overlap.
 
-    The columns are ``doc_id``, ``item_id``, the overlap's ``first_word`` and ``last_word`` in the
-    document, and its ``item_first_word``; words count from 0. Items with the same text are one
-    item, under their smallest id. Null and empty texts overlap nothing, repeated rows count once,
-    and rows that share an id, even a null one, count as one document.
+    Among the items' entries for one seed, ``posting`` rises with the item's id and its place.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     item_seeds = materialize(
-        _hashed(items, "item_id", seeds, lambda hashes: slice(None))
+        _hashed(items.orderBy("item_id", "text"), "item_id", seeds, lambda hashes: slice(None))
         .where(F.col("length") >= seeds.min_words)
         .toDF("item_id", "item_length", "item_place", "seed", "item_context")
+        .withColumn("posting", F.monotonically_increasing_id())
     )
     cells = spark.sparkContext.broadcast(_bloom_filter(item_seeds))
     doc_seeds = _hashed(docs, "doc_id", seeds, lambda hashes: _passes(cells.value, hashes))
     doc_seeds = materialize(doc_seeds.withColumnRenamed("id", "doc_id").drop("length"))
     hits = lookup(doc_seeds, item_seeds, "seed", spread_by=["doc_id", "place"])
+    return _verified_words(hits, seeds)
+
+
+def _best_fits(hits: DataFrame) -> DataFrame:
+    """For each seed of a document, the hit that agrees most widely, then that of the first item.
+
+    Many items can share a passage, such as an instruction. A rank that is one number lets the
+    joining task merge their hits in a hash table, so that they are never sorted or shuffled.
+    """
+    rank = F.shiftleft(F.col("first_word") - F.col("last_word"), _POSTING_BITS) + F.col("posting")
+    kept = "item_id", "alignment", "first_word", "last_word"
+    return hits.groupBy("doc_id", "place", "seed").agg(*[F.min_by(c, rank).alias(c) for c in kept])
+
+
+def _overlaps(hits: DataFrame) -> DataFrame:
     return (
-        _verified_words(hits, seeds)
-        .groupBy("doc_id", "item_id", "alignment")
+        hits.groupBy("doc_id", "item_id", "alignment")
         .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
         .where(F.col("first_word").isNotNull())
         .withColumn("item_first_word", F.col("first_word") - F.col("alignment"))
@@ -180,16 +196,28 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
     )
 
 
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+    """A row for each alignment in which a document overlaps an item of ``item_id`` and ``text``.
+
+    The columns are ``doc_id``, ``item_id``, the overlap's ``first_word`` and ``last_word`` in the
+    document, and its ``item_first_word``; words count from 0. Items with the same text are one
+    item, under their smallest id. Null and empty texts overlap nothing, repeated rows count once,
+    and rows that share an id, even a null one, count as one document.
+    """
+    return _overlaps(_checked_hits(docs, benchmark, seeds))
+
+
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_overlaps`` and its longest overlap.
 
     That is given as ``item_id``, ``first_word`` and ``last_word``, which are null for a clean
-    document. Ties go to the smallest item id, then to the earliest place.
+    document. Ties go to the smallest item id, then to the earliest place. A passage that several
+    items share counts once, for the smallest id; ``find_overlaps`` lists it for each of them.
     """
     overlap = "item_id", "first_word", "last_word"
     longest = F.min(F.struct(F.col("first_word") - F.col("last_word"), *overlap))
     found = materialize(
-        find_overlaps(docs, benchmark, seeds)
+        _overlaps(_best_fits(_checked_hits(docs, benchmark, seeds)))
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(F.count("*").alias("n_overlaps"), longest.alias("longest"))
     )
@@ -204,5 +232,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """The rows of the documents that overlap no item, with all their columns."""
-    found = materialize(find_overlaps(docs, benchmark, seeds).select("doc_id").distinct())
+    hits = _checked_hits(docs, benchmark, seeds)
+    verified = hits.groupBy("doc_id").agg(F.count("first_word").alias("count"))
+    found = materialize(verified.where("count > 0").select("doc_id"))
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "anti")

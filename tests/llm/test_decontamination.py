@@ -47,8 +47,11 @@ def test_overlaps_match_a_search_of_all_alignments(spark, large_tables, monkeypa
         for item_id, item in enumerate(items)
         for overlap in plain_overlaps(words_of(text), words_of(item))
     ]
-    found = find_overlaps(documents(spark, texts), frame(spark, ITEMS, enumerate(items)))
-    assert len(expected) > 50 and sorted(values(found)) == sorted(expected)
+    tables = documents(spark, texts), frame(spark, ITEMS, enumerate(items))
+    assert len(expected) > 50 and sorted(values(find_overlaps(*tables))) == sorted(expected)
+    leaks = {overlap[0] for overlap in expected}
+    assert set(values(flag_contamination(*tables).where("contaminated"), "doc_id")) == leaks
+    assert set(values(drop_contaminated(*tables), "doc_id")) == set(range(len(texts))) - leaks
 
 
 def test_odd_rows_on_both_sides(spark):
@@ -65,6 +68,16 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.columns == docs.columns and sorted(values(kept, "doc_id")) == [*range(len(texts))]
 
 
+def test_a_passage_that_many_items_share_counts_once(spark, large_tables):
+    rng = random.Random(7)
+    items = [(n, f"{QUESTION} a{n} b{n} c{n} {prose(rng, 40)}") for n in range(300, 0, -1)]
+    docs = documents(spark, [*[f"see {QUESTION}"] * 50, dict(items)[77], prose(rng, 30)])
+    flagged = flag_contamination(docs, frame(spark, ITEMS, items)).orderBy("doc_id")
+    *shared, whole, clean = values(flagged, "n_overlaps", "item_id", "last_word")
+    assert shared == [(1, 1, 17)] * 50
+    assert (whole, clean) == ((2, 77, 59), (0, None, None))
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [QUESTION]), frame(spark, ITEMS, [])).count() == 1
     items = frame(spark, ITEMS, [(1, QUESTION)])
