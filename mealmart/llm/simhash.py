@@ -174,12 +174,32 @@ def near_duplicate_groups(
     return group_fingerprints(fingerprints, max_distance, shard_size)
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row of each group, that with the smallest id, with all its columns.
+def _leading_rows(docs: DataFrame, repeated: DataFrame, shingle_words: int) -> DataFrame:
+    """Of the rows with each ``repeated`` id, the first that has its ``leading`` fingerprint."""
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id")
+    is_other = simhash("row.text", shingle_words) != F.col("leading")
+    ranked = rows.withColumn("rank", F.struct(is_other, "row.text", F.to_json("row")))
+    return ranked.groupBy("doc_id").agg(F.min_by("row", "rank").alias("row")).select("row.*")
 
-    Rows without an id are in no group and stay. ``options`` go to ``near_duplicate_groups``.
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    shard_size: int = SHARD_SIZE,
+) -> DataFrame:
+    """One row of each group of ``near_duplicate_groups``, that with the smallest id, whole.
+
+    Where several of a group's rows have that id, the lowest fingerprint stays, then the lowest
+    text. Rows without an id are in no group and stay. The texts are joined only with the ids that
+    go or repeat, so they are not shuffled as long as Spark can broadcast those.
     """
-    groups = near_duplicate_groups(docs, **options)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    one_each = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "semi")
-    return docs.where(F.col("doc_id").isNull()).unionByName(one_each)
+    groups = near_duplicate_groups(docs, shingle_words, max_distance, shard_size).dropna()
+    leading = F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))
+    by_id = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(leading).alias("leading"))
+    listed = materialize(by_id.where("n > 1 OR leading IS NULL").drop("n"))
+
+    has_id = docs["doc_id"].isNotNull()
+    unlisted = docs.where(has_id).join(listed, docs["doc_id"] == listed["doc_id"], "anti")
+    kept, repeated = unlisted.union(docs.where(~has_id)), listed.dropna()
+    return kept if repeated.isEmpty() else kept.union(_leading_rows(docs, repeated, shingle_words))

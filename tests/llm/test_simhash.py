@@ -90,6 +90,20 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_repeated_id_keeps_the_text_that_leads_its_group(spark, either_size):
+    rng = random.Random(8)
+    one, other, third = sorted(prose(rng, 50) for _ in range(3))
+    rows = [(1, one), (5, one), (5, other), (7, third), (7, third.upper()), (7, one)]
+    kept = simhash.drop_near_duplicates(documents(spark, rows, 1))
+    assert sorted(values(kept, "doc_id", "text")) == [(1, one), (5, other), (7, third.upper())]
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark, small_extract, capsys):
+    simhash.drop_near_duplicates(queries.read_table(spark, small_extract, "documents")).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "partitioning" not in plan and "Sort" not in plan
+
+
 def test_components_of_chains_hubs_and_cliques(spark, large_tables):
     shuffled = random.Random(5).sample(range(100, 160), 60)
     links = [(n, n + 1) for n in range(40)] + list(zip(shuffled, shuffled[1:]))
