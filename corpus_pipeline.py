@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from mealmart.llm import bpe, decontamination, quality, simhash, toxicity
 from mealmart.llm.pieces import tokenizer_file
 from mealmart.llm.queries import BYTE_VOCABULARY, read_table, training_labels
-from mealmart.session import get_session, work_folder
+from mealmart.session import get_session, short_lived_intermediates, work_folder
+
+# A row group is the least that a task reads, so small ones spread the costly stages evenly.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +77,9 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
         folder = f"{target}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(folder)
+        with short_lived_intermediates():
+            result = stage(spark, docs, sf_dir)
+            result.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
 
