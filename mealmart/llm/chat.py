@@ -27,7 +27,7 @@ TURN_START, ROLE_END, TURN_END = '<turn role="', '">', "</turn>\n"
 # The ampersand is escaped first and restored last.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 TURNS_PER_SEGMENT, ROWS_PER_BLOCK = 256, 1024
-_BLOCK_KEY, _TURN_ORDER = ("conv_id", "segment", "block"), ("turn", "role", "pieces")
+_BLOCK_KEY, _TURN_ORDER = ("conv_id", "segment", "block"), ("turn", "role", "parts")
 
 
 def escape(text: Column) -> Column:
@@ -188,8 +188,8 @@ def format_chats(
     - ``attachment_tokens``: what all placeholders expand to.
 
     A null role is empty, and null parts are none. Every row is a turn, even a repeated one; rows
-    with the same turn number are ordered by role and then by content. Those without a number come
-    last, in a segment numbered null. Rows without a ``conv_id`` are one conversation.
+    with the same turn number are ordered by role and then by their parts as given. Those without a
+    number come last, in a segment numbered null. Rows without a ``conv_id`` are one conversation.
     """
     pieces = F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part))
     header = F.concat(F.lit(TURN_START), escape(or_empty("role")), F.lit(ROLE_END))
@@ -198,11 +198,17 @@ def format_chats(
         F.floor(F.col("turn") / turns_per_segment).alias("segment"),
         "turn",
         or_empty("role").alias("role"),
-        pieces.alias("pieces"),
+        "parts",
     )
     text = F.concat(header, F.array_join("pieces.text", ""), F.lit(TURN_END))
-    start = _running_sum(F.length(text), _BLOCK_KEY, _TURN_ORDER)
-    located = _in_blocks(turns, rows_per_block).withColumn("start", start)
+    # The parts decide ties. Visiting them on both sides of the shuffle saves moving the pieces too.
+    length = F.length(header) + F.length(F.array_join(pieces["text"], "")) + len(TURN_END)
+    located = (
+        _in_blocks(turns, rows_per_block)
+        .withColumn("length", length)
+        .withColumn("start", _running_sum(F.col("length"), _BLOCK_KEY, _TURN_ORDER))
+        .withColumn("pieces", pieces)
+    )
 
     placed = _placed(F.col("pieces"), F.col("start") + F.length(header))
     is_learned = F.col("role").isin(*loss_roles)

@@ -80,6 +80,11 @@ def test_ties_repeats_and_nulls_have_a_fixed_order_at_any_segment_size(spark):
         assert (len(texts), "".join(texts)) == (segments, expected)
 
 
+def test_ties_are_ordered_by_the_text_before_escaping(spark):
+    (text,) = values(formatted(spark, [(1, 0, "user", ">"), (1, 0, "user", "0")]), "text")
+    assert text.index("0") < text.index("&gt;")
+
+
 def test_a_crowded_segment_is_cut_into_ordered_blocks(spark, either_size, many_partitions):
     tied = [(None, 3, "assistant", f"answer {n:03d}") for n in range(150)]
     unnumbered = [(1, None, "user", f"question {n:02d}") for n in range(21)]
