@@ -7,7 +7,7 @@ are SQL predicates and share a single scan of their table.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -20,7 +20,7 @@ from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near
 from mealmart.operators.skew import lookup, rows_with_ids
-from mealmart.schema import EXTRACT_TABLES, Field, Table
+from mealmart.schema import EXTRACT_TABLES, NORMALIZED_TABLES, Field, Table
 from mealmart.session import is_small, materialize, run_together
 from mealmart.sources.tables import Tables
 
@@ -34,6 +34,8 @@ TYPES = "check_types"
 ALL_CHECKS = (NOT_NULL, PRIMARY_KEYS, UNIQUE, FOREIGN_KEYS, RANGES, ENUMS, TYPES)
 
 VIOLATION_COLUMNS = ["table_name", "check_name", "column_name", "row_key", "detail"]
+# Pointers are shuffled with the number of their parent table, which is shorter than its name.
+_TABLE_NUMBERS = {name: number for number, name in enumerate(NORMALIZED_TABLES)}
 
 
 @dataclass(frozen=True)
@@ -122,20 +124,35 @@ def _clashes(rows: DataFrame, table: Table, field: Field) -> DataFrame:
     return _listed(sharing.where(f"{key} > lowest"), table, _finding(UNIQUE, field.name, "lowest"))
 
 
-def _orphans(rows: DataFrame, table: Table, field: Field, parent: DataFrame) -> DataFrame:
-    """Rows that point to an id missing from the parent's first column. The detail is that id.
+def _target(parent: str, column: str) -> list[str]:
+    return [f"{_TABLE_NUMBERS[parent]} AS parent", f"{column} AS parent_id"]
 
-    A parent too large to broadcast meets only the distinct pointers, among which no key is hot.
+
+def _pointers(rows: DataFrame, table: Table) -> DataFrame:
+    """All references of all rows from one scan: ``column_name``, ``parent`` and ``parent_id``."""
+    references = ", ".join(
+        f"struct('{column}' AS column_name, {', '.join(_target(parent, column))})"
+        for column, parent in table.pointers.items()
+    )
+    return _listed(rows, table, [f"inline(array({references}))"]).where("parent_id IS NOT NULL")
+
+
+def _orphans(pointers: DataFrame, tables: Tables, parents: Iterable[str]) -> DataFrame:
+    """The pointers to an id missing from their parent's first column. The detail is that id.
+
+    Parents too large to broadcast meet only the distinct pointers, among which no key is hot.
     """
-    pointers = rows.selectExpr(*table.key, f"{field.name} AS parent_id").dropna(subset="parent_id")
-    known = parent.selectExpr(f"{parent.columns[0]} AS parent_id")
+    target = ["parent", "parent_id"]
+    known = union_all(tables[p].selectExpr(*_target(p, tables[p].columns[0])) for p in parents)
     if is_small(known):
-        orphans = pointers.join(known, "parent_id", "anti")
+        orphans = pointers.join(known, target, "anti")
     else:
-        missing = pointers.select("parent_id").distinct().join(known, "parent_id", "anti")
-        options = {"spread_by": table.key, "merge_copies": table.resent}
-        orphans = rows_with_ids(pointers, materialize(missing), "parent_id", **options)
-    return _listed(orphans, table, _finding(FOREIGN_KEYS, field.name, "parent_id"))
+        missing = materialize(pointers.select(target).distinct().join(known, target, "anti"))
+        ids = missing.select("parent_id").distinct()
+        likely = rows_with_ids(pointers, ids, "parent_id", spread_by=["row_key"], merge_copies=True)
+        orphans = likely.join(missing, target)
+    finding = {"check_name": F.lit(FOREIGN_KEYS), "detail": F.col("parent_id").cast("string")}
+    return orphans.withColumns(finding).drop(*target)
 
 
 def already_taken(rows: DataFrame, table: Table, stored: DataFrame) -> list[DataFrame]:
@@ -162,16 +179,27 @@ def table_violations(tables: Tables, table: Table, checks: Collection[str]) -> l
     for field in table.fields:
         if UNIQUE in checks and field.unique:
             found.append(_clashes(tables[table.name], table, field))
-        if FOREIGN_KEYS in checks and field.parent:
-            found.append(_orphans(tables[table.name], table, field, tables[field.parent]))
+    if FOREIGN_KEYS in checks and table.pointers:
+        found.append(_orphans(_pointers(tables[table.name], table), tables, table.parents))
     return found
 
 
+def _all_orphans(tables: Tables) -> DataFrame:
+    """The orphans of all tables together, so that a parent of several is read only once."""
+    children = [table for table in EXTRACT_TABLES.values() if table.pointers]
+    pointers = run_together(lambda t: _pointers(tables[t.name], t).drop(*t.key), children)
+    parents = sorted({parent for table in children for parent in table.parents})
+    return _orphans(union_all(pointers), tables, parents)
+
+
 def violations(tables: Tables, checks: Collection[str] = ALL_CHECKS) -> DataFrame:
     """The violations of ``checks`` in all tables, each once. No check sees another's verdict."""
 
-    def of_table(table: Table) -> list[DataFrame]:
-        found = table_violations(tables, table, checks)
+    def within(table: Table) -> list[DataFrame]:
+        found = table_violations(tables, table, set(checks) - {FOREIGN_KEYS})
         return [frame.selectExpr(*VIOLATION_COLUMNS) for frame in found]
 
-    return union_all(chain(*run_together(of_table, EXTRACT_TABLES.values()))).distinct()
+    found = list(chain(*run_together(within, EXTRACT_TABLES.values())))
+    if FOREIGN_KEYS in checks:
+        found.append(_all_orphans(tables).selectExpr(*VIOLATION_COLUMNS))
+    return union_all(found).distinct()

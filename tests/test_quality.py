@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from mealmart.quality import queries
+from mealmart.operators import skew
+from mealmart.quality import checks, queries
 from mealmart.quality.gate import VIOLATIONS_TABLE, IntegrityError
+from mealmart.sources.tables import open_tables
 from mealmart.sources.warehouse import Warehouse
 from tests.support import values, write_extract
 
@@ -37,3 +39,14 @@ def test_the_strict_gate_fails_and_leaves_each_planted_fault_as_evidence(spark,
         ("order_items", "check_foreign_keys", "item_id", "1:7", "7"),
         ("order_items", "check_ranges", "quantity", "1:7", "0"),
     }
+
+
+@pytest.mark.parametrize("listed_ids", [skew.MAX_LISTED_IDS, 0])
+def test_an_id_missing_from_one_parent_may_be_in_another(
+    spark, tmp_path, large_tables, monkeypatch, listed_ids
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_IDS", listed_ids)
+    lines = [{"order_id": 7, "item_id": 7}] * 500
+    data = write_extract(tmp_path, food_orders=[{"order_id": 7}], order_items=lines)
+    found = checks.violations(open_tables(spark, data), [checks.FOREIGN_KEYS])
+    assert values(found) == [("order_items", "check_foreign_keys", "item_id", "7:7", "7")]
