@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from mealmart.llm import chat
+from mealmart.llm.chat_digests import round_trip_digests
 from tests.llm.support import odd_texts
 from tests.support import frame, values
 
@@ -103,5 +105,20 @@ def test_a_crowded_segment_is_cut_into_ordered_blocks(spark, either_size, many_p
     assert [tuple(row) for row in found.collect()] == expected
 
 
+def test_digests_of_hot_usual_and_unnamed_conversations(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"<{n}>") for n in range(2000)]
+    rows += [(2, 0, None, "a & b"), (2, 1, "assistant", None), *[(None, 0, "assistant", "🙂")] * 2]
+    expected = set()
+    for conv_id in (1, 2, None):
+        own = [(role or "", text or "") for owner, _, role, text in rows if owner == conv_id]
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        of_whole, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.add((conv_id, len(own), of_whole, len(loss), of_loss))
+    found = values(round_trip_digests(frame(spark, TURNS, rows[::-1])).drop("formatted_chars"))
+    assert len(found) == 3 and set(found) == expected
+
+
 def test_an_empty_table(spark):
     assert formatted(spark, []).count() == 0
+    assert round_trip_digests(frame(spark, TURNS, [])).count() == 0
