@@ -21,13 +21,14 @@ from mealmart.llm.batches import bounds_of, map_texts, prepare_workers
 from mealmart.llm.components import connected_components, with_component
 from mealmart.llm.words import flat_bytes
 from mealmart.operators.skew import lookup
-from mealmart.session import materialize
+from mealmart.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 4, 4, 42
 SHARD_SIZE = 20_000
 # An oversized shard is split by a tree grown on about this many of its points. They decide where
 # points go, never which pairs are found.
 GUIDE_SIZE, MIN_GUIDE_LEAF = 2000, 32
+GUIDE_COPIES_PER_RUN = 1024
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,23 +88,33 @@ def _descend(points: pa.Table, plan: pa.Table, max_distance: int) -> pa.Table:
     return points.take(np.concatenate(found)).append_column("leaf", pa.array(leaf))
 
 
-def _split(points: DataFrame, sizes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Deal the shards listed in ``sizes`` into smaller ones, about ``shard_size`` points a task."""
-    sized = lookup(points, sizes, "shard", spread_by=["node"]).withColumns(
-        {"draw": F.xxhash64("shard", "fingerprint"), "parts": F.ceil(F.col("count") / shard_size)}
-    )
+def _plans(sized: DataFrame) -> DataFrame:
+    """The guide points of each oversized shard, once for each of its parts.
+
+    The first shards hold the whole corpus, so runs of parts are dealt out before they get copies.
+    """
     is_guide = F.pmod(F.xxhash64("draw"), F.col("count")) < GUIDE_SIZE
-    plans = (
+    first, last, step = F.col("first"), F.col("parts") - 1, F.lit(GUIDE_COPIES_PER_RUN)
+    return (
         sized.groupBy("shard", "parts")
         .agg(F.collect_list(F.when(is_guide, F.col("fingerprint"))).alias("guide"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, step)))
+        .repartition(shuffle_partitions(sized.sparkSession), "shard", "first")
+        .withColumn("part", F.explode(F.sequence(first, F.least(first + step - 1, last))))
         .withColumnRenamed("shard", "parent")
     )
+
+
+def _split(points: DataFrame, sizes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Deal the shards listed in ``sizes`` into smaller ones, about ``shard_size`` points a task."""
+    sized = lookup(points, sizes, "shard", spread_by=["node"]).withColumns(
+        {"draw": F.xxhash64("shard", "fingerprint"), "parts": F.ceil(F.col("count") / shard_size)}
+    )
     parts = sized.select(*points.columns, "draw", F.pmod("draw", "parts").alias("part"))
     result = parts.withColumn("leaf", F.lit(None).cast("long")).schema.toNullable()
     return (
         parts.groupBy("shard", "part")
-        .cogroup(plans.groupBy("parent", "part"))
+        .cogroup(_plans(sized).groupBy("parent", "part"))
         .applyInArrow(lambda part, plan: _descend(part, plan, max_distance), result)
         .withColumn("shard", F.xxhash64("shard", "leaf"))
         .select(*points.columns)

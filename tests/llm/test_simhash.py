@@ -122,3 +122,13 @@ def test_the_query_on_the_sample(spark, medium_extract):
         for index, first in all_pairs_groups(fingerprints).items()
     ]
     assert sorted(values(queries.simhash_groups(spark, medium_extract))) == expected
+
+
+def test_guide_points_reach_every_part_in_runs(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GUIDE_COPIES_PER_RUN", 2)
+    rng = random.Random(3)
+    originals = [rng.getrandbits(63) for _ in range(250)]
+    copies = [original ^ (0b1111 << rng.randrange(59)) for original in originals]
+    rows = frame(spark, "doc_id long, fingerprint long", list(enumerate(originals + copies)))
+    groups = simhash.group_fingerprints(rows, shard_size=200)
+    assert sorted(values(groups, "doc_id", "component_id")) == [(n, n % 250) for n in range(500)]
