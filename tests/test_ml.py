@@ -255,6 +255,26 @@ def test_held_out_scores_follow_from_the_stored_predictions(spark, small_extract
     assert row.mae == pytest.approx(np.abs(np.diff(pairs)).mean())
 
 
+def test_held_out_scores_fit_one_forest_at_a_time_and_score_no_training_row(
+    spark, tmp_path, monkeypatch
+):
+    steps, fit, predict = [], delivery.fit_trees, delivery.predict
+
+    def noted_fit(learner, train, *arguments):
+        steps.append(("fit", train.count()))
+        return fit(learner, train, *arguments)
+
+    def noted_predict(model, rows):
+        steps.append(("score", rows.count()))
+        return predict(model, rows)
+
+    monkeypatch.setattr(delivery, "fit_trees", noted_fit)
+    monkeypatch.setattr(delivery, "predict", noted_predict)
+    data = write_extract(tmp_path, food_orders=[{}], deliveries=[{}] * 20)
+    queries.model_holdout_scores(spark, data)
+    assert steps == [("fit", 16), ("score", 4)] * 2
+
+
 def test_past_features_end_where_the_retention_label_begins(spark, tmp_path):
     times = [(1, "2025-05-01 23:59"), (2, "2025-05-02 00:00"), (3, "2024-01-01"), (3, "2025-07-02")]
     orders = [{"customer_id": customer, "order_time": time} for customer, time in times]
