@@ -199,6 +199,22 @@ def test_many_rows_make_one_duration_forest(many_deliveries):
     assert np.abs(actual - predicted).mean() <= 0.3 * np.abs(actual - actual.mean()).mean()
 
 
+def test_smaller_passes_grow_the_same_duration_forest(spark, monkeypatch):
+    features = {name: F.pmod(F.xxhash64(F.lit(name), "delivery_id"), F.lit(99)) for name in "abcd"}
+    rows = spark.range(600).toDF("delivery_id").withColumns(features)
+    rows = rows.withColumn("minutes_to_deliver", F.expr("a + b + c + d"))
+
+    def fitted() -> tuple[int, dict]:
+        trained = delivery.train_duration_model(rows, list(features))
+        predicted = by_key(trained.predictions, "delivery_id", "predicted_minutes")
+        return trained.model.stages[-1].getMaxMemoryInMB(), predicted
+
+    small_pass, predicted = fitted()
+    monkeypatch.setattr(delivery, "TALLY_MB_PER_PASS", 256)
+    assert small_pass <= 4
+    assert fitted() == (256, predicted)
+
+
 def test_many_rows_make_one_failure_forest(many_deliveries):
     tested = only_forest(delivery.train_failure_model(many_deliveries, ["x"]))
     assert metrics.ranking_report(tested, "failed_flag", "probability").first().roc_area >= 0.85
