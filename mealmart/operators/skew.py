@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,23 @@ MAX_SALTED_KEYS = 1000
 SALTS_PER_PARTITION = 4
 # Up to this many ids are written into a filter, which reaches the scan. More are joined.
 MAX_LISTED_IDS = 10_000
+# Sorting and grouping this many narrow rows takes a task a few hundred megabytes.
+ROWS_PER_TASK = 500_000
 _SALT = "_salt"
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """The tasks that give each about ``ROWS_PER_TASK`` rows at most; None for a small table.
+
+    Spark sizes tasks by compressed bytes. Bare keys compress so well that it would hand one task
+    many millions of them. The rows are counted; pass a table or a materialized frame.
+    """
+    if is_small(rows):
+        return None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def hot_keys(rows: DataFrame, column: str) -> list:
     """The values that would each fill over half of an even shuffle partition, heaviest first.
 
@@ -49,6 +64,22 @@ def distinct_by(rows: DataFrame, column: str, sample_from: DataFrame | None = No
     return (rows.repartition(column) if is_even else rows).distinct()
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of ``key`` that several rows hold, each with its ``count`` of rows.
+
+    A larger table gets more tasks, not larger ones. Hot keys are counted where they are read.
+    """
+    keys = rows.select(*key)
+    if tasks := tasks_for(rows):
+        digest = F.xxhash64(*key)
+        is_hot = digest.isin(hot_keys(keys.select(digest.alias("key")), "key"))
+        spread = keys.where(~is_hot).repartition(tasks, *key)
+        counts = spread.groupBy(*key).count().union(keys.where(is_hot).groupBy(*key).count())
+    else:
+        counts = keys.groupBy(*key).count()
+    return counts.where("count > 1")
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

@@ -19,7 +19,7 @@ from mealmart.functions.documents import is_json_sql
 from mealmart.functions.text import fold
 from mealmart.operators.frames import union_all
 from mealmart.operators.merge import near
-from mealmart.operators.skew import lookup, rows_with_ids
+from mealmart.operators.skew import lookup, repeated_keys, rows_with_ids
 from mealmart.schema import EXTRACT_TABLES, NORMALIZED_TABLES, Field, Table
 from mealmart.session import is_small, materialize, run_together
 from mealmart.sources.tables import Tables
@@ -101,7 +101,7 @@ def _broken_rules(rows: DataFrame, table: Table, rules: list[RowRule]) -> DataFr
 
 def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """The detail is the number of rows that hold the key."""
-    repeated = rows.groupBy(*table.key).count().where("count > 1")
+    repeated = repeated_keys(rows, table.key)
     return _listed(repeated, table, _finding(PRIMARY_KEYS, ",".join(table.key), "count"))
 
 

@@ -51,6 +51,14 @@ def test_only_whole_composite_keys_are_salted(spark, skewed, large_tables, capsy
     assert Counter(values(salted)) == Counter(values(pairs.join(table, ["key", "half"], "left")))
 
 
+@pytest.mark.parametrize("key", [["id"], ["key"], ["key", "half"]])
+def test_repeated_keys_are_counted_whole_whether_hot_null_or_rare(skewed, either_size, key):
+    facts = skewed[0].withColumn("half", F.col("id") % 2)
+    counts = Counter(map(tuple, facts.select(*key).collect()))
+    expected = [(*value, count) for value, count in counts.items() if count > 1]
+    assert Counter(values(skew.repeated_keys(facts, key))) == Counter(expected)
+
+
 def test_merging_copies_loses_no_distinct_row(skewed, large_tables):
     facts, table = skewed
     merged = lookup(facts.union(facts), table, "key", "left", spread_by=["id"], merge_copies=True)
