@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.text import declared_spelling
 from mealmart.operators.frames import union_all
-from mealmart.operators.skew import lookup
+from mealmart.operators.skew import lookup, repeated_keys
 from mealmart.quality import checks
 from mealmart.schema import Table
-from mealmart.session import materialize
+from mealmart.session import is_small, materialize
 from mealmart.sources.csv_files import MALFORMED
 from mealmart.sources.records import RECORD_COLUMNS
 from mealmart.sources.tables import Tables
@@ -39,7 +40,7 @@ def stage(records: DataFrame, table: Table) -> DataFrame:
         identity = {"digest": digest, "record_id": F.monotonically_increasing_id()}
     faults = [F.when(F.expr(r.broken), f"{r.check}:{r.column}") for r in checks.row_rules(table)]
     reason = F.when(F.col(MALFORMED).isNotNull(), MALFORMED).otherwise(F.concat_ws(" ", *faults))
-    return materialize(records.withColumns({**identity, "reason": reason}))
+    return materialize(records.withColumns({**identity, "reason": reason}), compression="zstd")
 
 
 def _has_key(table: Table) -> Column:
@@ -75,6 +76,17 @@ class Screened:
         return judged.where(~is_copy.eqNullSafe(True)).select(*self.staged.columns)
 
 
+def _possible_repeats(contenders: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the records whose key occurs more than once.
+
+    Digests do not compress, so the search for those keys shuffles nothing but the keys.
+    """
+    if is_small(contenders):
+        return contenders
+    shared = materialize(repeated_keys(contenders, key).select(*key))
+    return lookup(contenders, shared, key, "semi", spread_by=["record_id"])
+
+
 def screen(
     staged: DataFrame,
     table: Table,
@@ -90,7 +102,8 @@ def screen(
     """
     key, contenders = table.key, staged.where(_has_key(table))
     repeated = (
-        contenders.groupBy(*key)
+        _possible_repeats(contenders, key)
+        .groupBy(*key)
         .agg(
             F.min("record_id").alias("first_id"),
             F.min_by("digest", "record_id").alias("first_digest"),
