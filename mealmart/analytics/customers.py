@@ -20,7 +20,7 @@ from mealmart.functions.numbers import flag, mean, or_zero, percent, share
 from mealmart.functions.text import declared_spelling, fold, is_one_of
 from mealmart.functions.times import days_since, is_recent
 from mealmart.operators.frames import fill_numeric_nulls
-from mealmart.operators.skew import distinct_by, lookup
+from mealmart.operators.skew import distinct_by, lookup, tasks_for
 from mealmart.policy import ACTIVE_DAYS, HIGH_ACTIVITY_ORDERS, MEDIUM_ACTIVITY_ORDERS
 from mealmart.schema import CUSTOMERS, MONEY_SUM, ORDER_ITEMS
 from mealmart.session import materialize
@@ -221,13 +221,14 @@ def retention_by_loyalty_tier(tables: Tables, as_of: date) -> DataFrame:
 
 def spice_ranking(tables: Tables, limit: int = 20) -> DataFrame:
     """The strongest habits among customers' most ordered spice levels, counted in order lines."""
-    key = ORDER_ITEMS.key
+    key, tasks = ORDER_ITEMS.key, tasks_for(tables["order_items"])
     charged = tables["order_items"].select(*key)
     levels = spice_levels(tables["menu_items"])
-    spiced = lookup(charged, levels, "item_id", spread_by=key, merge_copies=True)
+    spiced = lookup(charged, levels, "item_id", spread_by=key, merge_copies=True, tasks=tasks)
     buyers = tables["food_orders"].select("order_id", "customer_id")
+    bought = lookup(spiced, buyers, "order_id", spread_by=key, sample_from=charged, tasks=tasks)
     # Joining by order brings a line's copies together, so dropping them here needs no shuffle.
-    lines = lookup(spiced, buyers, "order_id", spread_by=key, sample_from=charged).distinct()
+    lines = bought.distinct()
 
     most_ordered_first = Window.partitionBy("customer_id").orderBy(F.desc("times_ordered"))
     strongest_first = [F.desc("times_ordered"), "customer_id", F.asc_nulls_last("top_spice_level")]

@@ -80,6 +80,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.where("count > 1")
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks:
+        tasks = max(tasks, shuffle_partitions(left.sparkSession))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, keys, how)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -89,6 +98,7 @@ def lookup(
     spread_by: Sequence[str],
     sample_from: DataFrame | None = None,
     merge_copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row per key, however skewed the facts are.
 
@@ -99,14 +109,16 @@ def lookup(
     ``merge_copies`` to have those of hot keys merged before they are shuffled.
 
     ``how`` is inner, left, semi or anti. Where ``facts`` is costly to compute, ``sample_from``
-    names the table that its keys came from, and hot keys are sought there.
+    names the table that its keys came from, and hot keys are sought there. ``tasks`` is the least
+    number of tasks for a join that is not broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
     sampled = (facts if sample_from is None else sample_from).select(key.alias("key"))
-    hot = [] if is_small(sampled) or is_small(table) else hot_keys(sampled, "key")
-    if not hot:
+    if is_small(sampled) or is_small(table):
         return facts.join(table, keys, how)
+    if not (hot := hot_keys(sampled, "key")):
+        return _join(facts, table, keys, how, tasks)
 
     salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
@@ -114,11 +126,9 @@ def lookup(
         facts = facts.where(~is_hot).union(facts.where(is_hot).distinct())
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, own_salt.cast("int"))
-        .join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = facts.withColumn(_SALT, own_salt.cast("int"))
+    replicated = table.withColumn(_SALT, F.explode(every_salt))
+    return _join(salted, replicated, [*keys, _SALT], how, tasks).drop(_SALT)
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, column: str, **options) -> DataFrame:

@@ -38,6 +38,14 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, large_tables, how):
     assert Counter(salted.collect()) == Counter(facts.join(table, "key", how).collect())
 
 
+@pytest.mark.parametrize("kept", ["true", "key != 7"])
+def test_a_lookup_keeps_the_tasks_it_is_given(skewed, large_tables, kept):
+    facts, table = skewed[0].where(kept), skewed[1]
+    joined = lookup(facts, table, "key", spread_by=["id"], tasks=13)
+    assert len(set(values(joined.select(F.spark_partition_id())))) == 13
+    assert Counter(joined.collect()) == Counter(facts.join(table, "key").collect())
+
+
 def test_only_whole_composite_keys_are_salted(spark, skewed, large_tables, capsys):
     facts, _ = skewed
     lookup(facts, facts.withColumn("x", F.lit(1)), ["key", "id"], spread_by=["id"]).explain()
